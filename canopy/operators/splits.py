@@ -95,9 +95,12 @@ def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageC
     rows = df.withColumn("_s", eff).withColumn("_h", _hash(key, seed, stage)) \
              .withColumn("_b", F.substring("_h", 1, bucket_digits))
 
+    # Rows per (stratum, bucket): the only aggregation over the rows.
+    bucket_counts = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
+
     # Quotas per stratum (largest remainder).  This table has one row per
     # label combination, not per image.
-    strata = rows.groupBy("_s").agg(F.count(F.lit(1)).alias("_c"))
+    strata = bucket_counts.groupBy("_s").agg(F.sum("_n").alias("_c"))
     prod = F.col("_c").cast("decimal(38,0)") * F.lit(m).cast("decimal(38,0)")
     strata = (strata
               .withColumn("_base", F.expr(f"cast(_c as decimal(38,0)) * {m} div {max(n, 1)}").cast("long"))
@@ -111,7 +114,7 @@ def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageC
 
     # Where each stratum's quota ends, from per-bucket counts.
     cum_w = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    buckets = (bucket_counts
                .withColumn("_cum", F.sum("_n").over(cum_w))
                .withColumn("_before", F.col("_cum") - F.col("_n"))
                .join(quotas, "_s"))
@@ -153,7 +156,7 @@ def split_dataset(df: DataFrame, key: str = "image", stratum: str = "label_combo
     rest is unlabeled.  Each stage re-checks its own strata.  Every stage's
     result is checkpointed, so later stages never recompute earlier ones.
     """
-    base = materialize(df.select(key, stratum))
+    base = df.select(key, stratum)
 
     c_test = stratify_check(base, stratum, "test")
     n_full = c_test.input_rows
