@@ -13,6 +13,14 @@ from pyspark import cloudpickle
 
 
 def ship_by_value(module_name: str) -> None:
-    module = sys.modules.get(module_name)
-    if module is not None:
-        cloudpickle.register_pickle_by_value(module)
+    """Register the top-level package of ``module_name`` to be pickled by value.
+
+    Registering the package covers every submodule, including helper
+    modules that task functions reference (for example the pixel kernels).
+    """
+    package = sys.modules.get(module_name.split(".")[0])
+    if package is not None:
+        try:
+            cloudpickle.register_pickle_by_value(package)
+        except ValueError:
+            pass

@@ -113,3 +113,25 @@ def label_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Images whose labels arrived more than once, first versus latest."""
     from canopy.operators.quality import label_corrections as corrections
     return corrections(tables.read_catalog(spark, root), tables.read_vocab(spark, root))
+
+
+SPLIT_TABLES = ["full", "train_pool", "val", "test", "initial_labeled", "unlabeled"]
+
+
+def written_splits(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six split tables in one job, read them back.
+
+    Parquet keeps ``label_list`` as a real array (empty arrays, quotes,
+    brackets and non-ASCII tokens survive) and empty strings stay empty.
+    Each row goes to every split it belongs to, so one write produces all six.
+    """
+    prep = prepare(spark, root)
+    member = (F.when(F.col("pool") == "labeled", F.array(*[F.lit(s) for s in ("full", "train_pool", "initial_labeled")]))
+              .when(F.col("pool") == "unlabeled", F.array(*[F.lit(s) for s in ("full", "train_pool", "unlabeled")]))
+              .when(F.col("pool") == "val", F.array(F.lit("full"), F.lit("val")))
+              .otherwise(F.array(F.lit("full"), F.lit("test"))))
+    out = fresh_dir(spark, "splits")
+    (prep.rows.select(F.explode(member).alias("split"), "image", "label_list", "label_combo", "num_labels", "pool")
+     .write.mode("overwrite").partitionBy("split").parquet(out))
+    back = spark.read.parquet(out)
+    return back.select("split", "image", "label_list", "label_combo", F.col("num_labels").cast("int"))
