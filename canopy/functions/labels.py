@@ -24,12 +24,16 @@ UNKNOWN_LABEL = "unknown"
 _ITEM = r"""(?:"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"""
 LIST_LITERAL_PATTERN = r"^\[\s*(?:" + _ITEM + r"(?:\s*,\s*" + _ITEM + r")*)?\s*\]$"
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    """An empty array<string> literal."""
+    return F.array().cast("array<string>")
 
 
 def tokens(labels: Column) -> Column:
     """Tokens of the label text in order; null or blank gives []."""
-    return F.coalesce(F.regexp_extract_all(labels, F.lit(TOKEN_PATTERN), 0), EMPTY_STRINGS)
+    return F.coalesce(F.regexp_extract_all(labels, F.lit(TOKEN_PATTERN), 0), empty_strings())
 
 
 def label_combo(label_list: Column) -> Column:
@@ -64,7 +68,7 @@ def normalize_labels(labels: Column) -> Column:
     trimmed = F.trim(labels)
     is_literal = trimmed.rlike(LIST_LITERAL_PATTERN)
     parsed = F.from_json(trimmed, "array<string>", {"allowSingleQuotes": "true"})
-    return (F.when(labels.isNull(), EMPTY_STRINGS)
+    return (F.when(labels.isNull(), empty_strings())
             .when(is_literal & parsed.isNotNull(), parsed)
             .otherwise(tokens(trimmed)))
 
@@ -94,7 +98,7 @@ def target_vector(df_columns: list[str], classes: list[str]) -> Column:
     if all(y in df_columns for y in ys):
         return F.array(*[F.col(y).cast("float") for y in ys])
     if "label_list" in df_columns:
-        return target_from_list(F.coalesce(F.col("label_list"), EMPTY_STRINGS), classes)
+        return target_from_list(F.coalesce(F.col("label_list"), empty_strings()), classes)
     if "labels" in df_columns:
         return target_from_list(normalize_labels(F.col("labels")), classes)
     return F.array(*[F.lit(0.0).cast("float") for _ in classes])
@@ -107,11 +111,11 @@ def resolve_label_fields(df_columns: list[str]) -> list[Column]:
     null; a blank ``primary_label`` value is the one per-row fallback.
     """
     if "label_list" in df_columns:
-        lst = F.coalesce(F.col("label_list"), EMPTY_STRINGS)
+        lst = F.coalesce(F.col("label_list"), empty_strings())
     elif "labels" in df_columns:
         lst = normalize_labels(F.col("labels"))
     else:
-        lst = EMPTY_STRINGS
+        lst = empty_strings()
     first = primary_label(lst)
     if "primary_label" in df_columns:
         given = F.trim(F.col("primary_label").cast("string"))

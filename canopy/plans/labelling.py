@@ -166,7 +166,10 @@ def resume_pool_state(spark: SparkSession, root: str, k: int = DEFAULT_K,
     The reload returns the newest committed round (2): image, pool, round_id.
     """
     sess = multi_round_labelling(spark, root, rounds=(1, 2), k=k, out_dir=out_dir)
-    sess.run_round(3, k, commit=False)
+    try:
+        sess.run_round(3, k, commit=False)
+    except P.SelectionError:
+        pass  # the third round stops before its pools exist either way
     state = sess.store.load()
     return state.select("image", "pool", F.col("round_id").cast("int"))
 

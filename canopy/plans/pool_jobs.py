@@ -14,7 +14,7 @@ from canopy.operators import pools as P
 from canopy.operators import profiles
 from canopy.operators.splits import RANDOM_SEED, TEST_FRACTION, holdout_size, stratified_draw, stratify_check
 from canopy.plans import labelling as LB
-from canopy.plans.prepare import init_pools, prepare, label_frame
+from canopy.plans.prepare import CLASSES_SQL, PREPARED_CTE, init_pools, label_frame, prepare
 from canopy.operators.current import current_catalog
 from canopy.session import fresh_dir, materialize
 from canopy.sources import tables
@@ -152,3 +152,94 @@ def labelling_round_result(spark: SparkSession, root: str) -> DataFrame:
 def class_counts_by_pool(spark: SparkSession, root: str) -> DataFrame:
     prep = prepare(spark, root)
     return profiles.class_distribution_by_pool(prep.rows, prep.classes)
+
+
+# ----------------------------------------------------------------- SQL statements
+# DuckDB statements of what the jobs above return, used to test them.
+
+SPLIT_DATASET_SQL = PREPARED_CTE + "SELECT image, label_combo, pool FROM prepared"
+
+STRATIFY_CHECK_SQL = PREPARED_CTE + """
+SELECT 'test' AS stage, n AS input_rows, strata::BIGINT AS strata, smallest::BIGINT AS smallest_stratum,
+       coalesce(smallest >= 2, false) AS stratified FROM t_chk
+UNION ALL SELECT 'val', n, strata::BIGINT, smallest::BIGINT, coalesce(smallest >= 2, false) FROM v_chk
+UNION ALL SELECT 'seed', n, strata::BIGINT, smallest::BIGINT, coalesce(smallest >= 2, false) FROM s_chk"""
+
+STRATIFIED_HOLDOUT_SQL = PREPARED_CTE + "SELECT image, label_combo, picked AS held_out FROM t_sel"
+
+SEED_SAMPLE_SQL = PREPARED_CTE + "SELECT image, label_combo, picked AS in_seed FROM s_sel"
+
+INIT_POOLS_SQL = PREPARED_CTE + """
+SELECT count_if(pool = 'labeled')::BIGINT AS num_labeled_images,
+       count_if(pool = 'unlabeled')::BIGINT AS num_unlabeled_images,
+       count_if(pool = 'val')::BIGINT AS num_val_images, count_if(pool = 'test')::BIGINT AS num_test_images
+FROM prepared"""
+
+POOL_STORE_SQL = PREPARED_CTE + "SELECT image, pool, labels FROM prepared"
+
+_Y_SUMS = ", ".join(f"sum(y_{c})::BIGINT AS n_{c}" for c in CLASSES_SQL)
+_Y_UNPIVOT = " UNION ALL ".join(
+    f"SELECT pool, '{c}' AS class_name, n_{c} AS images, rows FROM per_pool" for c in CLASSES_SQL)
+
+CLASS_DISTRIBUTION_BY_POOL_SQL = PREPARED_CTE + f""",
+per_pool AS (SELECT pool, count(*) AS rows, {_Y_SUMS} FROM prepared GROUP BY pool),
+long AS ({_Y_UNPIVOT}),
+grid AS (SELECT p.pool, v.class_name FROM (VALUES ('labeled'), ('unlabeled'), ('val'), ('test')) p(pool)
+         CROSS JOIN label_vocab v)
+SELECT g.pool, g.class_name, coalesce(l.images, 0)::BIGINT AS images,
+       coalesce(l.images::DOUBLE / nullif(l.rows, 0), 0.0) AS share
+FROM grid g LEFT JOIN long l USING (pool, class_name)"""
+
+
+def _scores_cte(name: str, round_id: int) -> str:
+    """Current score per image of one round (NaN treated as missing)."""
+    return f"""{name} AS (
+  SELECT image, CASE WHEN query_score IS NOT NULL AND NOT isnan(query_score) THEN query_score END AS query_score,
+         uncertainty, diversity FROM (
+    SELECT *, row_number() OVER (PARTITION BY image ORDER BY scored_at DESC,
+        (query_score IS NOT NULL AND NOT isnan(query_score)) DESC,
+        CASE WHEN query_score IS NOT NULL AND NOT isnan(query_score) THEN query_score END DESC NULLS LAST,
+        coalesce(isnan(query_score), false) DESC, uncertainty DESC NULLS LAST, diversity DESC NULLS LAST) AS rn
+    FROM query_scores WHERE round_id = {round_id}) WHERE rn = 1)"""
+
+
+def _select_cte(r: int, unlabeled: str, k: int = 200) -> str:
+    """Round r: scores attached to the given unlabeled images and the top k."""
+    return f""",
+{_scores_cte(f'sc{r}', r)},
+att{r} AS (SELECT u.image, s.query_score, s.uncertainty, s.diversity FROM {unlabeled} u LEFT JOIN sc{r} s USING (image)),
+sel{r} AS (SELECT image, query_score,
+             row_number() OVER (ORDER BY query_score DESC NULLS LAST, image ASC)::INTEGER AS rank
+           FROM att{r} QUALIFY rank <= {k})"""
+
+
+ROUND1_CTE = PREPARED_CTE + """,
+u0 AS (SELECT image FROM prepared WHERE pool = 'unlabeled')""" + _select_cte(1, "u0")
+
+ATTACH_SCORES_SQL = ROUND1_CTE + " SELECT image, query_score, uncertainty, diversity FROM att1"
+
+SELECT_BATCH_SQL = ROUND1_CTE + """
+SELECT image, query_score, 1 AS selected_for_query, 1 AS query_round, 'queried' AS pool, rank FROM sel1"""
+
+REMAINING_POOL_SQL = ROUND1_CTE + """
+SELECT image, labels, label_combo FROM prepared
+WHERE pool = 'unlabeled' AND image NOT IN (SELECT image FROM sel1)"""
+
+UPSERT_LABELED_SQL = ROUND1_CTE + """
+SELECT image, labels, 'labeled' AS pool, NULL::INTEGER AS query_round, NULL::DOUBLE AS query_score,
+       NULL::INTEGER AS selected_for_query
+FROM prepared WHERE pool = 'labeled' AND image NOT IN (SELECT image FROM sel1)
+UNION ALL
+SELECT s.image, p.labels, 'labeled', 1, s.query_score, 1 FROM sel1 s JOIN prepared p USING (image)"""
+
+_ROUND1_POOLS = """
+SELECT image, 'labeled' AS pool, NULL::INTEGER AS query_round{score_null}
+FROM prepared WHERE pool = 'labeled' AND image NOT IN (SELECT image FROM sel1)
+UNION ALL SELECT image, 'labeled', 1{score} FROM sel1
+UNION ALL SELECT image, 'unlabeled', NULL::INTEGER{score_null}
+FROM prepared WHERE pool = 'unlabeled' AND image NOT IN (SELECT image FROM sel1)"""
+
+COMMIT_BATCH_SQL = ROUND1_CTE + _ROUND1_POOLS.format(score_null="", score="")
+
+LABELLING_ROUND_SQL = ROUND1_CTE + _ROUND1_POOLS.format(score_null=", NULL::DOUBLE AS query_score",
+                                                        score=", query_score")

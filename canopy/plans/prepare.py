@@ -123,3 +123,65 @@ def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None)
          "unlabeled_pool_df": shapes["unlabeled"], "sample_df": submission}),
         f"{out_dir}/table_shapes")
     return written
+
+
+# ----------------------------------------------------------------- SQL statement
+# DuckDB statement of the prepared rows, used to test the jobs above.  Unicode
+# white space (the characters Java's \p{IsWhite_Space} matches) separates tokens.
+UNICODE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+CLASSES_SQL = ["complex", "frog_eye_leaf_spot", "healthy", "powdery_mildew", "rust", "scab"]
+
+
+def tokens_sql(col: str) -> str:
+    return f"coalesce(regexp_extract_all({col}, '[^{UNICODE_SPACE}]+'), []::VARCHAR[])"
+
+
+def _stage_sql(p: str, src: str, stage: str, m_expr: str) -> str:
+    return f"""
+{p}_str0 AS (SELECT label_combo, count(*) AS c FROM {src} GROUP BY label_combo),
+{p}_chk AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, min(c) AS smallest, count(*) AS strata FROM {p}_str0),
+{p}_m AS (SELECT n, least(n, {m_expr})::BIGINT AS m FROM {p}_chk),
+{p}_rows AS (SELECT s.image, s.label_combo,
+        CASE WHEN (SELECT smallest FROM {p}_chk) >= 2 THEN s.label_combo ELSE '__all__' END AS st,
+        md5('42:{stage}:' || s.image) AS h FROM {src} s),
+{p}_str AS (SELECT st, count(*)::BIGINT AS c FROM {p}_rows GROUP BY st),
+{p}_q0 AS (SELECT st, (c * (SELECT m FROM {p}_m)) // (SELECT n FROM {p}_m) AS base,
+                  (c * (SELECT m FROM {p}_m)) % (SELECT n FROM {p}_m) AS rem FROM {p}_str),
+{p}_q AS (SELECT st, base + CASE WHEN row_number() OVER (ORDER BY rem DESC, st ASC)
+                 <= (SELECT m FROM {p}_m) - sum(base) OVER () THEN 1 ELSE 0 END AS quota FROM {p}_q0),
+{p}_sel AS (SELECT r.image, r.label_combo,
+        row_number() OVER (PARTITION BY r.st ORDER BY r.h, r.image) <= q.quota AS picked
+        FROM {p}_rows r JOIN {p}_q q USING (st))"""
+
+
+_Y_SQL = ",\n         ".join(f"list_contains(toks, '{c}')::FLOAT AS y_{c}" for c in CLASSES_SQL)
+
+PREPARED_CTE = f"""WITH
+cur AS (
+  SELECT image, labels, captured_at, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY image ORDER BY ingested_at DESC, labels ASC NULLS LAST) AS rn
+    FROM leaf_catalog) WHERE rn = 1),
+lab AS (
+  SELECT image, labels, toks AS label_list, len(toks)::INTEGER AS num_labels,
+         array_to_string(list_sort(toks), ' | ') AS label_combo,
+         coalesce(toks[1], 'unknown') AS primary_label, len(toks) > 1 AS is_multilabel,
+         {_Y_SQL}
+  FROM (SELECT *, {tokens_sql('labels')} AS toks FROM cur)),
+t_in AS (SELECT image, label_combo FROM lab),
+{_stage_sql('t', 't_in', 'test', 'CAST(ceil(0.1::DOUBLE * n) AS BIGINT)')},
+v_in AS (SELECT image, label_combo FROM t_sel WHERE NOT picked),
+{_stage_sql('v', 'v_in', 'val',
+            'CAST(ceil((0.1::DOUBLE / 0.9::DOUBLE) * ((SELECT n FROM t_chk) - (SELECT m FROM t_m))) AS BIGINT)')},
+s_in AS (SELECT image, label_combo FROM v_sel WHERE NOT picked),
+{_stage_sql('s', 's_in', 'seed',
+            'greatest(1, least(CAST(round_even(0.05::DOUBLE * (SELECT n FROM t_chk), 0) AS BIGINT), n))')},
+pools AS (SELECT image, 'test' AS pool FROM t_sel WHERE picked
+          UNION ALL SELECT image, 'val' FROM v_sel WHERE picked
+          UNION ALL SELECT image, CASE WHEN picked THEN 'labeled' ELSE 'unlabeled' END FROM s_sel),
+prepared AS (SELECT lab.*, pools.pool FROM lab JOIN pools USING (image))
+"""
+
+PREPARE_DATASET_SQL = PREPARED_CTE + f"""
+SELECT image, labels, label_list, num_labels, label_combo, primary_label, is_multilabel,
+       {', '.join('y_' + c for c in CLASSES_SQL)}, pool
+FROM prepared"""
