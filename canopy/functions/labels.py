@@ -26,6 +26,11 @@ LIST_LITERAL_PATTERN = r"^\[\s*(?:" + _ITEM + r"(?:\s*,\s*" + _ITEM + r")*)?\s*\
 
 
 
+def trim_space(text: Column) -> Column:
+    """Text without leading or trailing Unicode white space."""
+    return F.regexp_replace(text, r"^(?U)\s+|(?U)\s+$", "")
+
+
 def empty_strings() -> Column:
     """An empty array<string> literal."""
     return F.array().cast("array<string>")
@@ -65,7 +70,7 @@ def normalize_labels(labels: Column) -> Column:
     with single or double quotes, or numbers); otherwise it is split into
     white-space tokens.  Null or empty text gives [].
     """
-    trimmed = F.trim(labels)
+    trimmed = trim_space(labels)
     is_literal = trimmed.rlike(LIST_LITERAL_PATTERN)
     parsed = F.from_json(trimmed, "array<string>", {"allowSingleQuotes": "true"})
     return (F.when(labels.isNull(), empty_strings())

@@ -64,7 +64,7 @@ def catalog_validation(catalog: DataFrame, classes: list[str]):
     toks = L.tokens(F.col("labels"))
     vocab = F.array(*[F.lit(c) for c in classes])
     latest = F.max("ingested_at").over(Window.partitionBy("image"))
-    trimmed = F.trim(F.col("labels"))
+    trimmed = L.trim_space(F.col("labels"))
     codes = F.array(
         F.when(F.col("labels").isNotNull() & (F.size(toks) == 0), F.lit("blank_labels")),
         F.when(trimmed.startswith("[") & trimmed.endswith("]"), F.lit("bracketed")),

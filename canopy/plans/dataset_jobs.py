@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions import labels as L
 from canopy.operators import profiles
-from canopy.plans.prepare import prepare, split_frames
+from canopy.plans.prepare import CLASSES_SQL, PREPARED_CTE, UNICODE_SPACE, prepare, split_frames, tokens_sql
 from canopy.session import fresh_dir
 from canopy.sources import tables
 from canopy.sources.stores import write_json
@@ -135,3 +135,120 @@ def written_splits(spark: SparkSession, root: str) -> DataFrame:
      .write.mode("overwrite").partitionBy("split").parquet(out))
     back = spark.read.parquet(out)
     return back.select("split", "image", "label_list", "label_combo", F.col("num_labels").cast("int"))
+
+
+# ----------------------------------------------------------------- SQL statements
+# DuckDB statements of what the jobs above return, used to test them.
+_TOK = tokens_sql("labels")
+_VOCAB_LIST = "[" + ", ".join(f"'{c}'" for c in CLASSES_SQL) + "]"
+_TRIMMED = f"regexp_replace(labels, '^[{UNICODE_SPACE}]+|[{UNICODE_SPACE}]+$', '', 'g')"
+
+PREPARE_LABELS_SQL = f"""
+SELECT image, labels, toks AS label_list, len(toks)::INTEGER AS num_labels,
+       array_to_string(list_sort(toks), ' | ') AS label_combo, coalesce(toks[1], 'unknown') AS primary_label,
+       len(toks) > 1 AS is_multilabel
+FROM (SELECT *, {_TOK} AS toks FROM leaf_catalog)"""
+
+MULTI_HOT_SQL = f"""
+SELECT image, {', '.join(f"list_contains(toks, '{c}')::FLOAT AS y_{c}" for c in CLASSES_SQL)}
+FROM (SELECT *, {_TOK} AS toks FROM leaf_catalog)"""
+
+READ_CATALOG_SQL = """
+SELECT image, labels, 'train' AS source, ingested_at FROM leaf_catalog
+UNION ALL SELECT image, labels, 'submission', NULL::TIMESTAMPTZ FROM submission_list"""
+
+_SUMS = ", ".join(f"sum(y_{c})::BIGINT AS n_{c}" for c in CLASSES_SQL)
+_LONG = " UNION ALL ".join(f"SELECT '{c}' AS class_name, n_{c} AS images FROM sums" for c in CLASSES_SQL)
+
+CLASS_DISTRIBUTION_SQL = PREPARED_CTE + f""",
+sums AS (SELECT {_SUMS} FROM prepared),
+long AS ({_LONG})
+SELECT v.class_index, v.class_name, coalesce(l.images, 0)::BIGINT AS images
+FROM label_vocab v LEFT JOIN long l USING (class_name)"""
+
+_TOP_COMBOS = """top AS (SELECT row_number() OVER (ORDER BY count(*) DESC, label_combo ASC)::INTEGER AS rank,
+                    label_combo, count(*)::BIGINT AS images
+             FROM prepared GROUP BY label_combo QUALIFY rank <= 12)"""
+
+TOP_LABEL_COMBOS_SQL = PREPARED_CTE + f", {_TOP_COMBOS} SELECT rank, label_combo, images FROM top"
+
+_SPLITS = """splits AS (
+  SELECT 'train_pool' AS split, count_if(pool IN ('labeled', 'unlabeled'))::BIGINT AS images FROM prepared
+  UNION ALL SELECT 'validation', count_if(pool = 'val')::BIGINT FROM prepared
+  UNION ALL SELECT 'test', count_if(pool = 'test')::BIGINT FROM prepared
+  UNION ALL SELECT 'initial_labeled', count_if(pool = 'labeled')::BIGINT FROM prepared
+  UNION ALL SELECT 'unlabeled_pool', count_if(pool = 'unlabeled')::BIGINT FROM prepared)"""
+
+SPLIT_SIZES_SQL = PREPARED_CTE + f", {_SPLITS} SELECT split, images FROM splits"
+
+_SUMMARY = """summ AS (SELECT count(*)::BIGINT AS num_images, 6 AS num_classes,
+  count_if(is_multilabel)::BIGINT AS num_multilabel_images, count_if(NOT is_multilabel)::BIGINT AS num_singlelabel_images,
+  count(DISTINCT label_combo)::BIGINT AS num_unique_label_combinations,
+  count_if(pool IN ('labeled', 'unlabeled'))::BIGINT AS train_pool, count_if(pool = 'val')::BIGINT AS validation,
+  count_if(pool = 'test')::BIGINT AS test, count_if(pool = 'labeled')::BIGINT AS initial_labeled,
+  count_if(pool = 'unlabeled')::BIGINT AS unlabeled_pool FROM prepared)"""
+
+DATASET_SUMMARY_SQL = PREPARED_CTE + f", {_SUMMARY} SELECT * FROM summ"
+
+DATASET_EDA_REPORT_SQL = PREPARED_CTE + f""",
+sums AS (SELECT {_SUMS} FROM prepared),
+long AS ({_LONG}), {_TOP_COMBOS}, {_SPLITS}, {_SUMMARY}
+SELECT 'class' AS section, v.class_name AS name, coalesce(l.images, 0)::BIGINT AS value
+FROM label_vocab v LEFT JOIN long l USING (class_name)
+UNION ALL SELECT 'combo', label_combo, images FROM top
+UNION ALL SELECT 'split', split, images FROM splits
+UNION ALL SELECT 'summary', 'num_images', num_images FROM summ
+UNION ALL SELECT 'summary', 'num_classes', num_classes FROM summ
+UNION ALL SELECT 'summary', 'num_multilabel_images', num_multilabel_images FROM summ
+UNION ALL SELECT 'summary', 'num_singlelabel_images', num_singlelabel_images FROM summ
+UNION ALL SELECT 'summary', 'num_unique_label_combinations', num_unique_label_combinations FROM summ"""
+
+WRITE_SPLITS_SQL = PREPARED_CTE + """,
+member AS (SELECT * FROM (VALUES ('labeled', 'full'), ('labeled', 'train_pool'), ('labeled', 'initial_labeled'),
+  ('unlabeled', 'full'), ('unlabeled', 'train_pool'), ('unlabeled', 'unlabeled'), ('val', 'full'), ('val', 'val'),
+  ('test', 'full'), ('test', 'test')) m(pool, split))
+SELECT m.split, p.image, p.label_list, p.label_combo, p.num_labels FROM prepared p JOIN member m USING (pool)"""
+
+SCORE_COVERAGE_SQL = """
+WITH d AS (SELECT image, round_id, query_score, uncertainty, diversity, scored_at, count(*) AS copies
+           FROM query_scores GROUP BY ALL),
+per AS (SELECT round_id, image, sum(copies) AS rows, count(*) AS distinct_rows,
+               sum(CASE WHEN isnan(query_score) THEN copies ELSE 0 END) AS nan_scores,
+               sum(CASE WHEN query_score IS NULL THEN copies ELSE 0 END) AS null_scores
+        FROM d GROUP BY round_id, image),
+cat AS (SELECT DISTINCT image AS cimage FROM leaf_catalog),
+tot AS (SELECT count(*) AS n FROM cat)
+SELECT round_id, sum(rows)::BIGINT AS rows, count(*)::BIGINT AS images,
+       count_if(cimage IS NULL)::BIGINT AS unknown_images, sum(nan_scores)::BIGINT AS nan_scores,
+       sum(null_scores)::BIGINT AS null_scores, count_if(distinct_rows > 1)::BIGINT AS rescored_images,
+       coalesce(count_if(cimage IS NOT NULL)::DOUBLE / nullif((SELECT n FROM tot), 0), 0.0) AS catalog_coverage
+FROM per LEFT JOIN cat ON per.image = cat.cimage GROUP BY round_id"""
+
+_Y_OF = "[" + ", ".join(f"list_contains({{t}}, '{c}')::FLOAT" for c in CLASSES_SQL) + "]"
+
+CATALOG_LABEL_CORRECTIONS_SQL = f"""
+WITH v AS (SELECT DISTINCT image, labels, ingested_at FROM leaf_catalog),
+o AS (SELECT *, row_number() OVER (PARTITION BY image ORDER BY ingested_at ASC, labels IS NULL DESC, labels DESC) AS rf,
+             row_number() OVER (PARTITION BY image ORDER BY ingested_at DESC, labels IS NULL ASC, labels ASC) AS rl,
+             count(*) OVER (PARTITION BY image) AS versions FROM v),
+fl AS (SELECT image, any_value(versions) AS versions,
+              max(CASE WHEN rf = 1 THEN labels END) AS first_labels, max(CASE WHEN rl = 1 THEN labels END) AS latest_labels
+       FROM o GROUP BY image HAVING any_value(versions) >= 2)
+SELECT image, versions::BIGINT AS versions, first_labels, latest_labels,
+       {_Y_OF.format(t=tokens_sql('first_labels'))} <> {_Y_OF.format(t=tokens_sql('latest_labels'))} AS classes_changed
+FROM fl"""
+
+CATALOG_VALIDATION_SQL = f"""
+WITH g AS (SELECT image, labels, captured_at, ingested_at, count(*) AS copies FROM leaf_catalog GROUP BY ALL),
+t AS (SELECT *, {_TOK} AS toks, {_TRIMMED} AS tr, max(ingested_at) OVER (PARTITION BY image) AS latest FROM g)
+SELECT image, labels, ingested_at, copies::BIGINT AS copies,
+  list_sort(list_filter([
+    CASE WHEN labels IS NOT NULL AND len(toks) = 0 THEN 'blank_labels' END,
+    CASE WHEN starts_with(tr, '[') AND ends_with(tr, ']') THEN 'bracketed' END,
+    CASE WHEN labels IS NULL THEN 'null_labels' END,
+    CASE WHEN copies > 1 THEN 'repeated_row' END,
+    CASE WHEN len(list_distinct(toks)) < len(toks) THEN 'repeated_token' END,
+    CASE WHEN ingested_at < latest THEN 'superseded' END,
+    CASE WHEN len(list_filter(toks, lambda x: NOT list_contains({_VOCAB_LIST}, x))) > 0 THEN 'unknown_token' END
+  ], lambda c: c IS NOT NULL)) AS issues
+FROM t"""
