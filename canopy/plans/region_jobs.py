@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from canopy.operators import region_profiles as RP
 from canopy.operators import regions as R
 from canopy.operators import quality as Q
-from canopy.plans.prepare import prepare
+from canopy.plans.prepare import CLASSES_SQL, PREPARED_CTE, prepare
 from canopy.session import fresh_dir
 from canopy.sources import tables
 from canopy.sources.stores import StateError, write_json
@@ -177,3 +177,149 @@ def component_quality(spark: SparkSession, root: str) -> DataFrame:
     report, quarantine = Q.component_quality(comps, catalog)
     quarantine.write.mode("overwrite").parquet(fresh_dir(spark, "component_quarantine"))
     return report
+
+
+# ----------------------------------------------------------------- SQL statements
+# DuckDB statements of what the jobs above return, used to test them.
+_KEPT = """cd AS (SELECT DISTINCT * FROM leaf_components),
+kept AS (SELECT image, component, component_id, x, y, w, h, area,
+         (row_number() OVER (PARTITION BY image ORDER BY area DESC, component ASC, component_id ASC) - 1)::INTEGER
+           AS candidate_index
+         FROM cd WHERE area IS NOT NULL AND area >= floor(frame_w::DOUBLE * frame_h * 0.002::DOUBLE)
+         QUALIFY candidate_index < 6),
+fr AS (SELECT image, max(frame_w) AS frame_w, max(frame_h) AS frame_h FROM leaf_components GROUP BY image),
+boxes AS (
+  SELECT f.image, coalesce(k.candidate_index, 0)::INTEGER AS candidate_index,
+    (CASE WHEN k.image IS NULL THEN 0 ELSE greatest(0, k.x - floor(k.w * 0.08::DOUBLE)) END)::INTEGER AS x1,
+    (CASE WHEN k.image IS NULL THEN 0 ELSE greatest(0, k.y - floor(k.h * 0.08::DOUBLE)) END)::INTEGER AS y1,
+    (CASE WHEN k.image IS NULL THEN f.frame_w
+          ELSE least(f.frame_w, k.x + k.w + floor(k.w * 0.08::DOUBLE)) END)::INTEGER AS x2,
+    (CASE WHEN k.image IS NULL THEN f.frame_h
+          ELSE least(f.frame_h, k.y + k.h + floor(k.h * 0.08::DOUBLE)) END)::INTEGER AS y2,
+    k.image IS NULL AS is_fallback
+  FROM fr f LEFT JOIN kept k ON f.image = k.image)"""
+
+TOP_REGIONS_SQL = "WITH " + _KEPT + " SELECT image, component, area, candidate_index FROM kept"
+
+REGION_BOXES_SQL = "WITH " + _KEPT + " SELECT image, candidate_index, x1, y1, x2, y2, is_fallback FROM boxes"
+
+
+def _manifest_cte(assign_seed: bool = True, annotate_eval: bool = False, allow_multilabel: bool = False) -> str:
+    eligible = "TRUE" if allow_multilabel else "p.num_labels <= 1"
+    seed = f"(s.split = 'train_seed' AND {str(assign_seed).upper()} AND {eligible})"
+    ev = f"(s.split IN ('val', 'test') AND {str(annotate_eval).upper()} AND {eligible})"
+    ys = ", ".join(f"p.y_{c}::DOUBLE AS y_{c}" for c in CLASSES_SQL)
+    return PREPARED_CTE + ", " + _KEPT + f""",
+cnt AS (SELECT image, count(*)::INTEGER AS n FROM boxes GROUP BY image),
+splitmap AS (SELECT * FROM (VALUES ('labeled', 'train_pool', 'train_pool'), ('labeled', 'train_seed', 'labeled'),
+    ('unlabeled', 'train_pool', 'train_pool'), ('unlabeled', 'train_unlabeled', 'unlabeled'),
+    ('val', 'val', 'val'), ('test', 'test', 'test')) t(pool, split, mpool)),
+man AS (
+  SELECT regexp_replace(b.image, '\\.[^./]*$', '') || '_lesion_' || b.candidate_index AS lesion_id,
+    b.image, 'train_images/' || b.image AS image_path, s.split, s.mpool AS pool, '' AS crop_path,
+    b.candidate_index, c.n AS num_candidates_from_image, b.x1, b.y1, b.x2, b.y2,
+    greatest(1, b.x2 - b.x1)::INTEGER AS box_w, greatest(1, b.y2 - b.y1)::INTEGER AS box_h,
+    (greatest(1, b.x2 - b.x1)::BIGINT * greatest(1, b.y2 - b.y1)) AS box_area,
+    to_json(p.label_list)::VARCHAR AS label_list, p.primary_label, p.is_multilabel::INTEGER AS is_multilabel,
+    CASE WHEN {seed} OR {ev} THEN p.primary_label ELSE '' END AS annotation_label,
+    CASE WHEN {seed} OR {ev} THEN 1 ELSE 0 END AS is_annotated,
+    CASE WHEN {seed} THEN 'weak_image_label' WHEN {ev} THEN 'weak_image_label_eval' ELSE '' END AS annotation_source,
+    -1 AS query_round, 0 AS selected_for_query, {ys}
+  FROM boxes b JOIN cnt c USING (image) JOIN prepared p USING (image) JOIN splitmap s ON s.pool = p.pool)"""
+
+
+MANIFEST_CTE = _manifest_cte()
+
+BUILD_MANIFESTS_SQL = MANIFEST_CTE + """
+SELECT lesion_id, image, split, pool, candidate_index, num_candidates_from_image, x1, y1, x2, y2, box_area,
+       primary_label, annotation_label, is_annotated, annotation_source FROM man"""
+
+MANIFEST_STORE_SQL = MANIFEST_CTE + """
+SELECT split, lesion_id, image, label_list, annotation_label, query_round, selected_for_query FROM man"""
+
+REGION_MANIFEST_SQL = MANIFEST_CTE + " SELECT * FROM man WHERE split = 'test'"
+
+WEAK_ANNOTATIONS_SQL = _manifest_cte(True, True, False) + """
+SELECT split, lesion_id, annotation_label, is_annotated, annotation_source FROM man
+WHERE split IN ('train_seed', 'val', 'test')"""
+
+_SUMMARY = """names AS (SELECT * FROM (VALUES ('train_pool', 0), ('train_seed', 1), ('train_unlabeled', 2), ('val', 3),
+                                 ('test', 4)) t(split, o)),
+summ AS (SELECT n.split, count(m.lesion_id)::BIGINT AS num_lesions, count(DISTINCT m.image)::BIGINT AS num_images,
+                count_if(m.is_annotated = 1)::BIGINT AS annotated,
+                (count(m.lesion_id) - count_if(m.is_annotated = 1))::BIGINT AS unannotated,
+                avg(m.box_area::DOUBLE) AS avg_box_area
+         FROM names n LEFT JOIN man m USING (split) GROUP BY n.split)"""
+
+REGION_SUMMARY_SQL = MANIFEST_CTE + ", " + _SUMMARY + " SELECT * FROM summ"
+
+REGION_SPLIT_SIZES_SQL = MANIFEST_CTE + ", " + _SUMMARY + " SELECT split, num_lesions AS regions FROM summ"
+
+ANNOTATION_STATUS_SQL = MANIFEST_CTE + ", " + _SUMMARY + """
+SELECT split, annotated, unannotated FROM summ WHERE split IN ('train_seed', 'train_unlabeled', 'val', 'test')"""
+
+REGION_CLASS_DISTRIBUTION_SQL = MANIFEST_CTE + """
+SELECT v.class_name, count(m.lesion_id)::BIGINT AS regions
+FROM label_vocab v LEFT JOIN man m ON m.split = 'train_seed' AND m.annotation_label = v.class_name
+GROUP BY v.class_name"""
+
+TOP_IMAGES_BY_REGIONS_SQL = MANIFEST_CTE + """
+SELECT row_number() OVER (ORDER BY count(*) DESC, image ASC)::INTEGER AS rank, image, count(*)::BIGINT AS regions
+FROM man WHERE split = 'train_pool' GROUP BY image QUALIFY rank <= 15"""
+
+REGION_EDA_REPORT_SQL = MANIFEST_CTE + ", " + _SUMMARY + """
+SELECT 'split_size' AS section, split AS name, num_lesions::DOUBLE AS value FROM summ
+UNION ALL SELECT 'annotated', split, annotated::DOUBLE FROM summ WHERE split <> 'train_pool'
+UNION ALL SELECT 'unannotated', split, unannotated::DOUBLE FROM summ WHERE split <> 'train_pool'
+UNION ALL SELECT 'labeled_class', v.class_name, count(m.lesion_id)::DOUBLE
+  FROM label_vocab v LEFT JOIN man m ON m.split = 'train_seed' AND m.annotation_label = v.class_name
+  GROUP BY v.class_name
+UNION ALL SELECT 'summary_images', split, num_images::DOUBLE FROM summ
+UNION ALL SELECT 'mean_box_area', split, avg_box_area FROM summ"""
+
+
+def _hist_sql(values: str, bins: str, count_name: str) -> str:
+    """Equal-width bins with NumPy's rules over a relation ``vals(v)``."""
+    return f""",
+vals AS ({values}),
+st0 AS (SELECT min(v) AS lo0, max(v) AS hi0, {bins} AS nb FROM vals),
+st AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi, nb::INTEGER AS nb FROM st0 WHERE lo0 IS NOT NULL),
+b0 AS (SELECT v, lo, hi, nb, least(nb - 1, floor((v - lo) * nb / (hi - lo)))::INTEGER AS b FROM vals, st),
+b1 AS (SELECT *, CASE WHEN v < b * ((hi - lo) / nb) + lo THEN b - 1 ELSE b END AS b1 FROM b0),
+b2 AS (SELECT *, CASE WHEN b1 <> nb - 1 AND v >= (CASE WHEN b1 + 1 >= nb THEN hi ELSE (b1 + 1) * ((hi - lo) / nb) + lo END)
+                      THEN b1 + 1 ELSE b1 END AS bin FROM b1),
+counts AS (SELECT bin, count(*) AS c FROM b2 GROUP BY bin),
+grid AS (SELECT unnest(range(nb)) AS bin, lo, hi, nb FROM st)
+SELECT g.bin::INTEGER AS bin, g.bin * ((g.hi - g.lo) / g.nb) + g.lo AS lower,
+       CASE WHEN g.bin + 1 >= g.nb THEN g.hi ELSE (g.bin + 1) * ((g.hi - g.lo) / g.nb) + g.lo END AS upper,
+       coalesce(c.c, 0)::BIGINT AS {count_name}
+FROM grid g LEFT JOIN counts c USING (bin)"""
+
+
+BOX_AREA_HIST_SQL = MANIFEST_CTE + _hist_sql(
+    "SELECT box_area::DOUBLE AS v FROM man WHERE split = 'train_pool' AND box_area IS NOT NULL", "30", "regions")
+
+REGIONS_PER_IMAGE_HIST_SQL = MANIFEST_CTE + _hist_sql(
+    "SELECT count(*)::DOUBLE AS v FROM man WHERE split = 'train_pool' GROUP BY image",
+    "least(20, greatest(5, count(DISTINCT v)))", "images")
+
+PACK_BAGS_SQL = PREPARED_CTE + ", " + _KEPT + f""",
+bags AS (SELECT image, list([x1, y1, x2, y2] ORDER BY candidate_index) AS bx FROM boxes GROUP BY image)
+SELECT b.image, least(len(b.bx), 6)::INTEGER AS num_valid_patches,
+       list_concat(b.bx[1:6], list_transform(range(6 - least(len(b.bx), 6)), lambda i: [-1, -1, -1, -1])) AS patch_boxes,
+       list_transform(range(6), lambda i: CASE WHEN i < len(b.bx) THEN 1.0 ELSE 0.0 END)::FLOAT[] AS patch_mask,
+       [{', '.join(f'p.y_{c}' for c in CLASSES_SQL)}]::FLOAT[] AS target
+FROM bags b JOIN prepared p USING (image)"""
+
+COMPONENT_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT *, count(*) AS copies FROM leaf_components GROUP BY ALL),
+cat AS (SELECT DISTINCT image AS cimage FROM leaf_catalog),
+per AS (SELECT image, sum(copies) AS rows, count(*) AS distinct_rows, count_if(area IS NULL) AS null_area,
+               count_if(w = 0 OR h = 0) AS zero_size, count_if(x + w > frame_w OR y + h > frame_h) AS past_frame
+        FROM d GROUP BY image)
+SELECT sum(rows)::BIGINT AS rows, sum(distinct_rows)::BIGINT AS distinct_rows, sum(null_area)::BIGINT AS null_area,
+       sum(zero_size)::BIGINT AS zero_size, sum(past_frame)::BIGINT AS past_frame,
+       count_if(cimage IS NULL)::BIGINT AS unknown_images, count(*)::BIGINT AS images,
+       max(distinct_rows)::DOUBLE / sum(distinct_rows) AS largest_image_share
+FROM per LEFT JOIN cat ON per.image = cat.cimage"""
