@@ -57,15 +57,19 @@ def frames(components: DataFrame) -> DataFrame:
 
 
 def region_boxes(components: DataFrame, k: int = MAX_REGIONS, ratio: float = MIN_AREA_RATIO,
-                 padding: float = BOX_PADDING) -> DataFrame:
+                 padding: float = BOX_PADDING, image_frames: DataFrame | None = None) -> DataFrame:
     """Padded, clamped boxes of the kept regions; one full-frame box otherwise.
 
-    Every image in ``components`` gets 1 to k rows: image, candidate_index,
-    x1, y1, x2, y2 (half-open, inside the frame), is_fallback, frame_w,
-    frame_h and the component's area (null for a fallback box).
+    Every image in ``components`` (or in ``image_frames``, a table of
+    image, frame_w, frame_h, when given) gets 1 to k rows: image,
+    candidate_index, x1, y1, x2, y2 (half-open, inside the frame),
+    is_fallback, frame_w, frame_h and the component's area (null for a
+    fallback box).  Pass ``image_frames`` when images without any component
+    must still get their full-frame box (components found from pixels).
     """
     top = top_regions(components, k, ratio).select("image", "candidate_index", "x", "y", "w", "h", "area")
-    joined = frames(components).join(top, "image", "left")
+    sizes = image_frames.select("image", "frame_w", "frame_h") if image_frames is not None else frames(components)
+    joined = sizes.join(top, "image", "left")
     pad_x = F.floor(F.col("w") * F.lit(padding)).cast("int")
     pad_y = F.floor(F.col("h") * F.lit(padding)).cast("int")
     fallback = F.col("candidate_index").isNull()
