@@ -7,8 +7,10 @@ the rows with the smallest ``md5("<seed>:<stage>:<key>")`` (ties by key).
 A stage is stratified only when every stratum holds at least two rows;
 otherwise its whole input is one stratum.
 
-Scale: ranking a stratum with one window would put a whole stratum (or, for
-the unstratified fallback, the whole table) in one task.  Instead each row's
+Scale: ranking a stratum with one window puts a whole stratum (or, for the
+unstratified fallback, the whole table) in one task.  That is only done
+while the largest stratum is below a row bound measured by the stage's
+stratification check.  Beyond it, each row's
 hash prefix names a bucket; rows are counted per (stratum, bucket) with a
 partial aggregate, cumulative counts over that small table show which bucket
 each stratum's quota ends in, and only the rows of that one boundary bucket
@@ -35,6 +37,10 @@ RANDOM_SEED = 42
 # Hex digits of the md5 prefix that name a bucket: 16**4 buckets per stratum.
 BUCKET_HEX_DIGITS = 4
 
+# Largest stratum (rows of one stage's input) ranked by a plain window in one
+# task; above it the bucketed plan splits every stratum across tasks.
+WINDOW_ROWS_LIMIT = 2_000_000
+
 _ALL = "__all__"
 
 
@@ -46,6 +52,7 @@ class StageCheck:
     input_rows: int
     strata: int
     smallest_stratum: int | None
+    largest_stratum: int | None = None
 
     @property
     def stratified(self) -> bool:
@@ -55,10 +62,12 @@ class StageCheck:
 def stratify_check(df: DataFrame, stratum: str, stage: str) -> StageCheck:
     """Row count, stratum count and smallest stratum of one stage's input."""
     row = (df.groupBy(stratum).agg(F.count(F.lit(1)).alias("c"))
-           .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("k"), F.min("c").alias("smallest"))
+           .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("k"), F.min("c").alias("smallest"),
+                F.max("c").alias("largest"))
            .collect()[0])
     return StageCheck(stage, int(row.n or 0), int(row.k or 0),
-                      None if row.smallest is None else int(row.smallest))
+                      None if row.smallest is None else int(row.smallest),
+                      None if row.largest is None else int(row.largest))
 
 
 def holdout_size(n: int, fraction: float) -> int:
@@ -81,36 +90,55 @@ def _hash(key: str, seed: int, stage: str):
     return F.md5(F.concat(F.lit(f"{seed}:{stage}:"), F.col(key).cast("string")))
 
 
+def _quotas(strata: DataFrame, m: int, n: int) -> DataFrame:
+    """Largest-remainder quota per stratum from (_s, _c) counts.
+
+    The table has one row per label combination, not per image, so ranking
+    the remainders in one partition is cheap.
+    """
+    prod = F.col("_c").cast("decimal(38,0)") * F.lit(m).cast("decimal(38,0)")
+    strata = (strata
+              .withColumn("_base", F.expr(f"cast(_c as decimal(38,0)) * {m} div {max(n, 1)}").cast("long"))
+              .withColumn("_rem", (prod % F.lit(max(n, 1))).cast("long")))
+    whole = Window.partitionBy()
+    by_rem = Window.orderBy(F.col("_rem").desc(), F.col("_s").asc())
+    return (strata
+            .withColumn("_left", F.lit(m) - F.sum("_base").over(whole))
+            .withColumn("_quota", F.col("_base") + (F.row_number().over(by_rem) <= F.col("_left")).cast("long"))
+            .select("_s", "_quota"))
+
+
 def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageCheck,
                     seed: int = RANDOM_SEED, stage: str = "test",
-                    out_col: str = "selected", bucket_digits: int = BUCKET_HEX_DIGITS) -> DataFrame:
+                    out_col: str = "selected", bucket_digits: int = BUCKET_HEX_DIGITS,
+                    window_rows_limit: int = WINDOW_ROWS_LIMIT) -> DataFrame:
     """Flag exactly ``m`` rows of ``df`` (all rows if ``m`` covers them).
 
     Returns ``df`` with a boolean ``out_col``.  ``check`` is the stage's
-    :func:`stratify_check` result, which supplies N and the fallback decision.
+    :func:`stratify_check` result, which supplies N, the fallback decision
+    and the largest stratum.  When the largest effective stratum holds at
+    most ``window_rows_limit`` rows, each stratum is ranked by one window
+    (fewest shuffles); beyond that the bucketed plan below is used.  Both
+    choose the same rows.
     """
     n = check.input_rows
     m = max(0, min(m, n))
     eff = F.col(stratum) if check.stratified else F.lit(_ALL)
     rows = df.withColumn("_s", eff).withColumn("_h", _hash(key, seed, stage)) \
              .withColumn("_b", F.substring("_h", 1, bucket_digits))
+    largest = (check.largest_stratum if check.stratified else n) or 0
+    cols = list(df.columns) + [out_col]
+
+    if largest <= window_rows_limit:
+        quotas = _quotas(rows.groupBy("_s").agg(F.count(F.lit(1)).alias("_c")), m, n)
+        rank_w = Window.partitionBy("_s").orderBy("_h", key)
+        return (rows.join(quotas, "_s")
+                .withColumn(out_col, F.row_number().over(rank_w) <= F.col("_quota")).select(*cols))
 
     # Rows per (stratum, bucket): the only aggregation over the rows.
     bucket_counts = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
-
-    # Quotas per stratum (largest remainder).  This table has one row per
-    # label combination, not per image.
     strata = bucket_counts.groupBy("_s").agg(F.sum("_n").alias("_c"))
-    prod = F.col("_c").cast("decimal(38,0)") * F.lit(m).cast("decimal(38,0)")
-    strata = (strata
-              .withColumn("_base", F.expr(f"cast(_c as decimal(38,0)) * {m} div {max(n, 1)}").cast("long"))
-              .withColumn("_rem", (prod % F.lit(max(n, 1))).cast("long")))
-    whole = Window.partitionBy()
-    by_rem = Window.orderBy(F.col("_rem").desc(), F.col("_s").asc())
-    quotas = (strata
-              .withColumn("_left", F.lit(m) - F.sum("_base").over(whole))
-              .withColumn("_quota", F.col("_base") + (F.row_number().over(by_rem) <= F.col("_left")).cast("long"))
-              .select("_s", "_quota"))
+    quotas = _quotas(strata, m, n)
 
     # Where each stratum's quota ends, from per-bucket counts.
     cum_w = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
@@ -131,7 +159,6 @@ def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageC
     rank_w = Window.partitionBy("_s").orderBy("_h", key)
     edge = decided.filter(F.col("_b") == F.col("_cut")) \
                   .withColumn(out_col, F.row_number().over(rank_w) <= F.col("_need"))
-    cols = list(df.columns) + [out_col]
     return inner.select(*cols).unionByName(edge.select(*cols))
 
 
