@@ -156,6 +156,12 @@ def macro_f1(counts: np.ndarray, c: int) -> float:
     return float(f.mean())
 
 
+def _matrix(col: pa.Array) -> np.ndarray:
+    """A fixed-width list column as a float64 matrix, without Python objects."""
+    flat = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    return flat.reshape(len(col), -1)
+
+
 def _step_job(rows: DataFrame, h: Heads, w: np.ndarray, n_train: int, threshold: float, grad: bool) -> np.ndarray:
     """One pass: [train loss, gradient sums..., val confusion counts...]."""
     size = len(flatten(h))
@@ -164,12 +170,11 @@ def _step_job(rows: DataFrame, h: Heads, w: np.ndarray, n_train: int, threshold:
     def run(batches):
         acc = np.zeros(1 + size + 3 * c)
         for b in batches:
-            d = b.to_pydict()
-            if not d["features"]:
+            if b.num_rows == 0:
                 continue
-            x = np.asarray(d["features"], dtype=np.float64)
-            y = np.asarray(d["target"], dtype=np.float64)
-            is_train = np.asarray(d["is_train"], dtype=bool)
+            x = _matrix(b.column("features"))
+            y = _matrix(b.column("target"))
+            is_train = b.column("is_train").to_numpy(zero_copy_only=False).astype(bool)
             if is_train.any():
                 loss, gv = forward_backward(h, x[is_train], y[is_train], w, n_train, grad)
                 acc[0] += loss
