@@ -243,3 +243,11 @@ COMMIT_BATCH_SQL = ROUND1_CTE + _ROUND1_POOLS.format(score_null="", score="")
 
 LABELLING_ROUND_SQL = ROUND1_CTE + _ROUND1_POOLS.format(score_null=", NULL::DOUBLE AS query_score",
                                                         score=", query_score")
+
+
+RESUME_POOL_STATE_SQL = ROUND1_CTE + """,
+u1 AS (SELECT image FROM u0 WHERE image NOT IN (SELECT image FROM sel1))""" + _select_cte(2, "u1") + """
+SELECT image, 'labeled' AS pool, 2 AS round_id FROM prepared
+WHERE pool = 'labeled' OR image IN (SELECT image FROM sel1) OR image IN (SELECT image FROM sel2)
+UNION ALL SELECT image, 'unlabeled', 2 FROM u1 WHERE image NOT IN (SELECT image FROM sel2)
+UNION ALL SELECT image, pool, 2 FROM prepared WHERE pool IN ('val', 'test')"""

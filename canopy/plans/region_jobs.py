@@ -51,7 +51,10 @@ def padded_boxes(spark: SparkSession, root: str) -> DataFrame:
         "image", "candidate_index", "x1", "y1", "x2", "y2", "is_fallback")
 
 
-def write_manifests(manifest: DataFrame, path: str) -> None:
+def write_manifests(manifest: DataFrame, path: str | None) -> None:
+    """Write manifests partitioned by split; a null path is skipped."""
+    if path is None:
+        return
     manifest.write.mode("overwrite").partitionBy("split").parquet(path)
 
 

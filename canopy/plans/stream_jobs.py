@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.operators import images as IM
+from canopy.plans.dataset_jobs import CLASS_DISTRIBUTION_SQL
+from canopy.plans.prepare import tokens_sql
 from canopy.session import fresh_dir
 from canopy.sources import tables
 from canopy.streaming import feeds
@@ -61,3 +63,30 @@ def image_regions_stream(spark: SparkSession, root: str, out_dir: str | None = N
     regions = IM.extract_patches(files, with_pixels=False).drop("patch")
     feeds.run_image_stream(spark, regions, out_dir)
     return spark.read.parquet(f"{out_dir}/regions")
+
+
+# ----------------------------------------------------------------- SQL statements
+# DuckDB statements of the final tables the streams above converge to.
+CATALOG_STREAM_UPSERT_SQL = f"""
+SELECT image, labels, ingested_at, len(toks)::INTEGER AS num_labels,
+       array_to_string(list_sort(toks), ' | ') AS label_combo
+FROM (SELECT *, {tokens_sql('labels')} AS toks FROM (
+  SELECT *, row_number() OVER (PARTITION BY image ORDER BY ingested_at DESC, labels ASC NULLS LAST) AS rn
+  FROM leaf_catalog) WHERE rn = 1)"""
+
+STREAM_CLASS_COUNTS_SQL = "SELECT class_name, images FROM (" + CLASS_DISTRIBUTION_SQL + ")"
+
+SCORE_STREAM_DEDUP_SQL = """
+SELECT image, round_id, query_score, scored_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY image, round_id ORDER BY scored_at DESC,
+      (query_score IS NOT NULL AND NOT isnan(query_score)) DESC,
+      CASE WHEN query_score IS NOT NULL AND NOT isnan(query_score) THEN query_score END DESC NULLS LAST,
+      coalesce(isnan(query_score), false) DESC) AS rn
+  FROM query_scores) WHERE rn = 1"""
+
+INGEST_LAG_BY_DAY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM leaf_catalog),
+l AS (SELECT CAST(date_trunc('day', captured_at AT TIME ZONE 'UTC') AS DATE) AS capture_day,
+             (epoch_us(ingested_at) - epoch_us(captured_at)) / 3600000000.0 AS lag FROM d)
+SELECT capture_day, count(*)::BIGINT AS rows, count_if(lag > 24)::BIGINT AS late_rows, max(lag) AS max_lag_hours
+FROM l GROUP BY capture_day"""

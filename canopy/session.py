@@ -36,9 +36,9 @@ def build_session(master: str | None = None, app_name: str = "canopy",
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if jdir.isDefined():
-        return jdir.get()
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     return conf or spark.conf.get("spark.checkpoint.dir", None)
 
