@@ -7,13 +7,13 @@ state, table shapes).
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions import labels as L
-from canopy.operators import profiles
 from canopy.operators.current import current_catalog
 from canopy.operators.splits import SplitResult, split_dataset
 from canopy.session import fresh_dir, materialize
@@ -79,8 +79,11 @@ def split_frames(prep: Prepared) -> dict[str, DataFrame]:
     }
 
 
-def init_pools(spark: SparkSession, prep: Prepared, out_dir: str) -> DataFrame:
-    """Write round-0 pool state and snapshots; return the four pool counts."""
+def init_pools(spark: SparkSession, prep: Prepared, out_dir: str, counts: dict | None = None) -> DataFrame:
+    """Write round-0 pool state and snapshots; return the four pool counts.
+
+    ``counts`` (pool name to images), when already known, saves a pass.
+    """
     store = PoolStore(spark, f"{out_dir}/pools")
     pools = {p: prep.pool(p).drop("pool") for p in ("labeled", "unlabeled", "val", "test")}
     store.save(0, pools)
@@ -88,23 +91,48 @@ def init_pools(spark: SparkSession, prep: Prepared, out_dir: str) -> DataFrame:
     snaps = SnapshotStore(spark, f"{out_dir}/snapshots")
     snaps.write(0, "labeled_before_training", state.filter(F.col("pool") == "labeled"))
     snaps.write(0, "unlabeled_before_query", state.filter(F.col("pool") == "unlabeled"))
-    counts = state.agg(
-        F.count_if(F.col("pool") == "labeled").alias("num_labeled_images"),
-        F.count_if(F.col("pool") == "unlabeled").alias("num_unlabeled_images"),
-        F.count_if(F.col("pool") == "val").alias("num_val_images"),
-        F.count_if(F.col("pool") == "test").alias("num_test_images"))
-    write_json(counts.withColumn("round_id", F.lit(0)), f"{out_dir}/pool_summary/round_id=0")
-    return counts
+    if counts is None:
+        row = state.agg(*[F.count_if(F.col("pool") == p).alias(p)
+                          for p in ("labeled", "unlabeled", "val", "test")]).collect()[0]
+        counts = row.asDict()
+    summary = spark.createDataFrame(
+        [(int(counts["labeled"]), int(counts["unlabeled"]), int(counts["val"]), int(counts["test"]))],
+        "num_labeled_images long, num_unlabeled_images long, num_val_images long, num_test_images long")
+    write_json(summary.withColumn("round_id", F.lit(0)), f"{out_dir}/pool_summary/round_id=0")
+    return summary
+
+
+def preparation_report(written: DataFrame, submission: DataFrame, classes: list[str]) -> dict:
+    """Summary, split sizes, pool counts and table shapes from one pass over the rows."""
+    pools = ("labeled", "unlabeled", "val", "test")
+    row = written.agg(
+        F.count(F.lit(1)).alias("num_images"),
+        F.count_if("is_multilabel").alias("multi"),
+        F.count_distinct("label_combo").alias("combos"),
+        *[F.count_if(F.col("pool") == p).alias(p) for p in pools]).collect()[0]
+    n_sub = submission.count()
+    c = {p: int(row[p]) for p in pools}
+    n, cols = int(row.num_images), len(written.columns)
+    summary = {"num_images": n, "num_classes": len(classes), "num_multilabel_images": int(row.multi),
+               "num_singlelabel_images": n - int(row.multi),
+               "num_unique_label_combinations": int(row.combos),
+               "train_pool": c["labeled"] + c["unlabeled"], "validation": c["val"], "test": c["test"],
+               "initial_labeled": c["labeled"], "unlabeled_pool": c["unlabeled"]}
+    splits = {k: summary[k] for k in ("train_pool", "validation", "test", "initial_labeled", "unlabeled_pool")}
+    shapes = {"train_df": (n, cols), "train_pool_df": (splits["train_pool"], cols), "val_df": (c["val"], cols),
+              "test_df": (c["test"], cols), "initial_labeled_df": (c["labeled"], cols),
+              "unlabeled_pool_df": (c["unlabeled"], cols), "sample_df": (n_sub, len(submission.columns))}
+    return {"dataset_summary": summary, "split_sizes": splits, "pool_counts": c, "table_shapes": shapes}
 
 
 def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The whole preparation run.
 
     Reads the catalog and submission list, derives label fields and y_
-    columns, assigns pools, and writes: split tables partitioned by pool, the
-    dataset summary and split sizes, round-0 pool state with its counts, and
-    the table shapes (submission list included).  Returns the prepared rows
-    as written.
+    columns, assigns pools, and writes: split tables partitioned by pool, a
+    preparation report (dataset summary, split sizes, pool counts and table
+    shapes, submission list included) as one JSON document, and round-0 pool
+    state with its counts.  Returns the prepared rows as written.
     """
     out_dir = out_dir or fresh_dir(spark, "prepare_dataset")
     prep = prepare(spark, root)
@@ -113,15 +141,12 @@ def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None)
     prep.rows.select(*cols).write.mode("overwrite").partitionBy("pool").parquet(f"{out_dir}/splits")
     written = spark.read.parquet(f"{out_dir}/splits").select(*cols)
     prep = Prepared(written, prep.classes, prep.split)
-    write_json(profiles.dataset_summary(written, prep.classes), f"{out_dir}/dataset_summary")
-    write_json(profiles.split_sizes(written), f"{out_dir}/split_sizes")
-    init_pools(spark, prep, out_dir)
-    shapes = dict(split_frames(prep))
-    write_json(profiles.table_shapes(
-        {"train_df": shapes["full"], "train_pool_df": shapes["train_pool"], "val_df": shapes["val"],
-         "test_df": shapes["test"], "initial_labeled_df": shapes["initial_labeled"],
-         "unlabeled_pool_df": shapes["unlabeled"], "sample_df": submission}),
-        f"{out_dir}/table_shapes")
+    report = preparation_report(written, submission, prep.classes)
+    shapes = [{"table_name": k, "num_rows": v[0], "num_columns": v[1]} for k, v in report["table_shapes"].items()]
+    doc = {**report, "table_shapes": shapes}
+    spark.createDataFrame([json.dumps(doc)], "string").coalesce(1).write.mode("overwrite").text(
+        f"{out_dir}/preparation_report")
+    init_pools(spark, prep, out_dir, report["pool_counts"])
     return written
 
 
