@@ -26,13 +26,15 @@ def round_scores(scores: DataFrame, round_id: int) -> DataFrame:
 
 
 def attach_scores(unlabeled: DataFrame, scores: DataFrame, score_col: str = "query_score",
-                  check: bool = True) -> DataFrame:
+                  check: bool = True, check_unique: bool = True) -> DataFrame:
     """Left-join one-per-image scores to the unlabeled pool.
 
     Scores for images outside the pool are dropped by the join.  ``scores``
-    must hold one row per image (see :func:`round_scores`); duplicate keys
-    are rejected instead of multiplying pool rows.  With ``check`` the job
-    fails when no pool row received a score.
+    must hold one row per image (see :func:`round_scores`); with
+    ``check_unique`` duplicate keys are rejected instead of multiplying pool
+    rows (skip it for scores that are unique by construction, which saves a
+    distinct count over the pool).  With ``check`` the job fails when the
+    pool is empty or no pool row received a score.
     """
     if score_col not in scores.columns:
         raise SelectionError(f"scores lack column {score_col}")
@@ -40,13 +42,15 @@ def attach_scores(unlabeled: DataFrame, scores: DataFrame, score_col: str = "que
     pool = unlabeled.drop(*clash)
     out = pool.join(scores, "image", "left")
     if check:
-        stats = out.agg(F.count(F.lit(1)).alias("rows"), F.count(score_col).alias("scored"),
-                        F.count_distinct("image").alias("images")).collect()[0]
+        aggs = [F.count(F.lit(1)).alias("rows"), F.count(score_col).alias("scored")]
+        if check_unique:
+            aggs.append(F.count_distinct("image").alias("images"))
+        stats = out.agg(*aggs).collect()[0]
         if stats.rows == 0:
             raise SelectionError("the unlabeled pool is empty")
         if stats.scored == 0:
             raise SelectionError("no unlabeled image has a score")
-        if stats.images != stats.rows:
+        if check_unique and stats.images != stats.rows:
             raise SelectionError("scores hold more than one row for an image")
     return out
 

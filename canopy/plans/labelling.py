@@ -50,7 +50,7 @@ class LabellingSession:
         """Attach round scores to the current unlabeled pool and pick the top k."""
         state = self.state()
         unlabeled = state.filter(F.col("pool") == "unlabeled").drop("pool", "round_id")
-        scored = P.attach_scores(unlabeled, P.round_scores(self.scores, round_id))
+        scored = P.attach_scores(unlabeled, P.round_scores(self.scores, round_id), check_unique=False)
         selected = materialize(P.select_batch(scored, round_id, k))
         if write:
             self.snaps.write(round_id, "scored_unlabeled", scored)

@@ -326,3 +326,44 @@ SELECT sum(rows)::BIGINT AS rows, sum(distinct_rows)::BIGINT AS distinct_rows, s
        count_if(cimage IS NULL)::BIGINT AS unknown_images, count(*)::BIGINT AS images,
        max(distinct_rows)::DOUBLE / sum(distinct_rows) AS largest_image_share
 FROM per LEFT JOIN cat ON per.image = cat.cimage"""
+
+
+def region_yield_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per vocabulary class: how well the detector covers its images.
+
+    Over current catalog images that carry the class (y_<class> = 1): how
+    many have detector output, the mean number of kept regions per such
+    image, the share whose only region is the full-frame fallback, and the
+    mean padded box area.  A low yield for one disease is a sign to tune the
+    minimum-area ratio or the detector for it.
+    """
+    prep = prepare(spark, root)
+    boxes = R.region_boxes(components(spark, root))
+    per_image = boxes.groupBy("image").agg(
+        F.count(F.lit(1)).alias("regions"), F.max(F.col("is_fallback").cast("int")).alias("fallback"),
+        F.avg(((F.col("x2") - F.col("x1")) * (F.col("y2") - F.col("y1"))).cast("double")).alias("box_area"))
+    rows = prep.rows.join(per_image, "image", "left")
+    aggs = []
+    for i, c in enumerate(prep.classes):
+        has = F.col(f"y_{c}") == 1.0
+        aggs += [F.count_if(has).alias(f"n{i}"), F.count(F.when(has, F.col("regions"))).alias(f"w{i}"),
+                 F.avg(F.when(has, F.col("regions"))).alias(f"m{i}"),
+                 F.sum(F.when(has, F.col("fallback"))).alias(f"f{i}"),
+                 F.avg(F.when(has, F.col("box_area"))).alias(f"a{i}")]
+    one = rows.agg(*aggs)
+    stack = F.explode(F.array(*[F.struct(
+        F.lit(c).alias("class_name"), F.col(f"n{i}").alias("images"), F.col(f"w{i}").alias("images_with_regions"),
+        F.col(f"m{i}").alias("mean_regions"),
+        F.coalesce(F.try_divide(F.col(f"f{i}").cast("double"), F.col(f"w{i}")), F.lit(0.0)).alias("fallback_share"),
+        F.col(f"a{i}").alias("mean_box_area")) for i, c in enumerate(prep.classes)]))
+    return one.select(stack.alias("s")).select("s.*")
+
+
+REGION_YIELD_BY_CLASS_SQL = PREPARED_CTE + ", " + _KEPT + """,
+per AS (SELECT image, count(*) AS regions, max(is_fallback::INTEGER) AS fallback,
+               avg(((x2 - x1) * (y2 - y1))::DOUBLE) AS box_area FROM boxes GROUP BY image),
+r AS (SELECT p.*, per.regions, per.fallback, per.box_area FROM prepared p LEFT JOIN per USING (image))
+""" + " UNION ALL ".join(
+    f"""SELECT '{c}' AS class_name, count(*)::BIGINT AS images, count(regions)::BIGINT AS images_with_regions,
+       avg(regions) AS mean_regions, coalesce(sum(fallback)::DOUBLE / nullif(count(regions), 0), 0.0) AS fallback_share,
+       avg(box_area) AS mean_box_area FROM r WHERE y_{c} = 1""" for c in CLASSES_SQL)

@@ -28,6 +28,10 @@ def build_session(master: str | None = None, app_name: str = "canopy",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
+               # Let adaptive execution size shuffle partitions from measured
+               # data (about 128 MB each) instead of a fixed count.
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+               .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if shuffle_partitions:
