@@ -252,3 +252,22 @@ SELECT image, labels, ingested_at, copies::BIGINT AS copies,
     CASE WHEN len(list_filter(toks, lambda x: NOT list_contains({_VOCAB_LIST}, x))) > 0 THEN 'unknown_token' END
   ], lambda c: c IS NOT NULL)) AS issues
 FROM t"""
+
+
+def export_splits_csv(prep_rows: DataFrame, out_dir: str) -> None:
+    """CSV export of the split tables, partitioned by pool.
+
+    CSV has no array type, so ``label_list`` is written as JSON text; read it
+    back with ``from_json(label_list, 'array<string>')``.  Empty strings are
+    quoted so they do not come back as null.
+    """
+    (prep_rows.withColumn("label_list", F.to_json("label_list"))
+     .write.mode("overwrite").partitionBy("pool").option("header", "true").option("escape", '"')
+     .option("emptyValue", '""').csv(out_dir))
+
+
+def read_splits_csv(spark: SparkSession, path: str) -> DataFrame:
+    df = spark.read.option("header", "true").option("escape", '"').csv(path)
+    # CSV cannot tell an empty string from null; label_combo is never null.
+    return (df.withColumn("label_list", F.from_json("label_list", "array<string>"))
+            .withColumn("label_combo", F.coalesce("label_combo", F.lit(""))))

@@ -33,7 +33,9 @@ def fit_on_pooled(spark: SparkSession, prep: Prepared, pooled: DataFrame, dims:
     """
     train = pooled.join(_targets(prep, "labeled"), "image").select(F.col("pooled").alias("features"), "target")
     val = pooled.join(_targets(prep, "val"), "image").select(F.col("pooled").alias("features"), "target")
-    cw = S.class_weights(train, prep.classes, target=F.col("target")).orderBy("class_index").collect()
+    cw_frame = S.class_weights(train, prep.classes, target=F.col("target")).cache()
+    cw_frame.coalesce(1).write.mode("overwrite").json(f"{out_dir}/class_weights")
+    cw = cw_frame.orderBy("class_index").collect()
     weights = np.array([r.used_pos_weight for r in cw])
 
     def save(epoch, heads, record):

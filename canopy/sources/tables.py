@@ -174,3 +174,61 @@ def read_catalog_and_submission(spark: SparkSession, root: str,
         train_cols += extra
         sub_cols += [F.lit(None).cast(train.schema[c].dataType).alias(c) for c in extra]
     return train.select(*train_cols).unionByName(sub.select(*sub_cols))
+
+
+# ---------------------------------------------------------------- CSV and files
+
+TRAIN_CSV = "train.csv"
+SUBMISSION_CSV = "sample_submission.csv"
+CSV_SCHEMA = T.StructType([T.StructField("image", T.StringType()), T.StructField("labels", T.StringType())])
+
+
+def _has_files(spark: SparkSession, folder: str, names) -> bool:
+    for name in names:
+        try:
+            spark.read.text(f"{folder.rstrip('/')}/{name}").schema
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return False
+            raise
+    return True
+
+
+def locate_dataset(spark: SparkSession, root: str, child_folders=()) -> str:
+    """The folder holding both catalog CSV files: ``root`` or the first of its
+    ``child_folders`` (in the order given) that has both.  Fails otherwise."""
+    names = (TRAIN_CSV, SUBMISSION_CSV)
+    for folder in [root] + [f"{root.rstrip('/')}/{c}" for c in child_folders]:
+        if _has_files(spark, folder, names):
+            return folder
+    raise MissingInputError(f"no folder under {root} holds both {TRAIN_CSV} and {SUBMISSION_CSV}")
+
+
+def read_catalog_csv(spark: SparkSession, root: str, child_folders=()) -> tuple[DataFrame, DataFrame]:
+    """Training and submission CSV files as string tables (image, labels, ...).
+
+    Header rows name the columns; quotes are escaped by doubling.  Fails when
+    a file or the image / labels column is missing.
+    """
+    folder = locate_dataset(spark, root, child_folders)
+    out = []
+    for name in (TRAIN_CSV, SUBMISSION_CSV):
+        df = (spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false")
+              .csv(f"{folder}/{name}"))
+        require_columns(df, ["image", "labels"], name)
+        out.append(df)
+    return out[0], out[1]
+
+
+def read_image_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Image files of a folder as (path, modified_at, length, content) rows.
+
+    Uses Spark's binary file source; ``path`` is relative to the folder's
+    parent, e.g. ``train_images/<name>``.
+    """
+    base = folder.rstrip("/")
+    parent = base.rsplit("/", 1)[0] + "/"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(base)
+    return files.select(
+        F.regexp_replace(F.col("path"), "^.*?" + parent.split("://")[-1].replace(".", r"\."), "").alias("path"),
+        F.col("modificationTime").alias("modified_at"), F.col("length"), F.col("content"))

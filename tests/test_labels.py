@@ -64,3 +64,35 @@ def test_resolve_label_fields(spark):
     only = spark.createDataFrame([("c", "rust scab")], "image string, labels string")
     r = only.select(*L.resolve_label_fields(only.columns)).first()
     assert r.label_list == ["rust", "scab"] and r.primary_label == "rust" and r.is_multilabel
+
+
+def test_csv_sources_and_export(spark, tmp_path):
+    from canopy.plans.dataset_jobs import export_splits_csv, read_splits_csv
+    from canopy.sources import tables
+    folder = tmp_path / "data" / "plant"
+    folder.mkdir(parents=True)
+    # Made-up catalog files for the test, with a quoted comma and a JSON-looking value.
+    (folder / "train.csv").write_text('image,labels\na.jpg,rust scab\nb.jpg,"he said ""x"", y"\nc.jpg,\n')
+    (folder / "sample_submission.csv").write_text("image,labels\nz.jpg,healthy\n")
+    train, sub = tables.read_catalog_csv(spark, str(tmp_path / "data"), child_folders=["plant"])
+    got = {r.image: r.labels for r in train.collect()}
+    assert got == {"a.jpg": "rust scab", "b.jpg": 'he said "x", y', "c.jpg": None}
+    assert sub.count() == 1
+    rows = spark.createDataFrame([("a.jpg", ["rust", "it's"], "", "labeled"), ("b.jpg", [], "", "test"),
+                                  ("c.jpg", ["[x", "é"], "[x | é", "val")],
+                                 "image string, label_list array<string>, label_combo string, pool string")
+    export_splits_csv(rows, str(tmp_path / "csv"))
+    back = {r.image: (r.label_list, r.label_combo) for r in read_splits_csv(spark, str(tmp_path / "csv")).collect()}
+    assert back == {"a.jpg": (["rust", "it's"], ""), "b.jpg": ([], ""), "c.jpg": (["[x", "é"], "[x | é")}
+
+
+def test_image_folder_source(spark, tmp_path):
+    import numpy as np
+    from canopy.functions import pixels as px
+    from canopy.sources import tables
+    d = tmp_path / "train_images"
+    d.mkdir()
+    (d / "a.jpg").write_bytes(px.encode_png(np.zeros((3, 4, 3), np.uint8)))
+    df = tables.read_image_folder(spark, str(d))
+    row = df.first()
+    assert row.path == "train_images/a.jpg" and row.length == len(row.content)
