@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from canopy.functions import labels as L
 from canopy.operators.current import catalog_version_order
 
-# Issue codes of catalog validation; the last two do not quarantine a row.
-ISSUE_CODES = ["blank_labels", "bracketed", "null_labels", "repeated_row", "repeated_token",
-               "superseded", "unknown_token"]
+# Issue codes that do not quarantine a row (the others do).
 NON_QUARANTINE = ["repeated_row", "superseded"]
 
 

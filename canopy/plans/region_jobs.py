@@ -91,7 +91,10 @@ def build_manifests(spark: SparkSession, root: str, out_dir: str | None = None,
     write_manifests(m, f"{out_dir}/manifests")
     stored = read_manifests(spark, f"{out_dir}/manifests", prep.classes)
     write_json(RP.region_summary(stored), f"{out_dir}/region_summary")
-    rejects = prep.rows.select("image", "pool").join(comps.select("image"), "image", "left_anti")
+    # Distinct detector images first: the partial aggregate collapses a hot
+    # image map-side, so the anti join never receives its raw rows.
+    detected = comps.select("image").distinct()
+    rejects = prep.rows.select("image", "pool").join(detected, "image", "left_anti")
     rejects.withColumn("reason", F.lit("no_detector_output")).write.mode("overwrite").parquet(f"{out_dir}/rejects")
     return stored, prep.classes, out_dir
 

@@ -180,7 +180,6 @@ def read_catalog_and_submission(spark: SparkSession, root: str,
 
 TRAIN_CSV = "train.csv"
 SUBMISSION_CSV = "sample_submission.csv"
-CSV_SCHEMA = T.StructType([T.StructField("image", T.StringType()), T.StructField("labels", T.StringType())])
 
 
 def _has_files(spark: SparkSession, folder: str, names) -> bool:

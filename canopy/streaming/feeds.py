@@ -63,21 +63,13 @@ def _current_row(key, batches: Iterator[pd.DataFrame], state: GroupState):
         "old_labels": [old[1] if old is not None else None], "had_old": [old is not None]})
 
 
-def _read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
     """Newest change per key (highest batch id)."""
     w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
 
 
-def run_catalog_stream(spark: SparkSession, source: DataFrame, out_dir: str, classes: list[str],
-                       max_batches: int | None = None) -> None:
+def run_catalog_stream(spark: SparkSession, source: DataFrame, out_dir: str, classes: list[str]) -> None:
     """Stream catalog rows into a current-row changelog and running class counts.
 
     ``source`` is a streaming DataFrame with the catalog columns.

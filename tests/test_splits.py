@@ -92,3 +92,22 @@ def test_seed_size_rules():
     assert S.seed_size(1000, 800) == 50      # 5% of the full table
     assert S.seed_size(100, 3) == 3          # capped by the pool
     assert S.val_size(70, 7) == 8            # computed in doubles
+
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(sizes=st.lists(st.integers(min_value=1, max_value=40), min_size=1, max_size=5),
+       frac=st.sampled_from([0.05, 0.1, 0.3]))
+def test_draw_property_matches_brute_force(spark, sizes, frac):
+    df = catalog(spark, sizes)
+    rows = [(r.image, r.label_combo) for r in df.collect()]
+    check = S.stratify_check(df, "label_combo", "test")
+    m = S.holdout_size(check.input_rows, frac)
+    for limit in (0, 10 ** 9):
+        got = {r.image for r in S.stratified_draw(df, "image", "label_combo", m, check, 42, "test", "s", 1,
+                                                  window_rows_limit=limit).filter("s").collect()}
+        assert got == brute_force(rows, m, "test", check.stratified)
+        assert len(got) == m

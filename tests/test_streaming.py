@@ -43,3 +43,29 @@ def test_catalog_stream_is_order_independent_and_restartable(spark, tmp_path):
 def test_capture_day_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 5, 1, 23, 30),)], "ts timestamp")
     assert df.select(feeds.capture_day("ts").alias("d")).first().d == dt.date(2024, 5, 1)
+
+
+def test_image_stream_handles_each_file_once(spark, tmp_path):
+    import numpy as np
+    from canopy.functions import pixels as px
+    from canopy.operators import images as IM
+    from canopy.sources.tables import IMAGES_SCHEMA
+    land = tmp_path / "images"
+    img = np.zeros((32, 32, 3), np.uint8)
+    img[:] = (40, 160, 40)
+    img[8:20, 8:20] = (150, 80, 30)
+    rows = [(f"train_images/i{k}.jpg", dt.datetime(2024, 5, 1), 0, px.encode_png(img)) for k in range(3)]
+    spark.createDataFrame(rows[:2], IMAGES_SCHEMA).coalesce(1).write.parquet(str(land / "a"))
+    out = str(tmp_path / "out")
+
+    def run():
+        src = IM.with_image_name(spark.readStream.schema(IMAGES_SCHEMA).parquet(str(land) + "/*"))
+        feeds.run_image_stream(spark, IM.extract_patches(src, with_pixels=False).drop("patch"), out)
+
+    run()
+    spark.createDataFrame(rows[2:], IMAGES_SCHEMA).coalesce(1).write.parquet(str(land / "b"))
+    run()
+    run()
+    got = spark.read.parquet(out + "/regions")
+    assert sorted(r.image for r in got.select("image").distinct().collect()) == ["i0.jpg", "i1.jpg", "i2.jpg"]
+    assert got.count() == got.dropDuplicates(["image", "candidate_index"]).count()
