@@ -271,3 +271,19 @@ def read_splits_csv(spark: SparkSession, path: str) -> DataFrame:
     # CSV cannot tell an empty string from null; label_combo is never null.
     return (df.withColumn("label_list", F.from_json("label_list", "array<string>"))
             .withColumn("label_combo", F.coalesce("label_combo", F.lit(""))))
+
+# Prepared tables carry image, labels, five label fields, one y_ column per
+# class and pool; the submission list is read as it is.
+TABLE_SHAPES_SQL = PREPARED_CTE + f""",
+ncols AS (SELECT {7 + len(CLASSES_SQL) + 1} AS c)
+SELECT 'train_df' AS table_name, count(*)::BIGINT AS num_rows, (SELECT c FROM ncols)::INTEGER AS num_columns
+FROM prepared
+UNION ALL SELECT 'train_pool_df', count_if(pool IN ('labeled', 'unlabeled'))::BIGINT, (SELECT c FROM ncols)::INTEGER
+FROM prepared
+UNION ALL SELECT 'val_df', count_if(pool = 'val')::BIGINT, (SELECT c FROM ncols)::INTEGER FROM prepared
+UNION ALL SELECT 'test_df', count_if(pool = 'test')::BIGINT, (SELECT c FROM ncols)::INTEGER FROM prepared
+UNION ALL SELECT 'initial_labeled_df', count_if(pool = 'labeled')::BIGINT, (SELECT c FROM ncols)::INTEGER
+FROM prepared
+UNION ALL SELECT 'unlabeled_pool_df', count_if(pool = 'unlabeled')::BIGINT, (SELECT c FROM ncols)::INTEGER
+FROM prepared
+UNION ALL SELECT 'sample_df', count(*)::BIGINT, 2 FROM submission_list"""
