@@ -92,14 +92,19 @@ def y_columns(classes: list[str]) -> list[str]:
     return [f"y_{c}" for c in classes]
 
 
-def target_vector(df_columns: list[str], classes: list[str]) -> Column:
+def target_vector(df_columns: list[str], classes: list[str], per_class: bool = False) -> Column:
     """A row's class target chosen by which columns exist.
 
     All ``y_<class>`` columns present: their values.  Else a ``label_list``
     column, else the ``labels`` text read as :func:`normalize_labels` reads
-    it, else zeros.
+    it, else zeros.  With ``per_class`` the choice is made for each class:
+    its ``y_<class>`` column when present, otherwise the list.
     """
     ys = y_columns(classes)
+    if per_class and any(y in df_columns for y in ys) and not all(y in df_columns for y in ys):
+        fallback = target_vector([c for c in df_columns if c not in ys], classes)
+        return F.array(*[F.col(y).cast("float") if y in df_columns else F.get(fallback, i)
+                         for i, y in enumerate(ys)])
     if all(y in df_columns for y in ys):
         return F.array(*[F.col(y).cast("float") for y in ys])
     if "label_list" in df_columns:

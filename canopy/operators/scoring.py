@@ -86,6 +86,25 @@ def masked_mean_pool(patch_features: DataFrame, dims: int) -> DataFrame:
                       float_array([F.col(f"_s{d}") / denom for d in range(dims)]).alias("pooled"))
 
 
+def masked_mean_pool_bags(bags: DataFrame, features: str = "features", mask: str = "patch_mask") -> DataFrame:
+    """Masked mean of one bag row per image, without regrouping.
+
+    ``features`` is an array of slot vectors and ``mask`` the slot validity;
+    the mean is sum(v * mask) / max(sum(mask), 1) per dimension, computed
+    with higher-order array functions inside the row.
+    """
+    valid = F.aggregate(mask, F.lit(0.0), lambda acc, m: acc + m.cast("double"))
+    pairs = F.arrays_zip(F.col(features).alias("v"), F.col(mask).alias("m"))
+    dims = F.size(F.get(F.col(features), 0))
+    zero = F.array_repeat(F.lit(0.0), dims)
+    summed = F.aggregate(pairs, zero, lambda acc, p: F.zip_with(
+        acc, F.coalesce(p["v"], F.array_repeat(F.lit(0.0).cast("float"), dims)),
+        lambda a, x: a + x.cast("double") * F.coalesce(p["m"], F.lit(0.0)).cast("double")))
+    denom = F.greatest(valid, F.lit(1.0))
+    return bags.select("*", valid.alias("valid_slots"),
+                       F.transform(summed, lambda x: (x / denom).cast("float")).alias("pooled"))
+
+
 def score_classes(pooled: DataFrame, heads: Heads, threshold: float = THRESHOLD,
                   features: str = "pooled") -> DataFrame:
     """Linear logits, sigmoid probabilities and 0/1 predictions per class."""

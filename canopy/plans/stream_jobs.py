@@ -8,7 +8,6 @@ folder; in production the same jobs take a folder that files arrive in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from canopy.operators import images as IM
 from canopy.plans.dataset_jobs import CLASS_DISTRIBUTION_SQL

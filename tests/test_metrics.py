@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from canopy.operators import metrics as M
 from canopy.operators import profiles
@@ -99,3 +98,19 @@ def test_scoring_heads(spark):
     assert np.allclose([np.linalg.norm(emb[f"i{k}"]) for k in range(6)], 1.0, atol=1e-5)
     proto = S.prototype_similarity(S.project_embeddings(df, heads), heads).collect()
     assert all(-1 - 1e-6 <= v <= 1 + 1e-6 for r in proto for v in r.proto_logits)
+
+
+def test_bag_pooling_matches_long_form(spark):
+    bags = spark.createDataFrame([("i", [[1.0, 2.0], [3.0, 4.0], [9.0, 9.0]], [1.0, 1.0, 0.0]),
+                                  ("j", [[5.0, 5.0]], [0.0])],
+                                 "image string, features array<array<float>>, patch_mask array<float>")
+    got = {r.image: (r.valid_slots, r.pooled) for r in S.masked_mean_pool_bags(bags).collect()}
+    assert got == {"i": (2.0, [2.0, 3.0]), "j": (0.0, [0.0, 0.0])}
+
+
+def test_per_class_target_fallback(spark):
+    from canopy.functions import labels as L
+    df = spark.createDataFrame([("a", "rust scab", 1.0)], "image string, labels string, y_healthy float")
+    classes = ["healthy", "rust", "scab"]
+    assert df.select(L.target_vector(df.columns, classes, per_class=True).alias("t")).first().t == [1.0, 1.0, 1.0]
+    assert df.select(L.target_vector(df.columns, classes).alias("t")).first().t == [0.0, 1.0, 1.0]

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from canopy.operators.current import current_catalog
 from canopy.sources.tables import CATALOG_SCHEMA
