@@ -251,3 +251,16 @@ SELECT image, 'labeled' AS pool, 2 AS round_id FROM prepared
 WHERE pool = 'labeled' OR image IN (SELECT image FROM sel1) OR image IN (SELECT image FROM sel2)
 UNION ALL SELECT image, 'unlabeled', 2 FROM u1 WHERE image NOT IN (SELECT image FROM sel2)
 UNION ALL SELECT image, pool, 2 FROM prepared WHERE pool IN ('val', 'test')"""
+
+ROUND_SNAPSHOTS_SQL = ROUND1_CTE + """
+SELECT 0 AS round_id, 'labeled_before_training' AS snapshot, image, NULL::DOUBLE AS query_score
+FROM prepared WHERE pool = 'labeled'
+UNION ALL SELECT 0, 'unlabeled_before_query', image, NULL::DOUBLE FROM prepared WHERE pool = 'unlabeled'
+UNION ALL SELECT 1, 'scored_unlabeled', image, query_score FROM att1
+UNION ALL SELECT 1, 'selected_for_query', image, query_score FROM sel1
+UNION ALL SELECT 1, 'selected_committed', image, query_score FROM sel1
+UNION ALL SELECT 1, 'labeled_after_update', image, NULL::DOUBLE FROM prepared
+  WHERE pool = 'labeled' AND image NOT IN (SELECT image FROM sel1)
+UNION ALL SELECT 1, 'labeled_after_update', image, query_score FROM sel1
+UNION ALL SELECT 1, 'unlabeled_after_update', image, NULL::DOUBLE FROM prepared
+  WHERE pool = 'unlabeled' AND image NOT IN (SELECT image FROM sel1)"""
