@@ -51,15 +51,18 @@ def target_vector_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Images per vocabulary class over the prepared catalog, zeros included."""
     prep = prepare(spark, root)
     return profiles.class_distribution(prep.rows, prep.classes)
 
 
 def top_label_combos(spark: SparkSession, root: str) -> DataFrame:
+    """The twelve most frequent label combinations, ties by combination."""
     return profiles.top_label_combos(prepare(spark, root).rows, 12)
 
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Images in each of the five named splits."""
     return profiles.split_sizes(prepare(spark, root).rows)
 
 

@@ -146,10 +146,12 @@ def round_snapshot_rows(spark: SparkSession, root: str, k: int = LB.DEFAULT_K) -
 
 
 def labelling_round_result(spark: SparkSession, root: str) -> DataFrame:
+    """One labelling round from the round-0 pools: both pools afterwards."""
     return LB.labelling_round(spark, root)
 
 
 def class_counts_by_pool(spark: SparkSession, root: str) -> DataFrame:
+    """Images of each class in each pool after the stratified split."""
     prep = prepare(spark, root)
     return profiles.class_distribution_by_pool(prep.rows, prep.classes)
 

@@ -37,6 +37,7 @@ def manifest_schema(classes: list[str]) -> T.StructType:
 
 
 def components(spark: SparkSession, root: str) -> DataFrame:
+    """The detector component table."""
     return tables.read_table(spark, root, "leaf_components")
 
 
@@ -100,6 +101,7 @@ def build_manifests(spark: SparkSession, root: str, out_dir: str | None = None,
 
 
 def manifests_from_components(spark: SparkSession, root: str) -> DataFrame:
+    """The five region manifests built from detector components, as stored."""
     stored, _, _ = build_manifests(spark, root)
     return stored.select(*MANIFEST_COLUMNS)
 
@@ -130,34 +132,41 @@ def manifest_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def region_split_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Regions in each of the five manifests."""
     return RP.region_split_sizes(build_manifests(spark, root)[0])
 
 
 def annotation_status(spark: SparkSession, root: str) -> DataFrame:
+    """Annotated and unannotated regions of the seed, unlabeled, val and test manifests."""
     return RP.annotation_status(build_manifests(spark, root)[0])
 
 
 def region_class_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Seed regions per vocabulary class by annotation label."""
     stored, classes, _ = build_manifests(spark, root)
     return RP.region_class_distribution(stored.filter(F.col("split") == "train_seed"), classes)
 
 
 def regions_per_image_hist(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of regions per image over the train-pool manifest."""
     stored = build_manifests(spark, root)[0]
     return RP.regions_per_image_hist(stored.filter(F.col("split") == "train_pool"))
 
 
 def box_area_hist(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty-bin histogram of box areas over the train-pool manifest."""
     stored = build_manifests(spark, root)[0]
     return RP.box_area_hist(stored.filter(F.col("split") == "train_pool"))
 
 
 def top_images_by_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen train-pool images with the most regions."""
     stored = build_manifests(spark, root)[0]
     return RP.top_images_by_regions(stored.filter(F.col("split") == "train_pool"))
 
 
 def region_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Regions, images, annotation counts and mean box area per manifest."""
     return RP.region_summary(build_manifests(spark, root)[0])
 
 

@@ -23,6 +23,7 @@ def feed_path(root: str, name: str) -> str:
 
 
 def stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
+    """A table file read as a file stream source."""
     return (spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
             .parquet(feed_path(root, name)))
 
