@@ -210,40 +210,54 @@ def fit_heads(train: DataFrame, val: DataFrame, class_weights: np.ndarray, dims:
     n_train = rows.filter("is_train").count()
     heads = init_heads(dims, c, cfg)
     theta = flatten(heads)
+    size = len(theta)
     m1, m2 = np.zeros_like(theta), np.zeros_like(theta)
-    lr, best_f1, bad, t = cfg.lr, None, 0, 0
-    best = (None, heads)
+    st = {"lr": cfg.lr, "best_f1": None, "bad": 0, "best": (None, heads)}
     result = FitResult(heads, 0)
+
+    def close_epoch(epoch, theta_end, loss_sum, out):
+        # ``out`` was computed at ``theta_end``: its loss is the epoch's final
+        # training loss and its validation counts score the epoch.
+        val_f1 = macro_f1(out[1 + size:], c)
+        if st["best_f1"] is None or val_f1 > st["best_f1"]:
+            st["best_f1"], st["bad"] = val_f1, 0
+            st["best"] = (epoch, unflatten(theta_end, heads))
+        else:
+            st["bad"] += 1
+            if st["bad"] > cfg.plateau_patience:
+                st["lr"] *= cfg.plateau_factor
+                st["bad"] = 0
+        record = {"epoch": int(epoch), "lr": float(st["lr"]), "train_loss": float(loss_sum / cfg.steps_per_epoch),
+                  "final_train_loss": float(out[0]), "val_macro_f1": float(val_f1)}
+        result.history.append(record)
+        result.per_epoch[epoch] = unflatten(theta_end, heads)
+        if on_epoch is not None:
+            on_epoch(epoch, result.per_epoch[epoch], record)
+
+    pending, t = None, 0
     for epoch in range(1, cfg.epochs + 1):
         loss_sum = 0.0
-        for s in range(cfg.steps_per_epoch):
+        for _ in range(cfg.steps_per_epoch):
             out = _step_job(rows, unflatten(theta, heads), class_weights, max(n_train, 1), cfg.threshold, True)
-            g = out[1:1 + len(theta)]
+            if pending is not None:
+                # The first step of an epoch runs at the previous epoch's final
+                # parameters, so it also closes that epoch (and may lower the rate).
+                close_epoch(*pending, out)
+                pending = None
+            g = out[1:1 + size]
             loss_sum += out[0]
             t += 1
+            lr = st["lr"]
             theta = theta * (1 - lr * cfg.weight_decay)
             m1 = cfg.betas[0] * m1 + (1 - cfg.betas[0]) * g
             m2 = cfg.betas[1] * m2 + (1 - cfg.betas[1]) * g * g
             mh = m1 / (1 - cfg.betas[0] ** t)
             vh = m2 / (1 - cfg.betas[1] ** t)
             theta = theta - lr * mh / (np.sqrt(vh) + cfg.eps)
-        ev = _step_job(rows, unflatten(theta, heads), class_weights, max(n_train, 1), cfg.threshold, False)
-        val_f1 = macro_f1(ev[1 + len(theta):], c)
-        better = best_f1 is None or val_f1 > best_f1
-        if better:
-            best_f1, bad = val_f1, 0
-            best = (epoch, unflatten(theta.copy(), heads))
-        else:
-            bad += 1
-            if bad > cfg.plateau_patience:
-                lr *= cfg.plateau_factor
-                bad = 0
-        record = {"epoch": int(epoch), "lr": float(lr), "train_loss": float(loss_sum / cfg.steps_per_epoch),
-                  "final_train_loss": float(ev[0]), "val_macro_f1": float(val_f1)}
-        result.history.append(record)
-        result.per_epoch[epoch] = unflatten(theta.copy(), heads)
-        if on_epoch is not None:
-            on_epoch(epoch, result.per_epoch[epoch], record)
+        pending = (epoch, theta.copy(), loss_sum)
+    if pending is not None:
+        close_epoch(*pending, _step_job(rows, unflatten(theta, heads), class_weights, max(n_train, 1),
+                                        cfg.threshold, False))
     rows.unpersist()
-    result.best_epoch, result.heads = best[0], best[1]
+    result.best_epoch, result.heads = st["best"][0], st["best"][1]
     return result
