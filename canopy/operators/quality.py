@@ -64,7 +64,7 @@ def catalog_validation(catalog: DataFrame, classes: list[str]):
     latest = F.max("ingested_at").over(Window.partitionBy("image"))
     trimmed = L.trim_space(F.col("labels"))
     codes = F.array(
-        F.when(F.col("labels").isNotNull() & (F.size(toks) == 0), F.lit("blank_labels")),
+        F.when(F.size(toks) == 0, F.lit("blank_labels")),
         F.when(trimmed.startswith("[") & trimmed.endswith("]"), F.lit("bracketed")),
         F.when(F.col("labels").isNull(), F.lit("null_labels")),
         F.when(F.col("copies") > 1, F.lit("repeated_row")),

@@ -246,7 +246,7 @@ WITH g AS (SELECT image, labels, captured_at, ingested_at, count(*) AS copies FR
 t AS (SELECT *, {_TOK} AS toks, {_TRIMMED} AS tr, max(ingested_at) OVER (PARTITION BY image) AS latest FROM g)
 SELECT image, labels, ingested_at, copies::BIGINT AS copies,
   list_sort(list_filter([
-    CASE WHEN labels IS NOT NULL AND len(toks) = 0 THEN 'blank_labels' END,
+    CASE WHEN len(toks) = 0 THEN 'blank_labels' END,
     CASE WHEN starts_with(tr, '[') AND ends_with(tr, ']') THEN 'bracketed' END,
     CASE WHEN labels IS NULL THEN 'null_labels' END,
     CASE WHEN copies > 1 THEN 'repeated_row' END,
