@@ -86,6 +86,15 @@ def region_boxes(components: DataFrame, k: int = MAX_REGIONS, ratio: float = MIN
         "frame_w", "frame_h", "area")
 
 
+def json_list_text(lst: Column) -> Column:
+    """A string array as JSON text with ", " between items (non-ASCII kept).
+
+    Quotes inside JSON strings are always escaped, so the only unescaped
+    '","' sequences are item separators.
+    """
+    return F.regexp_replace(F.to_json(lst), '","', '", "')
+
+
 def _split_array() -> Column:
     """The manifests a pooled row belongs to, as (split, pool) structs."""
     def pair(split, pool):
@@ -144,7 +153,7 @@ def manifests(boxes: DataFrame, prepared: DataFrame, classes: list[str], splits=
         "x1", "y1", "x2", "y2",
         box_w.cast("int").alias("box_w"), box_h.cast("int").alias("box_h"),
         (box_w.cast("long") * box_h.cast("long")).alias("box_area"),
-        F.to_json("label_list").alias("label_list"),
+        json_list_text(F.col("label_list")).alias("label_list"),
         "primary_label",
         F.col("is_multilabel").cast("int").alias("is_multilabel"),
         *weak_annotation(split, eligible, F.col("primary_label"), assign_seed, annotate_eval),

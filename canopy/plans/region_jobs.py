@@ -235,7 +235,7 @@ man AS (
     b.candidate_index, c.n AS num_candidates_from_image, b.x1, b.y1, b.x2, b.y2,
     greatest(1, b.x2 - b.x1)::INTEGER AS box_w, greatest(1, b.y2 - b.y1)::INTEGER AS box_h,
     (greatest(1, b.x2 - b.x1)::BIGINT * greatest(1, b.y2 - b.y1)) AS box_area,
-    to_json(p.label_list)::VARCHAR AS label_list, p.primary_label, p.is_multilabel::INTEGER AS is_multilabel,
+    replace(to_json(p.label_list)::VARCHAR, '","', '", "') AS label_list, p.primary_label, p.is_multilabel::INTEGER AS is_multilabel,
     CASE WHEN {seed} OR {ev} THEN p.primary_label ELSE '' END AS annotation_label,
     CASE WHEN {seed} OR {ev} THEN 1 ELSE 0 END AS is_annotated,
     CASE WHEN {seed} THEN 'weak_image_label' WHEN {ev} THEN 'weak_image_label_eval' ELSE '' END AS annotation_source,

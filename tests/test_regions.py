@@ -41,3 +41,12 @@ def test_hot_image_limit_before_shuffle(spark):
     plan = R.top_regions(df)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert R.top_regions(df).count() == 6
+
+
+def test_label_list_json_text(spark):
+    from pyspark.sql import functions as F
+    import json
+    lists = [["scab", "complex"], [], ["é", 'a","b', "x\\"], ["rust"]]
+    df = spark.createDataFrame([(i, l) for i, l in enumerate(lists)], "i int, l array<string>")
+    got = {r.i: r.t for r in df.select("i", R.json_list_text(F.col("l")).alias("t")).collect()}
+    assert got == {i: json.dumps(l, ensure_ascii=False) for i, l in enumerate(lists)}
