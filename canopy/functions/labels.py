@@ -72,9 +72,16 @@ def normalize_labels(labels: Column) -> Column:
     """
     trimmed = trim_space(labels)
     is_literal = trimmed.rlike(LIST_LITERAL_PATTERN)
-    parsed = F.from_json(trimmed, "array<string>", {"allowSingleQuotes": "true"})
+    # The text is a well-formed literal, so scanning it for items finds each
+    # item once: a quoted item loses its quotes and backslash escapes, a
+    # number keeps its text exactly as written.
+    items = F.regexp_extract_all(trimmed, F.lit(_ITEM), 0)
+    values = F.transform(items, lambda it: F.when(
+        it.startswith('"') | it.startswith("'"),
+        F.regexp_replace(F.substring(it, F.lit(2), F.length(it) - 2), r"\\(.)", "$1"))
+        .otherwise(it))
     return (F.when(labels.isNull(), empty_strings())
-            .when(is_literal & parsed.isNotNull(), parsed)
+            .when(is_literal, values)
             .otherwise(tokens(trimmed)))
 
 

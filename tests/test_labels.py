@@ -33,7 +33,7 @@ def test_multi_hot_ignores_unknown_and_case(spark):
 
 def test_normalize_labels_forms(spark):
     texts = ["['a', 'b']", '["a","b"]', "a b", "[1,2]", "[a b]", "  ['scab'] ", None, "", "[]",
-             "[true]", " ['rust', 'scab']\t"]
+             "[true]", " ['rust', 'scab']\t", "[1.50, 2e3]", "[\"x\\\"y\", 'z']"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, labels string")
     got = {r.i: r.l for r in df.select("i", L.normalize_labels(F.col("labels")).alias("l")).collect()}
     assert got[0] == got[1] == got[2] == ["a", "b"]
@@ -43,6 +43,8 @@ def test_normalize_labels_forms(spark):
     assert got[6] == [] and got[7] == [] and got[8] == []
     assert got[9] == ["[true]"]
     assert got[10] == ["rust", "scab"]
+    assert got[11] == ["1.50", "2e3"]                        # numbers as written
+    assert got[12] == ['x"y', "z"]
 
 
 def test_target_vector_by_columns(spark):
