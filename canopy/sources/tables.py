@@ -193,17 +193,47 @@ def _has_files(spark: SparkSession, folder: str, names) -> bool:
     return True
 
 
-def locate_dataset(spark: SparkSession, root: str, child_folders=()) -> str:
-    """The folder holding both catalog CSV files: ``root`` or the first of its
-    ``child_folders`` (in the order given) that has both.  Fails otherwise."""
+def _child_folders_with(spark: SparkSession, root: str, names) -> list[str]:
+    """Child folders of ``root`` (sorted) that hold every file in ``names``.
+
+    Lists the files one level down with the binary file source, selecting
+    only their paths, so no file is read.
+    """
+    try:
+        listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+                   .load(f"{root.rstrip('/')}/*").select("path"))
+        paths = [r.path for r in listing.collect()]
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return []
+        raise
+    found = {}
+    for path in paths:
+        folder, _, name = path.rstrip("/").rpartition("/")
+        found.setdefault(folder, set()).add(name)
+    return sorted(f for f, have in found.items() if set(names) <= have)
+
+
+def locate_dataset(spark: SparkSession, root: str, child_folders=None) -> str:
+    """The folder holding both catalog CSV files: ``root`` itself, else the
+    first child folder that has both (``child_folders`` names the candidates
+    in order; by default every child folder, sorted).  Fails otherwise."""
     names = (TRAIN_CSV, SUBMISSION_CSV)
-    for folder in [root] + [f"{root.rstrip('/')}/{c}" for c in child_folders]:
-        if _has_files(spark, folder, names):
-            return folder
+    if _has_files(spark, root, names):
+        return root
+    if child_folders is not None:
+        for c in child_folders:
+            folder = f"{root.rstrip('/')}/{c}"
+            if _has_files(spark, folder, names):
+                return folder
+    else:
+        hits = _child_folders_with(spark, root, names)
+        if hits:
+            return hits[0]
     raise MissingInputError(f"no folder under {root} holds both {TRAIN_CSV} and {SUBMISSION_CSV}")
 
 
-def read_catalog_csv(spark: SparkSession, root: str, child_folders=()) -> tuple[DataFrame, DataFrame]:
+def read_catalog_csv(spark: SparkSession, root: str, child_folders=None) -> tuple[DataFrame, DataFrame]:
     """Training and submission CSV files as string tables (image, labels, ...).
 
     Header rows name the columns; quotes are escaped by doubling.  Fails when

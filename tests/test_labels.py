@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from canopy.functions import labels as L
@@ -77,6 +78,12 @@ def test_csv_sources_and_export(spark, tmp_path):
     (folder / "train.csv").write_text('image,labels\na.jpg,rust scab\nb.jpg,"he said ""x"", y"\nc.jpg,\n')
     (folder / "sample_submission.csv").write_text("image,labels\nz.jpg,healthy\n")
     train, sub = tables.read_catalog_csv(spark, str(tmp_path / "data"), child_folders=["plant"])
+    assert tables.locate_dataset(spark, str(tmp_path / "data")).endswith("/data/plant")
+    (tmp_path / "data" / "aaa").mkdir()
+    (tmp_path / "data" / "aaa" / "train.csv").write_text("image,labels\n")         # only one of the two files
+    assert tables.locate_dataset(spark, str(tmp_path / "data")).endswith("/data/plant")
+    with pytest.raises(tables.MissingInputError):
+        tables.locate_dataset(spark, str(tmp_path / "data" / "aaa"))
     got = {r.image: r.labels for r in train.collect()}
     assert got == {"a.jpg": "rust scab", "b.jpg": 'he said "x", y', "c.jpg": None}
     assert sub.count() == 1
