@@ -51,13 +51,31 @@ def label_frame(current: DataFrame, classes: list[str]) -> DataFrame:
         *[F.array_contains(lst, c).cast("float").alias(f"y_{c}") for c in classes])
 
 
+# The six classes of the leaf-disease collection, in vocabulary order; used
+# when a dataset comes without a vocabulary table.
+DEFAULT_CLASSES = ["complex", "frog_eye_leaf_spot", "healthy", "powdery_mildew", "rust", "scab"]
+
+
 def prepare(spark: SparkSession, root: str, classes: list[str] | None = None) -> Prepared:
     """Current rows per image, label fields and the four pools.
 
     Fails when the catalog lacks ``image`` or ``labels`` or has no rows.
     """
     classes = classes if classes is not None else tables.read_vocab(spark, root)
-    catalog = tables.read_catalog(spark, root)
+    return prepare_catalog(tables.read_catalog(spark, root), classes)
+
+
+def prepare_catalog(catalog: DataFrame, classes: list[str]) -> Prepared:
+    """:func:`prepare` over any catalog frame with ``image`` and ``labels``.
+
+    Missing ``captured_at`` / ``ingested_at`` columns count as null, so
+    repeated images are then resolved by their labels alone.
+    """
+    tables.require_columns(catalog, ["image", "labels"], "catalog")
+    for c in ("captured_at", "ingested_at"):
+        if c not in catalog.columns:
+            catalog = catalog.withColumn(c, F.lit(None).cast("timestamp"))
+    catalog = catalog.select("image", "labels", "captured_at", "ingested_at")
     labelled = materialize(label_frame(current_catalog(catalog), classes))
     result = split_dataset(labelled)
     if result.checks[0].input_rows == 0:
@@ -135,8 +153,23 @@ def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None)
     state with its counts.  Returns the prepared rows as written.
     """
     out_dir = out_dir or fresh_dir(spark, "prepare_dataset")
-    prep = prepare(spark, root)
-    submission = tables.read_submission(spark, root)
+    return write_preparation(spark, prepare(spark, root), tables.read_submission(spark, root), out_dir)
+
+
+def prepare_dataset_csv(spark: SparkSession, dataset_root: str, out_dir: str | None = None,
+                        classes: list[str] | None = None, child_folders=None) -> DataFrame:
+    """The whole preparation run over ``train.csv`` and ``sample_submission.csv``.
+
+    The files are found in ``dataset_root`` or its first child folder that
+    holds both; the vocabulary defaults to :data:`DEFAULT_CLASSES`.
+    """
+    train, submission = tables.read_catalog_csv(spark, dataset_root, child_folders)
+    prep = prepare_catalog(train, classes if classes is not None else DEFAULT_CLASSES)
+    return write_preparation(spark, prep, submission, out_dir or fresh_dir(spark, "prepare_dataset"))
+
+
+def write_preparation(spark: SparkSession, prep: Prepared, submission: DataFrame, out_dir: str) -> DataFrame:
+    """Write split tables, the preparation report and round-0 pools; return the rows as written."""
     cols = prepared_columns(prep.classes) + ["pool"]
     prep.rows.select(*cols).write.mode("overwrite").partitionBy("pool").parquet(f"{out_dir}/splits")
     written = spark.read.parquet(f"{out_dir}/splits").select(*cols)
@@ -154,7 +187,7 @@ def prepare_dataset(spark: SparkSession, root: str, out_dir: str | None = None)
 # DuckDB statement of the prepared rows, used to test the jobs above.  Unicode
 # white space (the characters Java's \p{IsWhite_Space} matches) separates tokens.
 UNICODE_SPACE = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-CLASSES_SQL = ["complex", "frog_eye_leaf_spot", "healthy", "powdery_mildew", "rust", "scab"]
+CLASSES_SQL = DEFAULT_CLASSES
 
 
 def tokens_sql(col: str) -> str:

@@ -105,3 +105,16 @@ def test_image_folder_source(spark, tmp_path):
     df = tables.read_image_folder(spark, str(d))
     row = df.first()
     assert row.path == "train_images/a.jpg" and row.length == len(row.content)
+
+
+def test_prepare_from_csv_layout(spark, tmp_path):
+    from canopy.plans.prepare import prepare_dataset_csv
+    folder = tmp_path / "root" / "fgvc"
+    folder.mkdir(parents=True)
+    rows = ["image,labels"] + [f"{i:04d}.jpg,{['rust', 'scab', 'healthy', 'rust complex'][i % 4]}" for i in range(60)]
+    rows.append("0001.jpg,scab")                                  # a repeated image in the made-up file
+    (folder / "train.csv").write_text("\n".join(rows) + "\n")
+    (folder / "sample_submission.csv").write_text("image,labels\nz.jpg,healthy\n")
+    out = prepare_dataset_csv(spark, str(tmp_path / "root"), str(tmp_path / "out"))
+    got = {r.pool: r["count"] for r in out.groupBy("pool").count().collect()}
+    assert sum(got.values()) == 60 and got["test"] == 6 and got["val"] == 6 and got["labeled"] == 3
