@@ -2,10 +2,10 @@
 
 Every line of a text, and the whole text, is compared with the licence
 templates.  Both sides are lower-cased and reduced to letters and digits; their
-likeness is the Dice coefficient of their sets of word bigrams.  A coefficient
-of t needs set sizes within a factor of t / (2 - t), so most templates are
-ruled out by size before any bigram is compared.  The scan is one pass of SQL
-functions without a shuffle.
+likeness is the Dice coefficient of their word bigrams.  A coefficient of t
+needs bigram numbers within a factor of t / (2 - t), so most templates are ruled
+out by size before any bigram is made.  The scan is one pass of SQL functions
+without a shuffle.
 """
 
 from __future__ import annotations
@@ -34,14 +34,21 @@ TEMPLATES = {
 }
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), " "), lambda w: w != "")
+def _plain(text: Column) -> Column:
+    """Lower-cased text with one space for everything but letters, digits and line ends."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-def _bigrams(words: Column) -> Column:
-    """Set of word pairs; of one word, the word itself."""
-    pairs = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b))
-    return F.when(F.size(words) > 1, F.array_distinct(pairs)).otherwise(words)
+def _bigram_count(line: Column) -> Column:
+    """Number of word pairs of a trimmed plain line; 0 for one word or none."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" ")))
+
+
+def _bigrams(line: Column) -> Column:
+    """The different word pairs of a trimmed plain line."""
+    words = F.split(line, " ")
+    return F.array_distinct(F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1),
+                                       lambda a, b: F.concat_ws(" ", a, b)))
 
 
 def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, dice: float = DICE, key: str = "doc_id",
@@ -50,30 +57,37 @@ def license_notices(docs: DataFrame, templates: dict[str, str] = TEMPLATES, dice
 
     Returns ``key, line_no, license, dice, notice``: lines count from 1, and
     ``line_no`` 0 stands for a whole text of several lines.  Of several matching
-    templates the likest counts, of equally like ones the first by name.
-    Null and empty texts match nothing; repeated rows are reported each.
+    templates the likest counts, of equally like ones the first by name.  The
+    coefficient is twice the template's pairs found in the line, over the pairs
+    of both.  Templates need two words.  Null and empty texts match nothing;
+    repeated rows are reported each.
     """
-    spark = docs.sparkSession
-    rows = [(-i, name, text) for i, (name, text) in enumerate(sorted(templates.items()))]
-    known = (spark.createDataFrame(rows, "place int, license string, words string")
-             .select("place", "license", _bigrams(_words(F.col("words"))).alias("pairs")).collect())
+    rows = [(-i, name, template) for i, (name, template) in enumerate(sorted(templates.items()))]
+    known = (docs.sparkSession.createDataFrame(rows, "place int, license string, template string")
+             .select("place", "license", _bigrams(F.trim(_plain(F.col("template")))).alias("pairs")).collect())
     table = F.array(*(F.struct(F.lit(t.place).alias("place"), F.lit(t.license).alias("license"), F.lit(list(t.pairs)).alias("pairs")) for t in known))
     least = dice / (2 - dice)
     shortest, longest = (f(len(t.pairs) for t in known) for f in (min, max))
 
-    lines = F.split(F.col(text), "\n")
-    units = F.when(F.size(lines) > 1, F.concat(F.array(F.col(text)), lines)).otherwise(F.concat(F.array(F.lit(None).cast("string")), lines))
-    found = (docs.select(F.col(key), F.posexplode(units).alias("line_no", "notice")).where("notice is not null")
-             .withColumn("words", _words(F.col("notice")))
-             # A text has at most as many different pairs as words, so short ones can be ruled out before pairing.
-             .where(F.size("words") >= shortest * least)
-             .withColumn("pairs", _bigrams(F.col("words")))
-             .where(F.size("pairs").between(shortest * least, longest / least)))
-    near = F.filter(table, lambda t: F.size(t["pairs"]).between(F.size("pairs") * least, F.size("pairs") / least))
-    scored = F.transform(near, lambda t: F.struct(
-        (2.0 * F.size(F.array_intersect(t["pairs"], "pairs")) / (F.size(t["pairs"]) + F.size("pairs"))).alias("dice"), t["place"], t["license"]))
-    return (found.withColumn("best", F.array_max(scored)).where(F.col("best.dice") >= dice)
-            .select(key, "line_no", F.col("best.license").alias("license"), F.col("best.dice").alias("dice"), "notice"))
+    def best(unit: Column) -> Column:
+        near = F.filter(table, lambda t: F.size(t["pairs"]).between(unit["n"] * least, unit["n"] / least))
+        scored = F.transform(near, lambda t: F.struct(
+            (2.0 * F.size(F.array_intersect(t["pairs"], unit["pairs"])) / (F.size(t["pairs"]) + unit["n"])).alias("dice"),
+            t["place"].alias("place"), t["license"].alias("license")))
+        return F.struct(unit["line_no"].alias("line_no"), F.array_max(scored).alias("match"))
+
+    lines = F.transform(F.split(_plain(F.col(text)), "\n"), lambda line: F.trim(line))
+    whole = F.when(F.size("lines") > 1, F.array_join(F.filter("lines", lambda line: line != ""), " ")).otherwise("")
+    sized = F.transform(F.concat(F.array(whole), "lines"),
+                        lambda line, i: F.struct(i.alias("line_no"), line.alias("line"), _bigram_count(line).alias("n")))
+    fitting = F.filter(sized, lambda unit: unit["n"].between(shortest * least, longest / least))
+    paired = F.transform("units", lambda unit: F.struct(unit["line_no"].alias("line_no"), unit["n"].alias("n"), _bigrams(unit["line"]).alias("pairs")))
+    matches = F.filter(F.transform(paired, best), lambda unit: unit["match"]["dice"] >= dice)
+    notice = F.when(F.col("unit.line_no") == 0, F.col("text")).otherwise(F.get(F.split("text", "\n"), F.col("unit.line_no") - 1))
+    # A filter before the explode, or an inner explode, would make Spark compute the matches again for it.
+    return (docs.select(F.col(key), F.col(text).alias("text"), lines.alias("lines")).select(key, "text", fitting.alias("units"))
+            .select(key, "text", F.explode_outer(matches).alias("unit")).where("unit is not null")
+            .select(key, "unit.line_no", "unit.match.license", "unit.match.dice", notice.alias("notice")))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
