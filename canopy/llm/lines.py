@@ -16,8 +16,6 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ from canopy.session import materialize
 ship_by_value(__name__)
 
 NEAR_WORDS = 8
+MARK_BITS = 24
 _BASE, _INVERSE = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
@@ -39,27 +38,25 @@ def _mixed(values: np.ndarray, *salts: np.ndarray | int) -> np.ndarray:
 
 
 class LineHashes:
-    """Hashes of any run of words in many lines at once.
+    """Hashes of any run of words in the lines of a text.
 
-    Words end at ASCII white space.  The hash of a run is a polynomial of its
-    words' hashes, taken from running sums, so that leaving out a word costs a
-    few operations whatever the line's length.
+    Words end at ASCII white space.  A run's hash is a polynomial of its words'
+    hashes, and a word's of its bytes, both taken from running sums, so that
+    leaving out a word costs a few operations whatever the line's length.
     """
 
-    def __init__(self, lines: pa.Array):
-        words = pc.ascii_split_whitespace(lines)
-        flat = words.flatten()
-        full = pc.greater(pc.binary_length(flat), 0).to_numpy(zero_copy_only=False)
-        self.end = np.concatenate([[0], np.cumsum(full)])[words.offsets.to_numpy()]
-        self.begin, self.end = self.end[:-1], self.end[1:]
+    def __init__(self, content: bytes):
+        line = np.frombuffer(content, np.uint8)
+        blank = np.concatenate([[True], (line == 32) | ((line >= 9) & (line <= 13)), [True]])
+        start, stop = np.flatnonzero(blank[:-1] & ~blank[1:]), np.flatnonzero(~blank[:-1] & blank[1:])
+        self.up = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(line) + 1, _BASE)]))
+        self.down = np.cumprod(np.concatenate([[np.uint64(1)], np.full(len(line) + 1, _INVERSE)]))
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum((line + np.uint64(1)) * self.up[:len(line)])])
+        words = _mixed(self.run(start, stop), stop - start)
+        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(words * self.up[:len(words)])])
+        breaks = np.flatnonzero(line == 10)
+        self.begin, self.end = np.searchsorted(start, np.concatenate([[0], breaks])), np.searchsorted(start, np.append(breaks, len(line)))
         self.words = self.end - self.begin
-        coded = flat.filter(pa.array(full)).dictionary_encode()
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-        n = len(coded) + 2
-        self.up = np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, _BASE))])
-        self.down = np.concatenate([[np.uint64(1)], np.cumprod(np.full(n, _INVERSE))])
-        values = hashes[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.uint64)
-        self.sums = np.concatenate([[np.uint64(0)], np.cumsum(values * self.up[:len(values)], dtype=np.uint64)])
 
     def run(self, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hash of the words from ``begin`` to before ``end``."""
@@ -91,7 +88,7 @@ class LineHashes:
         return line, place, _mixed(rest, self.words[line] - 1)
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
+def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
     """Whether two lists of words differ by at most one inserted, deleted or replaced word."""
     if abs(len(a) - len(b)) > 1:
         return False
@@ -99,79 +96,106 @@ def within_one_edit(a: list[str], b: list[str]) -> bool:
     return a[same + 1:] == b[same + 1:] or a[same:] == b[same + 1:] or a[same + 1:] == b[same:]
 
 
+def _line_numbers(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For every line of the texts in a row: its text's number and its own within that."""
+    count = np.fromiter((t.count("\n") + 1 for t in texts), np.int64, len(texts))
+    row = np.repeat(np.arange(len(texts)), count)
+    return row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+
+
 def line_hashes(docs: DataFrame, key: str, text: str, near_words: int) -> DataFrame:
     """``doc, line, hash, halves`` of every line with a word; ``halves`` is null for short lines."""
     def work(batch: pa.RecordBatch):
         for part, texts in text_slices(batch, text):
-            split = pc.split_pattern(pa.array(texts, pa.string()), "\n")
-            hashes = LineHashes(split.flatten())
-            count = np.diff(split.offsets.to_numpy())
-            row = np.repeat(np.arange(len(texts)), count)
-            line = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-            some = hashes.words > 0
+            row, line = _line_numbers(texts)
+            hashes = LineHashes("\n".join(texts).encode())
+            some = np.flatnonzero(hashes.words)
             near = hashes.words[some] >= near_words
-            halves = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(near * 4)]).astype(np.int32), hashes.halves()[some][near].ravel().view(np.int64))
+            halves = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(near * 4)]), pa.int32()),
+                                              pa.array(hashes.halves()[some[near]].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row[some])), pa.array(line[some], pa.int32()),
                                               pa.array(hashes.whole()[some].view(np.int64)), halves], ["doc", "line", "hash", "halves"])
     kind = docs.schema[key].dataType.simpleString()
     return map_arrow(docs.select(key, text), work, f"doc {kind}, line int, hash bigint, halves array<bigint>")
 
 
+def _lines_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """``doc, line, text`` of the lines at the wanted places (``hash, first``).
+
+    So that whole texts need not be shuffled to find a few lines, the wanted
+    hashes are marked in a bitmap of fixed size, which is sent to the tasks that
+    read the texts; what it lets through by chance is removed by a join.
+    """
+    marks = (wanted.groupBy(F.expr(f"shiftrightunsigned(hash, {64 - MARK_BITS + 6})").alias("at"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MARK_BITS}) & 63 as int))")).alias("bits")).toPandas())
+    bitmap = np.zeros(1 << (MARK_BITS - 6), np.int64)
+    bitmap[marks["at"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    bitmap = bitmap.view(np.uint64)
+
+    def work(batch: pa.RecordBatch):
+        for part, texts in text_slices(batch, text):
+            row, line = _line_numbers(texts)
+            hashes = LineHashes("\n".join(texts).encode()).whole()
+            mark = hashes >> np.uint64(64 - MARK_BITS)
+            at = np.flatnonzero((bitmap[mark >> np.uint64(6)] >> (mark & np.uint64(63))) & np.uint64(1))
+            split = {r: texts[r].split("\n") for r in np.unique(row[at]).tolist()}
+            yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row[at])), pa.array(line[at], pa.int32()),
+                                              pa.array([split[r][i] for r, i in zip(row[at].tolist(), line[at].tolist())], pa.string())],
+                                             ["doc", "line", "text"])
+    found = map_arrow(docs.select(key, text), work, f"doc {docs.schema[key].dataType.simpleString()}, line int, text string")
+    return found.join(wanted.select("first.doc", "first.line"), ["doc", "line"], "left_semi")
+
+
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", near_words: int = NEAR_WORDS) -> DataFrame:
     """``doc, line`` of every line that repeats an earlier one.
 
     Lines count from 0 and are ordered by key, then place.  Lines are equal if
     they have the same words; lines of at least ``near_words`` words also repeat an
     earlier line of that length when one edit apart.  Lines without a word
-    never repeat, nor do those of rows without a key.  Rows that repeat a key should be merged before.
+    never repeat, nor do those of rows without a key.  Rows that repeat a key
+    count as one document: a line at the same place of each is one line.
     """
-    lines = materialize(line_hashes(docs.where(F.col(key).isNotNull()), key, text, near_words))
+    docs = docs.where(F.col(key).isNotNull())
+    lines = materialize(line_hashes(docs, key, text, near_words))
     # A line's earliest place, and its halves, which are the same wherever it stands.
     place = F.struct("doc", "line")
     distinct = materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves")))
     halves = distinct.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
     similar = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    wanted = (distinct.select("hash", "first").join(similar, "hash", "left_semi").groupBy(F.col("first.doc").alias("doc"))
-              .agg(F.collect_list("first.line").alias("wanted")))
-    source = docs.select(F.col(key).alias("doc"), F.col(text).alias("text")).join(wanted, "doc")
-    candidates = materialize(source.select("doc", F.explode("wanted").alias("line"), F.split("text", "\n").alias("lines"))
-                             .select("doc", "line", F.get("lines", F.col("line")).alias("text")))
-    near = _near_copies(candidates)
-    exact = distinct.where("copies > 1").select("hash", "first")
-    return (lines.select("doc", "line", "hash").join(exact, "hash").where(place != F.col("first")).select("doc", "line")
-            .unionByName(lines.select("doc", "line", "hash").join(near.select("hash"), "hash", "left_semi").select("doc", "line")).distinct())
+    wanted = materialize(distinct.select("hash", "first").join(similar, "hash", "left_semi"))
+    # Numbers that follow the order of places take less room than the places.
+    candidates = materialize(_lines_of(docs, key, text, wanted).orderBy("doc", "line").withColumn("place", F.monotonically_increasing_id()))
+    near = (candidates.join(_near_copies(candidates), "place", "left_semi").select(place.alias("first"))
+            .join(wanted, "first").select("hash", F.lit(None).alias("first"), F.lit(True).alias("near")))
+    marked = (distinct.where("copies > 1").select("hash", "first", F.lit(False).alias("near")).unionByName(near)
+              .groupBy("hash").agg(F.min("first").alias("first"), F.max("near").alias("near")))
+    return lines.select("doc", "line", "hash").join(marked, "hash").where(F.col("near") | (place != F.col("first"))).select("doc", "line").distinct()
 
 
 def _near_copies(candidates: DataFrame) -> DataFrame:
-    """``hash`` of the candidate lines that are one edit from an earlier one."""
+    """``place`` of the candidate lines that are one edit from an earlier one."""
     def work(batch: pa.RecordBatch):
         for part, texts in text_slices(batch, "text"):
-            hashes = LineHashes(pa.array(texts, pa.string()))
-            whole = hashes.whole()
+            hashes = LineHashes("\n".join(texts).encode())
             line, place, without = hashes.variants()
             # Replaced words leave equal variants at one place; an inserted word, a variant that equals a whole line.
-            at = np.concatenate([np.arange(len(texts)), line, line])
-            keys = np.concatenate([whole, without, _mixed(without, place)])
+            keys = np.concatenate([hashes.whole(), without, _mixed(without, place)])
             kind = np.repeat(np.array([0, 1, 2], np.int8), [len(texts), len(line), len(line)])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(kind), part.column("doc").take(pa.array(at)),
-                                              part.column("line").take(pa.array(at)), pa.array(whole[at].view(np.int64))],
-                                             ["variant", "kind", "doc", "line", "hash"])
-    kind = candidates.schema["doc"].dataType.simpleString()
-    variants = map_arrow(candidates, work, f"variant bigint, kind tinyint, doc {kind}, line int, hash bigint").select(
-        "variant", "kind", F.struct("doc", "line").alias("own"), "hash")
-    earliest = [F.min(F.when(F.col("kind") == k, F.col("own"))).alias(f"first{k}") for k in range(3)]
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(kind), part.column("place").take(
+                pa.array(np.concatenate([np.arange(len(texts)), line, line])))], ["variant", "kind", "place"])
+    variants = map_arrow(candidates.select("place", "text"), work, "variant bigint, kind tinyint, place bigint")
+    earliest = [F.min(F.when(F.col("kind") == k, F.col("place"))).alias(f"first{k}") for k in range(3)]
     groups = variants.groupBy("variant").agg(F.count(F.lit(1)).alias("n"), *earliest).where("n > 1").drop("n")
     other = F.when(F.col("kind") == 0, F.col("first1")).when(F.col("kind") == 1, F.col("first0")).otherwise(F.col("first2"))
-    pairs = (variants.join(groups, "variant").select("own", "hash", other.alias("other")).where("other < own")
-             .groupBy("own", "hash").agg(F.min("other").alias("other")))
-    texts = candidates.select(F.struct("doc", "line").alias("at"), "text")
-    checked = (pairs.join(texts.withColumnsRenamed({"at": "own", "text": "a"}), "own").join(texts.withColumnsRenamed({"at": "other", "text": "b"}), "other"))
+    pairs = variants.join(groups, "variant").select("place", other.alias("other")).where("other < place").groupBy("place").agg(F.min("other").alias("other"))
+    texts = candidates.select("place", "text")
+    checked = pairs.join(texts, "place").join(texts.toDF("other", "earlier"), "other")
 
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
-        return pd.Series([within_one_edit(x.split(), y.split()) for x, y in zip(a, b)], dtype=bool)
-    return checked.where(close("a", "b")).select("hash")
+        return pd.Series([within_one_edit(x.encode().split(), y.encode().split()) for x, y in zip(a, b)], dtype=bool)
+    return checked.where(close("text", "earlier")).select("place")
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", near_words: int = NEAR_WORDS,
