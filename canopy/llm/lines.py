@@ -16,6 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,25 +120,49 @@ def line_hashes(docs: DataFrame, key: str, text: str, near_words: int) -> DataFr
     return map_arrow(docs.select(key, text), work, f"doc {kind}, line int, hash bigint, halves array<bigint>")
 
 
-def _lines_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
-    """``doc, line, text`` of the lines at the wanted places (``hash, first``).
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """Marks of fixed size for a column of hashes, to be sent to tasks.
 
-    So that whole texts need not be shuffled to find a few lines, the wanted
-    hashes are marked in a bitmap of fixed size, which is sent to the tasks that
-    read the texts; what it lets through by chance is removed by a join.
+    Tasks can so leave out most rows that a join would drop after shuffling
+    them; what a bitmap lets through by chance is left to the join.
     """
-    marks = (wanted.groupBy(F.expr(f"shiftrightunsigned(hash, {64 - MARK_BITS + 6})").alias("at"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - MARK_BITS}) & 63 as int))")).alias("bits")).toPandas())
+    value = values.columns[0]
+    marks = (values.groupBy(F.expr(f"shiftrightunsigned({value}, {64 - MARK_BITS + 6})").alias("at"))
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned({value}, {64 - MARK_BITS}) & 63 as int))")).alias("bits")).toPandas())
     bitmap = np.zeros(1 << (MARK_BITS - 6), np.int64)
     bitmap[marks["at"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
-    bitmap = bitmap.view(np.uint64)
+    return bitmap.view(np.uint64)
+
+
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of the hashes that the bitmap has, or may have."""
+    mark = hashes >> np.uint64(64 - MARK_BITS)
+    return np.flatnonzero((bitmap[mark >> np.uint64(6)] >> (mark & np.uint64(63))) & np.uint64(1))
+
+
+def _similar(lines: DataFrame) -> DataFrame:
+    """``hash`` of the lines that share a half with another line."""
+    shared = materialize(lines.select("hash", F.explode("halves").alias("half")).groupBy("half")
+                         .agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half"))
+    bitmap = _bitmap(shared)
+
+    def work(batch: pa.RecordBatch):
+        halves = batch.column("halves")
+        at = _marked(bitmap, halves.flatten().to_numpy().view(np.uint64))
+        yield pa.RecordBatch.from_arrays([batch.column("hash").take(pc.list_parent_indices(halves).take(pa.array(at))), halves.flatten().take(pa.array(at))],
+                                         ["hash", "half"])
+    return map_arrow(lines.select("hash", "halves"), work, "hash bigint, half bigint").join(shared, "half", "left_semi").select("hash").distinct()
+
+
+def _lines_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+    """``doc, line, text`` of the lines at the wanted places (``hash, first``), without shuffling whole texts."""
+    bitmap = _bitmap(wanted.select("hash"))
 
     def work(batch: pa.RecordBatch):
         for part, texts in text_slices(batch, text):
             row, line = _line_numbers(texts)
             hashes = LineHashes("\n".join(texts).encode()).whole()
-            mark = hashes >> np.uint64(64 - MARK_BITS)
-            at = np.flatnonzero((bitmap[mark >> np.uint64(6)] >> (mark & np.uint64(63))) & np.uint64(1))
+            at = _marked(bitmap, hashes)
             split = {r: texts[r].split("\n") for r in np.unique(row[at]).tolist()}
             yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row[at])), pa.array(line[at], pa.int32()),
                                               pa.array([split[r][i] for r, i in zip(row[at].tolist(), line[at].tolist())], pa.string())],
@@ -157,13 +182,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", nea
     """
     docs = docs.where(F.col(key).isNotNull())
     lines = materialize(line_hashes(docs, key, text, near_words))
-    # A line's earliest place, and its halves, which are the same wherever it stands.
     place = F.struct("doc", "line")
-    distinct = materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies"), F.first("halves").alias("halves")))
-    halves = distinct.select("hash", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("half")
-    similar = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    wanted = materialize(distinct.select("hash", "first").join(similar, "hash", "left_semi"))
+    distinct = materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
+    wanted = materialize(distinct.select("hash", "first").join(_similar(lines), "hash", "left_semi"))
     # Numbers that follow the order of places take less room than the places.
     candidates = materialize(_lines_of(docs, key, text, wanted).orderBy("doc", "line").withColumn("place", F.monotonically_increasing_id()))
     near = (candidates.join(_near_copies(candidates), "place", "left_semi").select(place.alias("first"))
