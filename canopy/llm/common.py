@@ -59,7 +59,7 @@ def map_arrow(df: DataFrame, work: Callable[[pa.RecordBatch], Iterable[pa.Record
     return df.mapInArrow(run, schema)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, chars: int = 4_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(batch: pa.RecordBatch, column: str, chars: int = 1_000_000) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut a batch into runs of whole rows holding about ``chars`` characters of text.
 
     Yields each run with its texts, null texts as empty ones, so that memory

@@ -32,7 +32,7 @@ ship_by_value(__name__)
 WINDOW = 2048
 END_ID = 1
 PARTS_AT_ONCE = 100
-SLICE = 16_000_000
+SLICE = 6_000_000
 WORD_END = "</w>"
 CLOSING = ".,;:!?*#$%&|)"
 

@@ -25,6 +25,7 @@ ship_by_value(__name__)
 
 MARK = "▁"
 WORDS_AT_ONCE = 50
+SLICE = 4_000_000
 WORDS = re.compile(" +[^ ]+| +$")
 
 
@@ -93,7 +94,7 @@ def encode_documents(docs: DataFrame, model: str, key: str = "doc_id", text: str
     content = file_bytes(model)
 
     def work(codec: PieceCodec, batch: pa.RecordBatch):
-        for part, texts in text_slices(batch, text):
+        for part, texts in text_slices(batch, text, SLICE):
             ids, sizes, decoded = codec(texts)
             offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
@@ -111,7 +112,7 @@ def piece_digests(docs: DataFrame, model: str, key: str = "doc_id", text: str =
     content = file_bytes(model)
 
     def work(codec: PieceCodec, batch: pa.RecordBatch):
-        for part, texts in text_slices(batch, text):
+        for part, texts in text_slices(batch, text, SLICE):
             ids, sizes, decoded = codec(texts)
             own = np.split(ids.astype("<u4"), np.cumsum(sizes)[:-1])
             yield pa.RecordBatch.from_arrays(

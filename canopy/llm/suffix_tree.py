@@ -33,7 +33,7 @@ LEAST_SHARE = 1e-5
 LEAST_GAIN = 1e-7
 FREQUENT_SHARE = 1e-6
 END = b"\n"
-SEGMENT = 1024
+SEGMENT = 512
 TREE_SHARE = 0.3
 
 
