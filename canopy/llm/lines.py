@@ -140,6 +140,13 @@ def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.flatnonzero((bitmap[mark >> np.uint64(6)] >> (mark & np.uint64(63))) & np.uint64(1))
 
 
+def _with_marks(rows: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """Rows whose ``hash`` the bitmap has, or may have."""
+    def work(batch: pa.RecordBatch):
+        yield batch.take(pa.array(_marked(bitmap, batch.column("hash").to_numpy().view(np.uint64))))
+    return map_arrow(rows, work, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema))
+
+
 def _similar(lines: DataFrame) -> DataFrame:
     """``hash`` of the lines that share a half with another line."""
     shared = materialize(lines.select("hash", F.explode("halves").alias("half")).groupBy("half")
@@ -154,9 +161,8 @@ def _similar(lines: DataFrame) -> DataFrame:
     return map_arrow(lines.select("hash", "halves"), work, "hash bigint, half bigint").join(shared, "half", "left_semi").select("hash").distinct()
 
 
-def _lines_of(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataFrame:
+def _lines_of(docs: DataFrame, key: str, text: str, wanted: DataFrame, bitmap: np.ndarray) -> DataFrame:
     """``doc, line, text`` of the lines at the wanted places (``hash, first``), without shuffling whole texts."""
-    bitmap = _bitmap(wanted.select("hash"))
 
     def work(batch: pa.RecordBatch):
         for part, texts in text_slices(batch, text):
@@ -183,15 +189,19 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", nea
     docs = docs.where(F.col(key).isNotNull())
     lines = materialize(line_hashes(docs, key, text, near_words))
     place = F.struct("doc", "line")
-    distinct = materialize(lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")))
-    wanted = materialize(distinct.select("hash", "first").join(_similar(lines), "hash", "left_semi"))
+    similar = materialize(_similar(lines))
+    bitmap = _bitmap(similar)
+    wanted = materialize(_with_marks(lines.select("doc", "line", "hash"), bitmap).groupBy("hash").agg(F.min(place).alias("first"))
+                         .join(similar, "hash", "left_semi"))
     # Numbers that follow the order of places take less room than the places.
-    candidates = materialize(_lines_of(docs, key, text, wanted).orderBy("doc", "line").withColumn("place", F.monotonically_increasing_id()))
+    candidates = materialize(_lines_of(docs, key, text, wanted, bitmap).orderBy("doc", "line").withColumn("place", F.monotonically_increasing_id()))
     near = (candidates.join(_near_copies(candidates), "place", "left_semi").select(place.alias("first"))
             .join(wanted, "first").select("hash", F.lit(None).alias("first"), F.lit(True).alias("near")))
-    marked = (distinct.where("copies > 1").select("hash", "first", F.lit(False).alias("near")).unionByName(near)
-              .groupBy("hash").agg(F.min("first").alias("first"), F.max("near").alias("near")))
-    return lines.select("doc", "line", "hash").join(marked, "hash").where(F.col("near") | (place != F.col("first"))).select("doc", "line").distinct()
+    exact = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    # Written out, so that the join below may split a line that a large share of all texts repeat.
+    marked = materialize(exact.select("hash", "first", F.lit(False).alias("near")).unionByName(near)
+                         .groupBy("hash").agg(F.min("first").alias("first"), F.max("near").alias("near")))
+    return lines.select("doc", "line", "hash").join(marked, "hash").where(F.col("near") | (place != F.col("first"))).select("doc", "line")
 
 
 def _near_copies(candidates: DataFrame) -> DataFrame:
