@@ -21,8 +21,9 @@ UNKNOWN_LABEL = "unknown"
 
 # A list literal whose items are quoted strings (single or double quotes) or
 # numbers, e.g. ["rust"], ['scab', 'complex'], [1, 2.5].
-_ITEM = r"""(?:"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"""
-LIST_LITERAL_PATTERN = r"^\[\s*(?:" + _ITEM + r"(?:\s*,\s*" + _ITEM + r")*)?\s*\]$"
+# Possessive repeats keep the matcher from recursing, however long the text is.
+_ITEM = r"""(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|'[^'\\]*+(?:\\.[^'\\]*+)*+'|[-+]?(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?)"""
+LIST_LITERAL_PATTERN = r"^\[\s*(?:" + _ITEM + r"(?:\s*,\s*" + _ITEM + r")*+)?\s*\]$"
 
 
 
@@ -63,6 +64,16 @@ def label_fields(labels: Column) -> list[Column]:
     ]
 
 
+def _item_text(item: Column) -> Column:
+    """Text of one list item: a quoted one is read as a JSON string, escapes
+    included; where that fails, backslashes are dropped."""
+    inner = F.substring(item, F.lit(2), F.length(item) - 2)
+    as_json = F.when(item.startswith('"'), inner).otherwise(F.replace(F.replace(inner, F.lit("\\'"), F.lit("'")), F.lit('"'), F.lit('\\"')))
+    read = F.from_json(F.concat(F.lit('["'), as_json, F.lit('"]')), "array<string>")
+    return F.when(item.startswith('"') | item.startswith("'"),
+                  F.coalesce(F.get(read, 0), F.regexp_replace(inner, r"\\(.)", "$1"))).otherwise(item)
+
+
 def normalize_labels(labels: Column) -> Column:
     """Label text that may be plain, JSON or a Python-style list, as an array.
 
@@ -76,10 +87,7 @@ def normalize_labels(labels: Column) -> Column:
     # item once: a quoted item loses its quotes and backslash escapes, a
     # number keeps its text exactly as written.
     items = F.regexp_extract_all(trimmed, F.lit(_ITEM), 0)
-    values = F.transform(items, lambda it: F.when(
-        it.startswith('"') | it.startswith("'"),
-        F.regexp_replace(F.substring(it, F.lit(2), F.length(it) - 2), r"\\(.)", "$1"))
-        .otherwise(it))
+    values = F.transform(items, _item_text)
     return (F.when(labels.isNull(), empty_strings())
             .when(is_literal, values)
             .otherwise(tokens(trimmed)))

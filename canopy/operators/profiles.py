@@ -165,7 +165,3 @@ def histogram(values: DataFrame, value_col: str, bins=None, min_bins: int = 5,
                     edge(F.col("bin")).alias("lower"), edge(F.col("bin") + 1).alias("upper"),
                     F.coalesce(F.col(count_name), F.lit(0)).cast("long").alias(count_name))
             .orderBy("bin"))
-
-
-def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

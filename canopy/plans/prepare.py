@@ -38,11 +38,6 @@ def prepared_columns(classes: list[str]) -> list[str]:
              "is_multilabel"] + L.y_columns(classes))
 
 
-def prepare_labels(df: DataFrame) -> DataFrame:
-    """Add label_list, num_labels, label_combo, primary_label, is_multilabel."""
-    return df.select("*", *L.label_fields(F.col("labels")))
-
-
 def label_frame(current: DataFrame, classes: list[str]) -> DataFrame:
     """Current catalog rows with label fields and y_ columns."""
     lst = L.tokens(F.col("labels"))

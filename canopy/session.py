@@ -56,6 +56,8 @@ def work_root(spark: SparkSession) -> str:
     """
     base = _checkpoint_dir(spark)
     if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         base = warehouse.rstrip("/") + "/" + WORK_SUBDIR
         spark.sparkContext.setCheckpointDir(base + "/checkpoints")

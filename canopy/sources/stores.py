@@ -136,10 +136,3 @@ class SnapshotStore:
 def write_json(df: DataFrame, path: str) -> None:
     """Write a small report as one JSON document (one file)."""
     df.coalesce(1).write.mode("overwrite").json(path)
-
-
-def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)

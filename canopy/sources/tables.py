@@ -138,11 +138,6 @@ def read_vocab(spark: SparkSession, root: str) -> list[str]:
     return [r.class_name for r in rows]
 
 
-def vocab_frame(spark: SparkSession, classes: list[str]) -> DataFrame:
-    """The vocabulary as a small DataFrame (class_index, class_name)."""
-    return spark.createDataFrame(list(enumerate(classes)), VOCAB_SCHEMA)
-
-
 def read_catalog(spark: SparkSession, root: str) -> DataFrame:
     """The raw training catalog; fails when it lacks ``image`` or ``labels``."""
     df = read_table(spark, root, "leaf_catalog")

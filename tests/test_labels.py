@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +120,10 @@ def test_prepare_from_csv_layout(spark, tmp_path):
     out = prepare_dataset_csv(spark, str(tmp_path / "root"), str(tmp_path / "out"))
     got = {r.pool: r["count"] for r in out.groupBy("pool").count().collect()}
     assert sum(got.values()) == 60 and got["test"] == 6 and got["val"] == 6 and got["labeled"] == 3
+
+
+def test_long_lists_and_escapes(spark):
+    many = [f"r{i}" for i in range(10_000)]
+    texts = [json.dumps(["y" * 100_000]), json.dumps(many), str(many), '["\\u00e9", "a\\nb"]', "['it\\'s']", '["a\\qb"]']
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", L.normalize_labels(F.col("t")).alias("l"))
+    assert [r.l for r in rows.orderBy("i").collect()] == [["y" * 100_000], many, many, ["é", "a\nb"], ["it's"], ["aqb"]]
