@@ -32,7 +32,7 @@ ship_by_value(__name__)
 WINDOW = 2048
 END_ID = 1
 PARTS_AT_ONCE = 100
-SLICE = 6_000_000
+SLICE = 4_000_000
 WORD_END = "</w>"
 CLOSING = ".,;:!?*#$%&|)"
 
@@ -76,7 +76,7 @@ class WordCodec:
         ids = np.concatenate([*own, []]).astype(np.uint32)
         rest = [self._ids(p) for p in others]
         sizes = np.diff(np.flatnonzero(self.final[ids]), prepend=-1)
-        return [*letters, *others], np.concatenate([ids, *rest]), np.concatenate([sizes, [len(i) for i in rest]]), [""] * len(parts)
+        return [*letters, *others], np.concatenate([ids, *(np.array(i, np.uint32) for i in rest)]), np.concatenate([sizes, np.array([len(i) for i in rest], np.int64)]), [""] * len(parts)
 
     def _encode_words(self, words: list[str]) -> tuple[list[str], np.ndarray, np.ndarray, list[str]]:
         split = []

@@ -115,6 +115,14 @@ def test_words_equal_the_library():
     assert [i.tolist() for i in np.split(ids, np.cumsum(sizes)[:-1])] == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
+def test_words_of_letters_alone_after_others():
+    codec = packing.WordCodec(open(tokenizer_file("word_bpe_49k.json"), "rb").read())
+    codec(["some words, with marks."])
+    for text in ("other plain words", "more", "", "!!"):
+        ids, sizes = codec([text])
+        assert ids.tolist() == codec._ids(text) and sizes.tolist() == [len(ids)]
+
+
 def test_packing(docs):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
     ids = {r.doc_id: np.array([*library.encode(r.text or "", add_special_tokens=False).ids, 1], "<u4") for r in docs.collect()}
