@@ -7,16 +7,11 @@ the rows with the smallest ``md5("<seed>:<stage>:<key>")`` (ties by key).
 A stage is stratified only when every stratum holds at least two rows;
 otherwise its whole input is one stratum.
 
-Scale: ranking a stratum with one window puts a whole stratum (or, for the
-unstratified fallback, the whole table) in one task.  That is only done
-while the largest stratum is below a row bound measured by the stage's
-stratification check.  Beyond it, each row's
-hash prefix names a bucket; rows are counted per (stratum, bucket) with a
-partial aggregate, cumulative counts over that small table show which bucket
-each stratum's quota ends in, and only the rows of that one boundary bucket
-are ranked with a window.  Every other row is decided by comparing its bucket
-with the stratum's cut, through a join with a one-row-per-stratum table.
-This chooses exactly the rows the plain window would.
+Scale: no task ever ranks a whole stratum.  A row's hash prefix names a bucket
+of its stratum; rows are counted per (stratum, bucket) with a partial
+aggregate, and cumulative counts over that small table say how many rows
+precede each bucket.  A row's place in its stratum is that number plus its
+place within the bucket, so joins and windows run on (stratum, bucket).
 """
 
 from __future__ import annotations
@@ -37,10 +32,6 @@ RANDOM_SEED = 42
 # Hex digits of the md5 prefix that name a bucket: 16**4 buckets per stratum.
 BUCKET_HEX_DIGITS = 4
 
-# Largest stratum (rows of one stage's input) ranked by a plain window in one
-# task; above it the bucketed plan splits every stratum across tasks.
-WINDOW_ROWS_LIMIT = 2_000_000
-
 _ALL = "__all__"
 
 
@@ -52,7 +43,6 @@ class StageCheck:
     input_rows: int
     strata: int
     smallest_stratum: int | None
-    largest_stratum: int | None = None
 
     @property
     def stratified(self) -> bool:
@@ -62,12 +52,10 @@ class StageCheck:
 def stratify_check(df: DataFrame, stratum: str, stage: str) -> StageCheck:
     """Row count, stratum count and smallest stratum of one stage's input."""
     row = (df.groupBy(stratum).agg(F.count(F.lit(1)).alias("c"))
-           .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("k"), F.min("c").alias("smallest"),
-                F.max("c").alias("largest"))
+           .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("k"), F.min("c").alias("smallest"))
            .collect()[0])
     return StageCheck(stage, int(row.n or 0), int(row.k or 0),
-                      None if row.smallest is None else int(row.smallest),
-                      None if row.largest is None else int(row.largest))
+                      None if row.smallest is None else int(row.smallest))
 
 
 def holdout_size(n: int, fraction: float) -> int:
@@ -110,56 +98,29 @@ def _quotas(strata: DataFrame, m: int, n: int) -> DataFrame:
 
 def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageCheck,
                     seed: int = RANDOM_SEED, stage: str = "test",
-                    out_col: str = "selected", bucket_digits: int = BUCKET_HEX_DIGITS,
-                    window_rows_limit: int = WINDOW_ROWS_LIMIT) -> DataFrame:
+                    out_col: str = "selected", bucket_digits: int = BUCKET_HEX_DIGITS) -> DataFrame:
     """Flag exactly ``m`` rows of ``df`` (all rows if ``m`` covers them).
 
     Returns ``df`` with a boolean ``out_col``.  ``check`` is the stage's
-    :func:`stratify_check` result, which supplies N, the fallback decision
-    and the largest stratum.  When the largest effective stratum holds at
-    most ``window_rows_limit`` rows, each stratum is ranked by one window
-    (fewest shuffles); beyond that the bucketed plan below is used.  Both
-    choose the same rows.
+    :func:`stratify_check` result, which supplies N and the fallback decision.
     """
     n = check.input_rows
     m = max(0, min(m, n))
-    eff = F.col(stratum) if check.stratified else F.lit(_ALL)
-    rows = df.withColumn("_s", eff).withColumn("_h", _hash(key, seed, stage)) \
-             .withColumn("_b", F.substring("_h", 1, bucket_digits))
-    largest = (check.largest_stratum if check.stratified else n) or 0
-    cols = list(df.columns) + [out_col]
-
-    if largest <= window_rows_limit:
-        quotas = _quotas(rows.groupBy("_s").agg(F.count(F.lit(1)).alias("_c")), m, n)
-        rank_w = Window.partitionBy("_s").orderBy("_h", key)
-        return (rows.join(quotas, "_s")
-                .withColumn(out_col, F.row_number().over(rank_w) <= F.col("_quota")).select(*cols))
-
-    # Rows per (stratum, bucket): the only aggregation over the rows.
-    bucket_counts = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    strata = bucket_counts.groupBy("_s").agg(F.sum("_n").alias("_c"))
-    quotas = _quotas(strata, m, n)
-
-    # Where each stratum's quota ends, from per-bucket counts.
-    cum_w = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    buckets = (bucket_counts
-               .withColumn("_cum", F.sum("_n").over(cum_w))
-               .withColumn("_before", F.col("_cum") - F.col("_n"))
-               .join(quotas, "_s"))
-    cuts = buckets.groupBy("_s").agg(
-        F.max(F.when(F.col("_cum") <= F.col("_quota"), F.col("_b"))).alias("_full_to"),
-        F.max(F.when((F.col("_before") < F.col("_quota")) & (F.col("_cum") > F.col("_quota")),
-                     F.col("_b"))).alias("_cut"),
-        F.max(F.when((F.col("_before") < F.col("_quota")) & (F.col("_cum") > F.col("_quota")),
-                     F.col("_quota") - F.col("_before"))).alias("_need"))
-
-    decided = rows.join(cuts, "_s")
-    inner = decided.filter(F.col("_cut").isNull() | (F.col("_b") != F.col("_cut"))) \
-                   .withColumn(out_col, F.coalesce(F.col("_b") <= F.col("_full_to"), F.lit(False)))
-    rank_w = Window.partitionBy("_s").orderBy("_h", key)
-    edge = decided.filter(F.col("_b") == F.col("_cut")) \
-                  .withColumn(out_col, F.row_number().over(rank_w) <= F.col("_need"))
-    return inner.select(*cols).unionByName(edge.select(*cols))
+    rows = (df.withColumn("_s", F.col(stratum) if check.stratified else F.lit(_ALL))
+            .withColumn("_h", _hash(key, seed, stage))
+            .withColumn("_b", F.substring("_h", 1, bucket_digits)))
+
+    counts = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
+    quotas = _quotas(counts.groupBy("_s").agg(F.sum("_n").alias("_c")), m, n)
+    earlier = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+               .join(quotas, "_s")
+               .select("_s", "_b", (F.col("_quota") - F.col("_before")).alias("_places")))
+
+    within = Window.partitionBy("_s", "_b").orderBy("_h", key)
+    return (rows.join(buckets, ["_s", "_b"])
+            .withColumn(out_col, F.row_number().over(within) <= F.col("_places"))
+            .select(*df.columns, out_col))
 
 
 @dataclass

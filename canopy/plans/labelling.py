@@ -1,10 +1,10 @@
 """Labelling rounds: score the unlabeled pool, select a batch, commit it.
 
-State lives in a :class:`~canopy.sources.stores.PoolStore`; each round reads
-the newest committed round, writes its snapshots, then writes the new pools
-as one job and commits them.  A stopped run restarts from the newest
-committed round, and committing is idempotent because every round writes a
-fresh folder.
+State lives in a :class:`~canopy.sources.stores.PoolStore`.  Round r starts
+from the newest committed round before r, writes its snapshots, then writes the
+new pools as one job and commits them.  A stopped run restarts from the newest
+committed round.  Running a round again gives the same rows in new files, so
+whoever reads the earlier state is not disturbed.
 """
 
 from __future__ import annotations
@@ -47,10 +47,10 @@ class LabellingSession:
         return self.store.load(round_id)
 
     def select(self, round_id: int, k: int = DEFAULT_K, write: bool = True):
-        """Attach round scores to the current unlabeled pool and pick the top k."""
-        state = self.state()
+        """Attach round scores to the unlabeled pool that the round starts from and pick the top k."""
+        state = self.state(self.store.latest_round(before=round_id))
         unlabeled = state.filter(F.col("pool") == "unlabeled").drop("pool", "round_id")
-        scored = P.attach_scores(unlabeled, P.round_scores(self.scores, round_id), check_unique=False)
+        scored = materialize(P.attach_scores(unlabeled, P.round_scores(self.scores, round_id), check_unique=False))
         selected = materialize(P.select_batch(scored, round_id, k))
         if write:
             self.snaps.write(round_id, "scored_unlabeled", scored)
@@ -58,7 +58,7 @@ class LabellingSession:
         return state, scored, selected
 
     def run_round(self, round_id: int, k: int = DEFAULT_K, commit: bool = True) -> RoundOutcome:
-        """One full round; with ``commit=False`` the new pools stay invisible."""
+        """One full round; with ``commit=False`` it stops after writing the labeled pool."""
         state, scored, selected = self.select(round_id, k)
         labeled = state.filter(F.col("pool") == "labeled").drop("pool", "round_id")
         unlabeled = state.filter(F.col("pool") == "unlabeled").drop("pool", "round_id")
@@ -69,9 +69,10 @@ class LabellingSession:
         self.snaps.write(round_id, "selected_committed", committed)
         new_labeled = P.upsert_labeled(labeled, selected)
         new_unlabeled = P.remaining_pool(unlabeled, selected)
-        self.store.save(round_id, {"labeled": new_labeled, "unlabeled": new_unlabeled}, commit=commit)
         if not commit:
+            self.store.write_pools(round_id, {"labeled": new_labeled})
             return RoundOutcome(round_id, scored, selected, new_labeled, new_unlabeled, {})
+        self.store.save(round_id, {"labeled": new_labeled, "unlabeled": new_unlabeled})
         after = self.state(round_id)
         self.snaps.write(round_id, "labeled_after_update", after.filter(F.col("pool") == "labeled"))
         self.snaps.write(round_id, "unlabeled_after_update", after.filter(F.col("pool") == "unlabeled"))
@@ -127,7 +128,7 @@ def multi_round_labelling(spark: SparkSession, root: str, rounds=(1, 2, 3), k: i
     """
     out_dir = out_dir or fresh_dir(spark, "multi_round_labelling")
     store = PoolStore(spark, f"{out_dir}/pools")
-    done = store.latest_round() if store.committed_rounds().take(1) else None
+    done = store.latest_round()
     if done is None:
         _, sess = start(spark, root, "multi_round_labelling", out_dir)
         done = 0

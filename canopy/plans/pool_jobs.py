@@ -116,9 +116,13 @@ def round_summaries(spark: SparkSession, root: str, k: int = LB.DEFAULT_K) -> Da
                     "total_labeled_after_update", "total_unlabeled_after_update")
 
 
-def final_pools_after_rounds(spark: SparkSession, root: str, k: int = LB.DEFAULT_K) -> DataFrame:
-    """Rounds 1 to 3 in sequence: final image, pool, query_round."""
-    sess = LB.multi_round_labelling(spark, root, k=k)
+def final_pools_after_rounds(spark: SparkSession, root: str, k: int = LB.DEFAULT_K,
+                             workspace: str | None = None) -> DataFrame:
+    """Rounds 1 to 3 in sequence: final image, pool, query_round.
+
+    Given the workspace of a stopped run, goes on after its newest committed round.
+    """
+    sess = LB.multi_round_labelling(spark, root, k=k, out_dir=workspace)
     return LB.pool_rows(sess.state())
 
 

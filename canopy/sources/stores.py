@@ -1,17 +1,18 @@
 """Persistent state for labelling rounds, snapshots, manifests and reports.
 
-Pool state is immutable Parquet: every round writes its pools, in one job,
-to its own folder ``state/round_id=<r>`` partitioned by ``pool``; only after
-that write succeeds does the round get a row in the commit table
-``commits/round_id=<r>``.  Readers take the newest committed round, so a round
-that stopped half-way never shows, and a new round never changes a state that
-someone is reading.  Only Spark's own readers and writers are used, so the
-same code runs on any shared file system.
+Pool state is immutable Parquet: every attempt at a round writes its pools, in
+one job, to a new folder ``state/round_id=<r>/attempt=<id>``; only after that
+write succeeds does a commit row in ``commits/round_id=<r>`` name the folder.
+Readers take the round's newest commit, so an attempt that stopped half-way
+never shows, and committing a round again never changes files that someone is
+reading.  Only Spark's own readers and writers are used, so the same code runs
+on any shared file system.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import types as T
 
 REQUIRED_POOLS = ("labeled", "unlabeled")
 OPTIONAL_POOLS = ("val", "test")
+COMMIT_SCHEMA = "pools array<string>, attempt string, committed_at timestamp"
 
 
 class StateError(ValueError):
@@ -58,6 +60,9 @@ class PoolStore:
     def commit_dir(self) -> str:
         return f"{self.root}/commits"
 
+    def _folder(self, round_id: int, attempt: str) -> str:
+        return f"{self.state_dir}/round_id={round_id}/attempt={attempt}"
+
     def save(self, round_id: int, pools: dict[str, DataFrame], commit: bool = True) -> None:
         """Write all given pools of a round in one job, then commit the round.
 
@@ -67,26 +72,37 @@ class PoolStore:
         for name in REQUIRED_POOLS:
             if name not in pools or pools[name] is None:
                 raise StateError(f"pool {name} is required to save a round")
-        present = {k: v for k, v in pools.items() if v is not None}
-        (_stack_pools(present).write.mode("overwrite").partitionBy("pool")
-         .parquet(f"{self.state_dir}/round_id={round_id}"))
+        attempt = self.write_pools(round_id, pools)
         if commit:
-            self.commit(round_id, sorted(present))
+            self.commit(round_id, attempt, sorted(k for k, v in pools.items() if v is not None))
 
-    def commit(self, round_id: int, pool_names: list[str]) -> None:
-        schema = "round_id int, pools array<string>, committed_at timestamp"
-        row = [(round_id, pool_names, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, schema).drop("round_id").coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.commit_dir}/round_id={round_id}"))
+    def write_pools(self, round_id: int, pools: dict[str, DataFrame]) -> str:
+        """Write pools to a new folder that no reader sees yet; returns the attempt's id."""
+        attempt = uuid.uuid4().hex
+        present = {k: v for k, v in pools.items() if v is not None}
+        _stack_pools(present).write.partitionBy("pool").parquet(self._folder(round_id, attempt))
+        return attempt
+
+    def commit(self, round_id: int, attempt: str, pool_names: list[str]) -> None:
+        """Make an attempt the round's current state."""
+        row = [(pool_names, attempt, dt.datetime.now(dt.timezone.utc))]
+        (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.commit_dir}/round_id={round_id}"))
 
     def committed_rounds(self) -> DataFrame:
+        """The newest commit of each round."""
         if not _exists(self.spark, self.commit_dir):
-            return self.spark.createDataFrame([], "pools array<string>, committed_at timestamp, round_id int")
-        return self.spark.read.parquet(self.commit_dir)
-
-    def latest_round(self) -> int | None:
-        row = self.committed_rounds().agg(F.max("round_id").alias("r")).collect()[0]
-        return row.r
+            return self.spark.createDataFrame([], COMMIT_SCHEMA + ", round_id int")
+        newest = F.max(F.struct("committed_at", "attempt", "pools")).alias("c")
+        return (self.spark.read.parquet(self.commit_dir).groupBy("round_id").agg(newest)
+                .select("c.pools", "c.attempt", "c.committed_at", "round_id"))
+
+    def latest_round(self, before: int | None = None) -> int | None:
+        """Newest committed round, or the newest one before a given round."""
+        rounds = self.committed_rounds()
+        if before is not None:
+            rounds = rounds.filter(F.col("round_id") < before)
+        return rounds.agg(F.max("round_id").alias("r")).collect()[0].r
 
     def load(self, round_id: int | None = None) -> DataFrame:
         """Pools of a committed round (the latest by default) with a ``pool`` column.
@@ -95,23 +111,23 @@ class PoolStore:
         Val and test pools that the round did not write come from round 0;
         if round 0 lacks them too they load as empty.
         """
-        commits = {r.round_id: list(r.pools) for r in self.committed_rounds().collect()}
+        commits = {r.round_id: r for r in self.committed_rounds().collect()}
         if round_id is None:
             if not commits:
                 raise StateError(f"no committed pool state below {self.root}")
             round_id = max(commits)
         if round_id not in commits:
             raise StateError(f"round {round_id} is not committed below {self.root}")
-        names = commits[round_id]
+        names = commits[round_id].pools
         for req in REQUIRED_POOLS:
             if req not in names:
                 raise StateError(f"round {round_id} has no {req} pool")
-        df = self.spark.read.parquet(f"{self.state_dir}/round_id={round_id}")
+        df = self.spark.read.parquet(self._folder(round_id, commits[round_id].attempt))
         missing = [p for p in OPTIONAL_POOLS if p not in names]
         if missing and round_id != 0 and 0 in commits:
-            have0 = [p for p in missing if p in commits[0]]
+            have0 = [p for p in missing if p in commits[0].pools]
             if have0:
-                base = self.spark.read.parquet(f"{self.state_dir}/round_id=0").filter(F.col("pool").isin(have0))
+                base = self.spark.read.parquet(self._folder(0, commits[0].attempt)).filter(F.col("pool").isin(have0))
                 df = df.unionByName(base, allowMissingColumns=True)
         return df.withColumn("round_id", F.lit(round_id).cast("int"))
 

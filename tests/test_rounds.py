@@ -4,6 +4,7 @@ import pytest
 
 from canopy.operators.pools import SelectionError
 from canopy.plans import labelling as LB
+from canopy.plans import pool_jobs
 from canopy.sources import tables
 
 CLASSES = ["complex", "frog_eye_leaf_spot", "healthy", "powdery_mildew", "rust", "scab"]
@@ -71,6 +72,26 @@ def test_resume_after_a_stopped_round(spark, folder, tmp_path):
     assert sess.store.latest_round() == 3
 
 
+def test_running_a_round_again_leaves_readers_alone(spark, folder, tmp_path):
+    _, sess = LB.start(spark, folder, "again", str(tmp_path / "work"))
+    sess.run_round(1, 7)
+    reader = LB.pool_rows(sess.state(1), with_score=True)                      # planned on the first attempt's files
+    before = sorted(map(tuple, reader.collect()), key=str)
+    sess.run_round(2, 7)
+    sess.run_round(1, 7)
+    assert sorted(map(tuple, reader.collect()), key=str) == before
+    assert sorted(map(tuple, LB.pool_rows(sess.state(1), with_score=True).collect()), key=str) == before
+    assert sess.store.latest_round() == 2
+
+
+def test_job_resumes_in_its_workspace(spark, folder, tmp_path):
+    out = str(tmp_path / "work")
+    LB.multi_round_labelling(spark, folder, rounds=(1,), k=5, out_dir=out)
+    final = pool_jobs.final_pools_after_rounds(spark, folder, k=9, workspace=out)
+    per_round = {r.query_round: r["count"] for r in final.groupBy("query_round").count().collect()}
+    assert [per_round[r] for r in (1, 2, 3)] == [5, 9, 9]
+
+
 def test_emptied_pool_fails(spark, folder, tmp_path):
     with pytest.raises(SelectionError):
         LB.multi_round_labelling(spark, folder, k=200, out_dir=str(tmp_path / "work"))

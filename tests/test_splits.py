@@ -43,14 +43,14 @@ def test_split_sizes(spark, n, expected):
     assert tuple(got.get(p, 0) for p in ("test", "val", "labeled", "unlabeled")) == expected
 
 
-@pytest.mark.parametrize("digits,limit", [(1, 0), (4, 0), (4, 10 ** 9)])
-def test_draw_matches_brute_force(spark, digits, limit):
+@pytest.mark.parametrize("digits", [1, 4])
+def test_draw_matches_brute_force(spark, digits):
     df = catalog(spark, [37, 120, 3, 55])
     rows = [(r.image, r.label_combo) for r in df.collect()]
     check = S.stratify_check(df, "label_combo", "test")
     m = S.holdout_size(check.input_rows, 0.1)
-    got = {r.image for r in S.stratified_draw(df, "image", "label_combo", m, check, 42, "test", "sel", digits,
-                                              window_rows_limit=limit).filter("sel").collect()}
+    got = {r.image for r in S.stratified_draw(df, "image", "label_combo", m, check, 42, "test", "sel", digits)
+           .filter("sel").collect()}
     assert got == brute_force(rows, m, "test", True)
 
 
@@ -59,10 +59,9 @@ def test_singleton_turns_stratification_off(spark):
     check = S.stratify_check(df, "label_combo", "test")
     assert not check.stratified and check.smallest_stratum == 1
     rows = [(r.image, r.label_combo) for r in df.collect()]
-    for limit in (0, 10 ** 9):
-        got = {r.image for r in S.stratified_draw(df, "image", "label_combo", 7, check, 42, "test", "s",
-                                                  window_rows_limit=limit).filter("s").collect()}
-        assert got == brute_force(rows, 7, "test", False)
+    got = {r.image for r in S.stratified_draw(df, "image", "label_combo", 7, check, 42, "test", "s")
+           .filter("s").collect()}
+    assert got == brute_force(rows, 7, "test", False)
 
 
 def test_split_is_disjoint_complete_and_partition_independent(spark):
@@ -104,8 +103,7 @@ def test_draw_property_matches_brute_force(spark, sizes, frac):
     rows = [(r.image, r.label_combo) for r in df.collect()]
     check = S.stratify_check(df, "label_combo", "test")
     m = S.holdout_size(check.input_rows, frac)
-    for limit in (0, 10 ** 9):
-        got = {r.image for r in S.stratified_draw(df, "image", "label_combo", m, check, 42, "test", "s", 1,
-                                                  window_rows_limit=limit).filter("s").collect()}
-        assert got == brute_force(rows, m, "test", check.stratified)
-        assert len(got) == m
+    got = {r.image for r in S.stratified_draw(df, "image", "label_combo", m, check, 42, "test", "s", 1)
+           .filter("s").collect()}
+    assert got == brute_force(rows, m, "test", check.stratified)
+    assert len(got) == m
