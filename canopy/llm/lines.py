@@ -206,20 +206,24 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", nea
 
 def _near_copies(candidates: DataFrame) -> DataFrame:
     """``place`` of the candidate lines that are one edit from an earlier one."""
-    def work(batch: pa.RecordBatch):
-        for part, texts in text_slices(batch, "text"):
-            hashes = LineHashes("\n".join(texts).encode())
-            line, place, without = hashes.variants()
-            # Replaced words leave equal variants at one place; an inserted word, a variant that equals a whole line.
-            keys = np.concatenate([hashes.whole(), without, _mixed(without, place)])
-            kind = np.repeat(np.array([0, 1, 2], np.int8), [len(texts), len(line), len(line)])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(kind), part.column("place").take(
-                pa.array(np.concatenate([np.arange(len(texts)), line, line])))], ["variant", "kind", "place"])
-    variants = map_arrow(candidates.select("place", "text"), work, "variant bigint, kind tinyint, place bigint")
+    def variants(bitmap: np.ndarray | None = None) -> DataFrame:
+        """Hashed deletion variants of every candidate, or those that a bitmap may have."""
+        def work(batch: pa.RecordBatch):
+            for part, texts in text_slices(batch, "text"):
+                hashes = LineHashes("\n".join(texts).encode())
+                line, place, without = hashes.variants()
+                # Replaced words leave equal variants at one place; an inserted word, a variant that equals a whole line.
+                keys = np.concatenate([hashes.whole(), without, _mixed(without, place)])
+                kind = np.repeat(np.array([0, 1, 2], np.int8), [len(texts), len(line), len(line)])
+                source = np.concatenate([np.arange(len(texts)), line, line])
+                at = np.arange(len(keys)) if bitmap is None else _marked(bitmap, keys)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at].view(np.int64)), pa.array(kind[at]),
+                                                  part.column("place").take(pa.array(source[at]))], ["variant", "kind", "place"])
+        return map_arrow(candidates.select("place", "text"), work, "variant bigint, kind tinyint, place bigint")
     earliest = [F.min(F.when(F.col("kind") == k, F.col("place"))).alias(f"first{k}") for k in range(3)]
-    groups = variants.groupBy("variant").agg(F.count(F.lit(1)).alias("n"), *earliest).where("n > 1").drop("n")
+    groups = materialize(variants().groupBy("variant").agg(F.count(F.lit(1)).alias("n"), *earliest).where("n > 1").drop("n"))
     other = F.when(F.col("kind") == 0, F.col("first1")).when(F.col("kind") == 1, F.col("first0")).otherwise(F.col("first2"))
-    pairs = variants.join(groups, "variant").select("place", other.alias("other")).where("other < place").groupBy("place").agg(F.min("other").alias("other"))
+    pairs = variants(_bitmap(groups.select("variant"))).join(groups, "variant").select("place", other.alias("other")).where("other < place").groupBy("place").agg(F.min("other").alias("other"))
     texts = candidates.select("place", "text")
     checked = pairs.join(texts, "place").join(texts.toDF("other", "earlier"), "other")
 
