@@ -25,6 +25,7 @@ COSINE = 0.98
 BITS = 64
 SAMPLE = 20_000
 MISSED = 0.002
+ENTRY_WORK = 8
 PAIRS_AT_ONCE = 50_000
 
 
@@ -50,18 +51,52 @@ def learn_rotation(vectors: np.ndarray, rounds: int = 50, seed: int = 7) -> tupl
     return mean, np.hstack([axes @ turn, rng.normal(size=(dims, BITS - width))])
 
 
-def table_bits(largest: int, cosine: float = COSINE, seed: int = 7) -> list[np.ndarray]:
-    """Bit positions of each hash table for groups of up to ``largest`` vectors.
+def changed_bits(vectors: np.ndarray, fitted: tuple[np.ndarray, np.ndarray], cosine: float = COSINE, seed: int = 7) -> np.ndarray:
+    """Whether each code bit differs between a vector and one at the threshold from it.
 
-    A table uses enough bits to spread the largest group, and there are enough
-    tables for a pair at the threshold to be missed with a chance of 0.2 %.
+    Every vector is turned once towards another of the sample and once to a
+    random side (2 x vectors x 64).  Codes come from centred vectors, which lie
+    further apart than the vectors themselves if these share a direction.
     """
-    width = int(np.clip(np.ceil(np.log2(max(largest, 2))), 8, 32))
-    agree = (1 - np.arccos(cosine) / np.pi) ** width
-    tables = int(np.ceil(np.log(MISSED) / np.log(1 - agree)))
     rng = np.random.default_rng(seed)
-    order = np.concatenate([rng.permutation(BITS)[:BITS // width * width] for _ in range(-(-tables // (BITS // width)))])
-    return list(order.reshape(-1, width)[:tables])
+    mean, directions = fitted
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    code = (unit - mean) @ directions >= 0
+    changed = []
+    for side in (unit[rng.permutation(len(unit))], rng.normal(size=unit.shape)):
+        side = side - (side * unit).sum(axis=1, keepdims=True) * unit
+        side /= np.maximum(np.linalg.norm(side, axis=1, keepdims=True), 1e-12)
+        changed.append(code != ((cosine * unit + np.sqrt(1 - cosine ** 2) * side - mean) @ directions >= 0))
+    return np.stack(changed)
+
+
+def table_bits(largest: int, cosine: float = COSINE, changed: np.ndarray | None = None, seed: int = 7) -> list[np.ndarray]:
+    """Bit positions of each hash table for groups of up to ``largest`` vectors.
+
+    There are enough tables for a pair at the threshold to be missed with a
+    chance of 0.2 %: by the angle of such a pair, and by the share of the pairs
+    in ``changed`` that meet in no table.  Wider tables need to be more but
+    compare fewer vectors; the width with the least work for a vector is taken,
+    counted in comparisons.  With no bits, all vectors of a group are compared.
+    """
+    best, least_work = [np.zeros(0, np.int64)], largest / 2
+    for width in range(1, 33):
+        agree = (1 - np.arccos(cosine) / np.pi) ** width
+        least = int(np.ceil(np.log(MISSED) / np.log(1 - agree)))
+        rng = np.random.default_rng(seed)
+        tables, apart, work = [], np.ones((1, 1) if changed is None else changed.shape[:2], bool), 0.0
+        while work < least_work and (len(tables) < least or changed is not None and apart.mean(axis=1).max() > MISSED):
+            if len(tables) % (BITS // width) == 0:
+                order = rng.permutation(BITS)
+            tables.append(order[:width])
+            order = order[width:]
+            if changed is not None:
+                apart &= changed[:, :, tables[-1]].any(axis=2)
+            # An entry carries the vector and its keys in all tables.
+            work = len(tables) * (ENTRY_WORK + len(tables) / 8 + largest / 2 ** (width + 1))
+        if work < least_work:
+            best, least_work = tables, work
+    return best
 
 
 def _keys(code: np.ndarray, tables: list[np.ndarray]) -> np.ndarray:
@@ -102,7 +137,7 @@ def near_duplicate_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "
     drawn = (distinct.where(F.size("vector") == common.dims).where(F.pmod(F.xxhash64("same", F.lit("sample")), F.lit(1_000_000)) < share)
              .select("vector").toPandas()["vector"])
     fitted = learn_rotation(np.stack(drawn)) if len(drawn) > 1 else None
-    tables = table_bits(common.largest, cosine)
+    tables = table_bits(common.largest, cosine, None if fitted is None else changed_bits(np.stack(drawn), fitted, cosine))
 
     def index(batch: pa.RecordBatch):
         lengths = pa.compute.list_value_length(batch.column("vector")).to_numpy()
