@@ -2,13 +2,15 @@
 
 Texts become TF-IDF vectors over hashed runs of one to three letters.  Document
 frequencies come from all training texts; the weights are learnt from a bounded
-sample by follow-the-regularised-leader steps with L1 and L2 penalties, on
-several tasks whose states are averaged after each round.  A temperature fitted
+sample, in which rare languages keep all their texts, by
+follow-the-regularised-leader steps with L1 and L2 penalties, on several tasks
+whose states are averaged after each round.  A temperature fitted
 on texts kept out of that makes the scores honest.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -127,22 +129,39 @@ def _document_frequencies(texts: DataFrame, text: str, grams: NGrams) -> tuple[n
     return total[:-1], int(total[-1])
 
 
+def _shares(counts: np.ndarray, sample: int) -> np.ndarray:
+    """Share of each language's texts to draw for ``sample`` texts in all.
+
+    All languages have the same bound; what the rare ones leave goes to the others.
+    """
+    left, shares = float(sample), np.ones(len(counts))
+    for done, i in enumerate(np.argsort(counts, kind="stable")):
+        bound = left / (len(counts) - done)
+        shares[i] = min(1.0, bound / counts[i])
+        left -= shares[i] * counts[i]
+    return shares
+
+
 def fit_languages(rows: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE, rounds: int = ROUNDS) -> LanguageModel:
     """Learn languages from the rows that have one.
 
     Document frequencies and the list of languages cover all rows.  Weights and
-    temperature come from about ``sample`` rows chosen by a hash of the text;
-    of these, one in five serves the temperature alone.
+    temperature come from about ``sample`` different texts, chosen by a hash with
+    the same bound for every language; of these, one in five serves the
+    temperature alone, where each counts for the texts it was drawn from.
     """
     rows = rows.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("lang is not null")
     grams = NGrams()
-    languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
+    texts = {r.lang: max(r.n, 1) for r in rows.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02).alias("n")).collect()}
+    languages = sorted(texts)
     frequency, total = _document_frequencies(rows, "text", grams)
     features = 1 << grams.bits
     model = LanguageModel(languages, grams, np.log((1 + total) / (1 + frequency)) + 1, np.zeros((features, len(languages))))
     if not total:
         return model
-    chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
+    shares = _shares(np.array([texts[x] for x in languages]), sample)
+    chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000_000))
+    limits = F.from_json(F.lit(json.dumps({x: int(share * 1_000_000_000) for x, share in zip(languages, shares)})), "map<string,bigint>")
 
     def vectors(batch: pa.RecordBatch):
         made = [model.vector(t) for t in batch.column("text").to_pylist()]
@@ -150,8 +169,8 @@ def fit_languages(rows: DataFrame, text: str = "text", lang: str = "lang", sampl
             batch.column("part"), pa.array([languages.index(x) for x in batch.column("lang").to_pylist()], pa.int32()),
             pa.array([f for f, _ in made], pa.list_(pa.int32())), pa.array([v for _, v in made], pa.list_(pa.float32()))],
             ["part", "language", "found", "values"])
-    drawn = rows.where(chance < int(min(1.0, sample / total) * 1_000_000)).withColumn("part", F.pmod(F.xxhash64("text", F.lit("part")), F.lit(CALIBRATION)))
-    kept = materialize(map_arrow(drawn, vectors, "part bigint, language int, found array<int>, values array<float>").repartition(SHARDS))
+    drawn = rows.where(chance < limits[F.col("lang")]).distinct().repartition(SHARDS).withColumn("part", F.pmod(F.xxhash64("text", F.lit("part")), F.lit(CALIBRATION)))
+    kept = materialize(map_arrow(drawn, vectors, "part bigint, language int, found array<int>, values array<float>"))
 
     gradient, squares = np.zeros((2, features, len(languages)))
     for _ in range(rounds):
@@ -164,19 +183,19 @@ def fit_languages(rows: DataFrame, text: str = "text", lang: str = "lang", sampl
         states = kept.where("part > 0").mapInArrow(learn, "gradient binary, squares binary").collect()
         gradient, squares = (np.mean([np.frombuffer(s[i], np.float32).reshape(features, -1) for s in states], axis=0, dtype=float) for i in (0, 1))
     model.weights = Leader(gradient, squares).weights()
-    model.temperature = _temperature(kept.where("part = 0"), model)
+    model.temperature = _temperature(kept.where("part = 0"), model, 1 / shares)
     return model
 
 
-def _temperature(rows: DataFrame, model: LanguageModel) -> float:
-    """Temperature with the least log loss over rows that served no other purpose."""
+def _temperature(rows: DataFrame, model: LanguageModel, weights: np.ndarray) -> float:
+    """Temperature with the least log loss over rows that served no other purpose, weighted by language."""
     grid = np.geomspace(0.02, 20, 80)
 
     def losses(batch: pa.RecordBatch):
         total = np.zeros(len(grid))
         for found, values, language in zip(batch.column("found"), batch.column("values"), batch.column("language").to_pylist()):
             scores = values.values.to_numpy() @ model.weights[found.values.to_numpy()]
-            total -= np.log(np.maximum(softmax(scores / grid[:, None])[:, language], 1e-12))
+            total -= weights[language] * np.log(np.maximum(softmax(scores / grid[:, None])[:, language], 1e-12))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(grid))), pa.array(total)], ["step", "loss"])
     found = map_arrow(rows, losses, "step bigint, loss double").groupBy("step").agg(F.sum("loss").alias("loss")).orderBy("loss", "step").first()
     return float(grid[found.step]) if found else 1.0
