@@ -145,7 +145,7 @@ def test_licenses(spark):
             (4, "released UNDER the\nMIT License"), (5, "The licence of all rights is reserved for others."), (6, None), (7, ""), (8, "word " * 3000)]
     found = licenses.license_notices(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert sorted((r.doc_id, r.line_no, r.license) for r in found) == [
-        (1, 2, "MIT"), (2, 1, "all-rights-reserved"), (3, 1, "CC-BY-NC-4.0"), (4, 0, "MIT")]
+        (1, 2, "MIT"), (2, 1, "all-rights-reserved"), (3, 1, "CC-BY-NC-4.0"), (4, 1, "MIT")]
     assert all(r.dice == 1 for r in found)
 
 
