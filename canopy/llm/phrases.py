@@ -35,7 +35,7 @@ MIN_COUNT = 10
 TOP = 2000
 PART_BYTES = 8 << 20
 LEAST_PARTS = 64
-TRIE_PHRASES = 1_200_000
+TRIE_PHRASES = 500_000
 BURST = 16_384
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -179,7 +179,7 @@ def _tokens(batch: pa.RecordBatch, texts: list[str]):
 def word_counts(docs: DataFrame) -> DataFrame:
     """``id, lang, word, n`` of every word; the row without a word has all words of the language."""
     def work(batch: pa.RecordBatch):
-        for part, texts in text_slices(batch, "text", 4_000_000):
+        for part, texts in text_slices(batch, "text", 2_000_000):
             words, ids, _ = _tokens(part, texts)
             _, at, n = np.unique(ids, return_index=True, return_counts=True)
             lang = part.column("lang").take(pa.array(words.text[at]))
