@@ -47,3 +47,12 @@ def norm(values: list[Column]) -> Column:
 
 def float_array(values: list[Column]) -> Column:
     return F.array(*[v.cast("float") for v in values])
+
+
+def mean_entropy(probabilities: list[Column]) -> Column:
+    """Mean over classes of the entropy, in bits, of each yes-or-no prediction."""
+    total = F.lit(0.0)
+    for p in probabilities:
+        for share in (p, 1 - p):
+            total = total - F.when(share > 0, share * F.log2(share)).otherwise(0.0)
+    return total / len(probabilities)

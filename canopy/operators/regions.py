@@ -130,10 +130,11 @@ def manifests(boxes: DataFrame, prepared: DataFrame, classes: list[str], splits=
     either side get no rows.  Each pooled region is emitted once per
     manifest it belongs to (seed and unlabeled rows also go to train_pool).
     """
-    counts = boxes.groupBy("image").agg(F.count(F.lit(1)).cast("int").alias("num_candidates_from_image"))
+    # A window, so that boxes found by a costly pass over images are computed once.
+    boxes = boxes.withColumn("num_candidates_from_image", F.count(F.lit(1)).over(Window.partitionBy("image")).cast("int"))
     lab = prepared.select("image", "pool", "label_list", "num_labels", "primary_label", "is_multilabel",
                           *[f"y_{c}" for c in classes])
-    rows = (boxes.join(counts, "image").join(lab, "image")
+    rows = (boxes.join(lab, "image")
             .select("*", F.explode(_split_array()).alias("_m")))
     if splits is not None:
         rows = rows.filter(F.col("_m.split").isin(list(splits)))
@@ -162,6 +163,25 @@ def manifests(boxes: DataFrame, prepared: DataFrame, classes: list[str], splits=
         *[F.col(f"y_{c}").cast("double").alias(f"y_{c}") for c in classes])
 
 
+def move_to_seed(manifest: DataFrame, committed: DataFrame, round_id: int, assign_seed: bool = True,
+                 allow_multilabel: bool = False) -> DataFrame:
+    """Manifest rows after a labelling round committed some images.
+
+    Their regions leave ``train_unlabeled`` for ``train_seed``, where they are annotated like
+    all others, and record the round there and in ``train_pool``.  Other rows, and
+    regions that moved before, stay as they are.
+    """
+    rows = manifest.join(committed.select("image", F.lit(True).alias("_committed")).distinct(), "image", "left")
+    was_unlabeled = F.col("_committed") & (F.col("split") == "train_unlabeled")
+    queried = F.col("_committed") & F.col("split").isin("train_unlabeled", "train_pool") & (F.col("query_round") < 0)
+    eligible = (F.col("is_multilabel") == 0) | F.lit(allow_multilabel)
+    label, annotated, source = weak_annotation(F.lit("train_seed"), eligible, F.col("primary_label"), assign_seed)
+    new = {"split": (was_unlabeled, F.lit("train_seed")), "pool": (was_unlabeled, F.lit("labeled")),
+           "annotation_label": (was_unlabeled, label), "is_annotated": (was_unlabeled, annotated), "annotation_source": (was_unlabeled, source),
+           "query_round": (queried, F.lit(round_id)), "selected_for_query": (queried, F.lit(1))}
+    return rows.select(*[F.when(new[c][0], new[c][1]).otherwise(F.col(c)).alias(c) if c in new else c for c in manifest.columns])
+
+
 def pack_bags(boxes: DataFrame, prepared: DataFrame, classes: list[str], slots: int = MAX_REGIONS) -> DataFrame:
     """One row per image with ``slots`` padded box slots, validity and target.
 

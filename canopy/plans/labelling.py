@@ -36,7 +36,7 @@ class RoundOutcome:
 class LabellingSession:
     """Pool state and snapshots of one labelling workspace."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, scores: DataFrame):
+    def __init__(self, spark: SparkSession, out_dir: str, scores: DataFrame | None = None):
         self.spark = spark
         self.out_dir = out_dir
         self.store = PoolStore(spark, f"{out_dir}/pools")
@@ -46,20 +46,25 @@ class LabellingSession:
     def state(self, round_id: int | None = None) -> DataFrame:
         return self.store.load(round_id)
 
-    def select(self, round_id: int, k: int = DEFAULT_K, write: bool = True):
-        """Attach round scores to the unlabeled pool that the round starts from and pick the top k."""
+    def select(self, round_id: int, k: int = DEFAULT_K, write: bool = True, ratings: DataFrame | None = None):
+        """Attach round scores to the unlabeled pool that the round starts from and pick the top k.
+
+        ``ratings`` (one row per image, with ``query_score``) replace the session's scores.
+        """
         state = self.state(self.store.latest_round(before=round_id))
         unlabeled = state.filter(F.col("pool") == "unlabeled").drop("pool", "round_id")
-        scored = materialize(P.attach_scores(unlabeled, P.round_scores(self.scores, round_id), check_unique=False))
+        scores = P.round_scores(self.scores, round_id) if ratings is None else ratings
+        scored = materialize(P.attach_scores(unlabeled, scores, check_unique=ratings is not None))
         selected = materialize(P.select_batch(scored, round_id, k))
         if write:
             self.snaps.write(round_id, "scored_unlabeled", scored)
             self.snaps.write(round_id, "selected_for_query", selected)
         return state, scored, selected
 
-    def run_round(self, round_id: int, k: int = DEFAULT_K, commit: bool = True) -> RoundOutcome:
+    def run_round(self, round_id: int, k: int = DEFAULT_K, commit: bool = True,
+                  ratings: DataFrame | None = None) -> RoundOutcome:
         """One full round; with ``commit=False`` it stops after writing the labeled pool."""
-        state, scored, selected = self.select(round_id, k)
+        state, scored, selected = self.select(round_id, k, ratings=ratings)
         labeled = state.filter(F.col("pool") == "labeled").drop("pool", "round_id")
         unlabeled = state.filter(F.col("pool") == "unlabeled").drop("pool", "round_id")
         n_selected = selected.count()

@@ -27,7 +27,7 @@ class StateError(ValueError):
     """A required pool, round or file is missing."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
@@ -91,7 +91,7 @@ class PoolStore:
 
     def committed_rounds(self) -> DataFrame:
         """The newest commit of each round."""
-        if not _exists(self.spark, self.commit_dir):
+        if not path_exists(self.spark, self.commit_dir):
             return self.spark.createDataFrame([], COMMIT_SCHEMA + ", round_id int")
         newest = F.max(F.struct("committed_at", "attempt", "pools")).alias("c")
         return (self.spark.read.parquet(self.commit_dir).groupBy("round_id").agg(newest)

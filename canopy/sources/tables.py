@@ -84,6 +84,12 @@ EPOCH_OUTPUTS_SCHEMA = T.StructType([
     T.StructField("proto_logits", T.ArrayType(T.FloatType())),
 ])
 
+PHOTOS_SCHEMA = T.StructType([
+    T.StructField("image", T.StringType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "leaf_catalog": CATALOG_SCHEMA,
     "submission_list": SUBMISSION_SCHEMA,
@@ -94,6 +100,7 @@ SCHEMAS = {
     "patch_features": PATCH_FEATURES_SCHEMA,
     "head_params": HEAD_PARAMS_SCHEMA,
     "epoch_outputs": EPOCH_OUTPUTS_SCHEMA,
+    "leaf_photos": PHOTOS_SCHEMA,
 }
 
 
