@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,23 @@ def score_classes(pooled: DataFrame, heads: Heads, threshold: float = THRESHOLD,
         F.array(*[(p >= F.lit(threshold).cast("float")).cast("int") for p in probs]).alias("pred"))
 
 
+def explain_logits(patch_features: DataFrame, heads: Heads, classes: list[str]) -> DataFrame:
+    """``image, slot, class_name, contribution, is_strongest`` for every valid patch and class.
+
+    The pooled vector is a mean over patches, so a class logit is the sum of its
+    patches' contributions and the bias.  Rows count as in :func:`masked_mean_pool`.
+    """
+    rows = patch_features.dropDuplicates().where("features IS NOT NULL AND mask > 0")
+    mask = F.col("mask").cast("double")
+    parts = [F.sum(mask * dot_literal(F.col("features"), w)).alias(f"_c{i}") for i, w in enumerate(heads.classifier_w)]
+    slots = rows.groupBy("image", "slot").agg(F.sum(mask).alias("_m"), *parts)
+    slots = slots.withColumn("_share", F.greatest(F.sum("_m").over(Window.partitionBy("image")), F.lit(1.0)))
+    each = slots.select("image", "slot", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("class_name"), (F.col(f"_c{i}") / F.col("_share")).alias("contribution")) for i, c in enumerate(classes)])).alias("s"))
+    best = F.max(F.struct("contribution", -F.col("slot"))).over(Window.partitionBy("image", "class_name"))
+    return each.select("image", "slot", "s.*").withColumn("is_strongest", best == F.struct("contribution", -F.col("slot")))
+
+
 def _erf(x: np.ndarray) -> np.ndarray:
     return np.vectorize(math.erf, otypes=[np.float64])(x)
 

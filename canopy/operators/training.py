@@ -7,8 +7,9 @@ prototype logits = cosine(embedding, P_c).  Objective: the composite loss
 Distributed training: every optimisation step is one Spark job.  Each task
 computes the gradient *sums* of its rows with NumPy; Spark adds the partial
 vectors position by position, and only the parameter-sized gradient reaches
-the driver, which applies one AdamW update.  Steps are full-batch, so the
-fit does not depend on how rows are partitioned (up to float rounding).
+the driver, which applies one AdamW update.  Steps are full-batch.  Rows are dealt into
+blocks by a hash of their content and summed block by block, and blocks add up in
+whole numbers, so a fit gives the same parameters however its rows are partitioned.
 Validation rows ride in the same cached table and the same jobs, so an
 epoch's validation metrics cost no extra pass.
 """
@@ -31,6 +32,9 @@ ship_by_value(__name__)
 PROTO_WEIGHT = 0.2
 CONSISTENCY_WEIGHT = 0.05
 NORM_EPS = 1e-12
+BLOCK_ROWS = 4096
+# Block sums are rounded to this fraction, which makes adding them exact in any order.
+UNIT = 2.0 ** -40
 
 
 @dataclass
@@ -162,33 +166,51 @@ def _matrix(col: pa.Array) -> np.ndarray:
     return flat.reshape(len(col), -1)
 
 
+def _blocks(batches):
+    """Tables of at most ``BLOCK_ROWS`` rows of one block, cut at the same rows whatever the batches."""
+    held, block, size = [], None, 0
+    for batch in batches:
+        own = batch.column("block").to_numpy()
+        cuts = [0, *(np.flatnonzero(own[1:] != own[:-1]) + 1).tolist(), len(own)]
+        for at, end in zip(cuts, cuts[1:]):
+            if at < end and own[at] != block:
+                if held:
+                    yield pa.Table.from_batches(held).combine_chunks()
+                held, block, size = [], own[at], 0
+            while at < end:
+                part = batch.slice(at, min(end - at, BLOCK_ROWS - size))
+                held, at, size = [*held, part], at + part.num_rows, size + part.num_rows
+                if size == BLOCK_ROWS:
+                    yield pa.Table.from_batches(held).combine_chunks()
+                    held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def _step_job(rows: DataFrame, h: Heads, w: np.ndarray, n_train: int, threshold: float, grad: bool) -> np.ndarray:
     """One pass: [train loss, gradient sums..., val confusion counts...]."""
     size = len(flatten(h))
     c = h.classifier_w.shape[0]
 
     def run(batches):
-        acc = np.zeros(1 + size + 3 * c)
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            x = _matrix(b.column("features"))
-            y = _matrix(b.column("target"))
-            is_train = b.column("is_train").to_numpy(zero_copy_only=False).astype(bool)
+        sums, counts = np.zeros(1 + size, np.int64), np.zeros(3 * c)
+        for b in _blocks(batches):
+            x = _matrix(b.column("features").chunk(0))
+            y = _matrix(b.column("target").chunk(0))
+            is_train = b.column("is_train").to_numpy().astype(bool)
             if is_train.any():
                 loss, gv = forward_backward(h, x[is_train], y[is_train], w, n_train, grad)
-                acc[0] += loss
+                sums[0] += np.rint(loss / UNIT).astype(np.int64)
                 if gv is not None:
-                    acc[1:1 + size] += gv
+                    sums[1:] += np.rint(gv / UNIT).astype(np.int64)
             if (~is_train).any():
-                acc[1 + size:] += confusion(h, x[~is_train], y[~is_train], threshold)
-        yield pa.RecordBatch.from_pydict({"v": [acc.tolist()]})
+                counts += confusion(h, x[~is_train], y[~is_train], threshold)
+        yield pa.RecordBatch.from_pydict({"sums": [sums.tolist()], "counts": [counts.tolist()]})
     # One parameter-sized partial per partition; the partition count is
     # bounded (see fit_heads), so summing them on the driver is cheap.
-    out = np.zeros(1 + size + 3 * c)
-    for r in rows.mapInArrow(run, "v array<double>").collect():
-        out += np.asarray(r.v)
-    return out
+    found = rows.mapInArrow(run, "sums array<bigint>, counts array<double>").collect()
+    sums = np.sum([r.sums for r in found], axis=0, dtype=np.int64) if found else np.zeros(1 + size)
+    return np.concatenate([sums * UNIT, np.sum([r.counts for r in found], axis=0) if found else np.zeros(3 * c)])
 
 
 def fit_heads(train: DataFrame, val: DataFrame, class_weights: np.ndarray, dims: int,
@@ -196,18 +218,20 @@ def fit_heads(train: DataFrame, val: DataFrame, class_weights: np.ndarray, dims:
     """Fit the heads on ``train`` (features, target) and pick the best epoch on ``val``.
 
     Both inputs carry ``features`` (array<float>) and ``target``
-    (array<float>).  The best epoch has the highest validation macro F1; the
+    (array<float>), and ``image`` where many rows may be equal.  The best epoch has the highest validation macro F1; the
     earliest wins ties.  ``on_epoch(epoch, heads, record)`` is called after
     every epoch (used to persist parameters).
     """
     cfg = cfg or FitConfig()
     c = len(class_weights)
-    rows = (train.select("features", "target", F.lit(True).alias("is_train"))
-            .unionByName(val.select("features", "target", F.lit(False).alias("is_train")))
+    rows = (train.withColumn("is_train", F.lit(True)).unionByName(val.withColumn("is_train", F.lit(False)))
             .filter(F.col("features").isNotNull()))
+    n_train, n_rows = rows.agg(F.count_if("is_train"), F.count(F.lit(1))).first()
     parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.coalesce(max(1, min(rows.rdd.getNumPartitions(), parallelism))).persist()
-    n_train = rows.filter("is_train").count()
+    blocks = -(-n_rows // BLOCK_ROWS) or 1
+    key = [c for c in ("image", "features", "target", "is_train") if c in rows.columns]
+    rows = (rows.withColumn("block", F.pmod(F.xxhash64(*key), F.lit(blocks)))
+            .repartition(min(blocks, parallelism), "block").sortWithinPartitions("block", *key).persist())
     heads = init_heads(dims, c, cfg)
     theta = flatten(heads)
     size = len(theta)

@@ -31,8 +31,8 @@ def fit_on_pooled(spark: SparkSession, prep: Prepared, pooled: DataFrame, dims:
     Class weights come from the training rows only.  Parameters of every
     epoch, the best epoch's parameters and the epoch history are written.
     """
-    train = pooled.join(_targets(prep, "labeled"), "image").select(F.col("pooled").alias("features"), "target")
-    val = pooled.join(_targets(prep, "val"), "image").select(F.col("pooled").alias("features"), "target")
+    train = pooled.join(_targets(prep, "labeled"), "image").select("image", F.col("pooled").alias("features"), "target")
+    val = pooled.join(_targets(prep, "val"), "image").select("image", F.col("pooled").alias("features"), "target")
     cw_frame = S.class_weights(train, prep.classes, target=F.col("target")).cache()
     cw_frame.coalesce(1).write.mode("overwrite").json(f"{out_dir}/class_weights")
     cw = cw_frame.orderBy("class_index").collect()
