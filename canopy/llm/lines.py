@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -105,19 +106,26 @@ def _line_numbers(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def line_hashes(docs: DataFrame, key: str, text: str, near_words: int) -> DataFrame:
-    """``doc, line, hash, halves`` of every line with a word; ``halves`` is null for short lines."""
+    """``doc, line, hash, digest, halves`` of every line with a word; ``halves`` is empty for short lines.
+
+    Hashes of words left out can be worked out from others, which also makes
+    it possible to construct different lines with one hash; the digest tells these apart.
+    """
     def work(batch: pa.RecordBatch):
         for part, texts in text_slices(batch, text):
             row, line = _line_numbers(texts)
-            hashes = LineHashes("\n".join(texts).encode())
+            content = "\n".join(texts).encode()
+            hashes, lines = LineHashes(content), content.split(b"\n")
             some = np.flatnonzero(hashes.words)
             near = hashes.words[some] >= near_words
+            digests = np.fromiter((xxhash.xxh64_intdigest(b" ".join(lines[i].split())) for i in some.tolist()), np.uint64, len(some))
             halves = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(near * 4)]), pa.int32()),
                                               pa.array(hashes.halves()[some[near]].ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column(key).take(pa.array(row[some])), pa.array(line[some], pa.int32()),
-                                              pa.array(hashes.whole()[some].view(np.int64)), halves], ["doc", "line", "hash", "halves"])
+                                              pa.array(hashes.whole()[some].view(np.int64)), pa.array(digests.view(np.int64)), halves],
+                                             ["doc", "line", "hash", "digest", "halves"])
     kind = docs.schema[key].dataType.simpleString()
-    return map_arrow(docs.select(key, text), work, f"doc {kind}, line int, hash bigint, halves array<bigint>")
+    return map_arrow(docs.select(key, text), work, f"doc {kind}, line int, hash bigint, digest bigint, halves array<bigint>")
 
 
 def _bitmap(values: DataFrame) -> np.ndarray:
@@ -191,17 +199,18 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", nea
     place = F.struct("doc", "line")
     similar = materialize(_similar(lines))
     bitmap = _bitmap(similar)
-    wanted = materialize(_with_marks(lines.select("doc", "line", "hash"), bitmap).groupBy("hash").agg(F.min(place).alias("first"))
+    same = ["hash", "digest"]
+    wanted = materialize(_with_marks(lines.select("doc", "line", *same), bitmap).groupBy(same).agg(F.min(place).alias("first"))
                          .join(similar, "hash", "left_semi"))
     # Numbers that follow the order of places take less room than the places.
     candidates = materialize(_lines_of(docs, key, text, wanted, bitmap).orderBy("doc", "line").withColumn("place", F.monotonically_increasing_id()))
     near = (candidates.join(_near_copies(candidates), "place", "left_semi").select(place.alias("first"))
-            .join(wanted, "first").select("hash", F.lit(None).alias("first"), F.lit(True).alias("near")))
-    exact = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+            .join(wanted, "first").select(*same, F.lit(None).alias("first"), F.lit(True).alias("near")))
+    exact = lines.groupBy(same).agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
     # Written out, so that the join below may split a line that a large share of all texts repeat.
-    marked = materialize(exact.select("hash", "first", F.lit(False).alias("near")).unionByName(near)
-                         .groupBy("hash").agg(F.min("first").alias("first"), F.max("near").alias("near")))
-    return lines.select("doc", "line", "hash").join(marked, "hash").where(F.col("near") | (place != F.col("first"))).select("doc", "line")
+    marked = materialize(exact.select(*same, "first", F.lit(False).alias("near")).unionByName(near)
+                         .groupBy(same).agg(F.min("first").alias("first"), F.max("near").alias("near")))
+    return lines.select("doc", "line", *same).join(marked, same).where(F.col("near") | (place != F.col("first"))).select("doc", "line")
 
 
 def _near_copies(candidates: DataFrame) -> DataFrame:

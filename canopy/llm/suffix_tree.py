@@ -9,6 +9,8 @@ is turned into an automaton, so that a symbol costs one table look-up.
 A text's probability is that of its words one after another.  Each word's is a
 mixture of what the tree gives for spelling it there and of its share among
 all training words, which is also the base line that scores are compared with.
+Words that training never saw have one share together, which the tree deals out by
+their spelling.  The probabilities of all texts so add up to one at most.
 """
 
 from __future__ import annotations
@@ -228,13 +230,13 @@ def word_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree, key: str =
         for part, texts in text_slices(batch, text):
             words = _words(texts)
             flat = words.flatten()
-            spelled = tree_share * 10 ** tree.spell(words)
+            spelled = tree.spell(words)
             place = pc.fill_null(pc.index_in(flat, names), len(names)).to_numpy()
             rare = np.flatnonzero(place == len(names))
             row = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
             tokens, lost = np.bincount(row, minlength=len(texts)), np.bincount(row[rare], minlength=len(texts))
             share = (number[place] + 1.0) / everything
-            logs = np.log10(share), np.log10((1 - tree_share) * share + spelled)
+            logs = np.log10(share), np.log10((1 - tree_share) * share + tree_share * 10 ** spelled)
             for values in logs:
                 values[rare] = 0
             base, score = (np.bincount(row, values, len(texts)) for values in logs)
@@ -253,7 +255,8 @@ def word_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree, key: str =
     sums = joined.groupBy("id").agg(
         F.sum("tokens").alias("n_tokens"), F.sum(F.when(rare & F.col("c").isNotNull(), 1).otherwise(F.col("known"))).alias("n_known"),
         F.sum(F.when(rare, F.log10(share)).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(rare, F.log10((1 - tree_share) * share + F.col("score"))).otherwise(F.col("score"))).alias("score"))
+        F.sum(F.when(~rare, F.col("score")).when(F.col("c").isNull(), F.col("score") + F.log10(tree_share + (1 - tree_share) * share))
+              .otherwise(F.log10((1 - tree_share) * share + tree_share * F.pow(F.lit(10.0), F.col("score"))))).alias("score"))
     return sums.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 

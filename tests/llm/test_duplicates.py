@@ -128,6 +128,17 @@ def test_repeated_lines(spark):
         assert row.text == (None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if (row.doc_id, i) not in expected))
 
 
+def test_different_lines_with_equal_hashes_stay(spark):
+    # Words of two letters in this order, and with the letters swapped, have equal polynomial hashes.
+    word = "a"
+    for _ in range(10):
+        word += word.translate(str.maketrans("ab", "ba"))
+    other = word.translate(str.maketrans("ab", "ba"))
+    assert len(set(lines.LineHashes(f"{word}\n{other}".encode()).whole().tolist())) == 1
+    table = spark.createDataFrame([(1, word), (2, other), (3, other)], "doc_id bigint, text string")
+    assert [(r.doc, r.line) for r in lines.repeated_lines(table).collect()] == [(3, 0)]
+
+
 def test_embedding_groups(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))

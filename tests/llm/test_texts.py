@@ -1,5 +1,6 @@
 """Classifiers, scores, tokenisation, packing and licence scans on small tables."""
 
+import itertools
 import random
 import zlib
 from collections import Counter
@@ -140,6 +141,17 @@ def test_packing(docs):
     assert sum(covered.values()) / (128 * len(windows)) > 0.95
 
 
+def test_probabilities_of_texts_add_up_to_one_at_most(spark):
+    known = spark.createDataFrame([("ab a ab",), ("b ab",), ("aab a",)], "text string")
+    every = [""] + ["".join(w) for n in range(1, 9) for w in itertools.product("ab", repeat=n)]
+    every += [f"{a} {b}" for a in every[1:15] for b in every[1:15]]
+    asked = spark.createDataFrame(list(enumerate(every + ["b" * 3000])), "doc_id int, text string")
+    model = suffix_tree.fit_suffix_tree(known)
+    scores = {r.doc_id: r.score for r in suffix_tree.word_scores(asked, suffix_tree.word_counts(known), model).collect()}
+    assert 0.3 < sum(10 ** s for s in scores.values()) <= 1
+    assert -np.inf < scores[len(every)] < -300
+
+
 def test_licenses(spark):
     rows = [(1, "Some prose here.\nReleased under the MIT license!\nmore"), (2, "All rights reserved."), (3, "Licensed under CC BY-NC 4.0."),
             (4, "released UNDER the\nMIT License"), (5, "The licence of all rights is reserved for others."), (6, None), (7, ""), (8, "word " * 3000)]
