@@ -31,12 +31,12 @@ from canopy.session import materialize
 ship_by_value(__name__)
 
 DEPTH = 5
-LEAST_SHARE = 1e-5
+LEAST_SHARE = 3e-6
 LEAST_GAIN = 1e-7
 FREQUENT_SHARE = 1e-6
 END = b"\n"
 SEGMENT = 512
-TREE_SHARE = 0.3
+TREE_SHARE = 0.85
 
 
 def symbols(words: list[str]) -> list[bytes]:
