@@ -31,7 +31,7 @@ from canopy.session import materialize
 ship_by_value(__name__)
 
 DEPTH = 5
-LEAST_SHARE = 3e-6
+LEAST_SHARE = 1e-5
 LEAST_GAIN = 1e-7
 FREQUENT_SHARE = 1e-6
 END = b"\n"
