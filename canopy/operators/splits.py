@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from canopy.operators.running import running_totals
 from canopy.session import materialize
 
 TEST_FRACTION = 0.10
@@ -32,6 +33,9 @@ RANDOM_SEED = 42
 # Hex digits of the md5 prefix that name a bucket: 16**4 buckets per stratum.
 BUCKET_HEX_DIGITS = 4
 
+# Up to this many strata, one task ranks their remainders.
+STRATA_PER_TASK = 200_000
+
 _ALL = "__all__"
 
 
@@ -78,16 +82,21 @@ def _hash(key: str, seed: int, stage: str):
     return F.md5(F.concat(F.lit(f"{seed}:{stage}:"), F.col(key).cast("string")))
 
 
-def _quotas(strata: DataFrame, m: int, n: int) -> DataFrame:
+def _quotas(strata: DataFrame, m: int, n: int, ranked_at_once: bool) -> DataFrame:
     """Largest-remainder quota per stratum from (_s, _c) counts.
 
-    The table has one row per label combination, not per image, so ranking
-    the remainders in one partition is cheap.
+    Remainders are ranked in one task if there are few strata, else by
+    running totals over their sorted table.
     """
     prod = F.col("_c").cast("decimal(38,0)") * F.lit(m).cast("decimal(38,0)")
     strata = (strata
               .withColumn("_base", F.expr(f"cast(_c as decimal(38,0)) * {m} div {max(n, 1)}").cast("long"))
               .withColumn("_rem", (prod % F.lit(max(n, 1))).cast("long")))
+    if not ranked_at_once:
+        strata = materialize(strata)
+        left = m - (strata.agg(F.sum("_base")).first()[0] or 0)
+        ranked = running_totals(strata.withColumn("_one", F.lit(1)), [], [F.desc("_rem"), "_s"], {"_rank": "_one"})
+        return ranked.select("_s", (F.col("_base") + (F.col("_rank") <= left).cast("long")).alias("_quota"))
     whole = Window.partitionBy()
     by_rem = Window.orderBy(F.col("_rem").desc(), F.col("_s").asc())
     return (strata
@@ -98,7 +107,8 @@ def _quotas(strata: DataFrame, m: int, n: int) -> DataFrame:
 
 def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageCheck,
                     seed: int = RANDOM_SEED, stage: str = "test",
-                    out_col: str = "selected", bucket_digits: int = BUCKET_HEX_DIGITS) -> DataFrame:
+                    out_col: str = "selected", bucket_digits: int = BUCKET_HEX_DIGITS,
+                    strata_per_task: int = STRATA_PER_TASK) -> DataFrame:
     """Flag exactly ``m`` rows of ``df`` (all rows if ``m`` covers them).
 
     Returns ``df`` with a boolean ``out_col``.  ``check`` is the stage's
@@ -111,7 +121,7 @@ def stratified_draw(df: DataFrame, key: str, stratum: str, m: int, check: StageC
             .withColumn("_b", F.substring("_h", 1, bucket_digits)))
 
     counts = rows.groupBy("_s", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    quotas = _quotas(counts.groupBy("_s").agg(F.sum("_n").alias("_c")), m, n)
+    quotas = _quotas(counts.groupBy("_s").agg(F.sum("_n").alias("_c")), m, n, check.strata <= strata_per_task)
     earlier = Window.partitionBy("_s").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     buckets = (counts.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                .join(quotas, "_s")

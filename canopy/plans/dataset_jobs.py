@@ -10,7 +10,7 @@ from canopy.operators import profiles
 from canopy.plans.prepare import CLASSES_SQL, PREPARED_CTE, UNICODE_SPACE, prepare, split_frames, tokens_sql
 from canopy.session import fresh_dir
 from canopy.sources import tables
-from canopy.sources.stores import write_json
+from canopy.sources.stores import write_document, write_json
 
 
 def catalog_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -83,9 +83,7 @@ def table_shapes(spark: SparkSession, root: str) -> DataFrame:
         "test_df": f["test"], "initial_labeled_df": f["initial_labeled"],
         "unlabeled_pool_df": f["unlabeled"], "sample_df": tables.read_submission(spark, root)})
     shapes = shapes.cache()
-    out = fresh_dir(spark, "table_shapes")
-    write_json(shapes, f"{out}/shapes")
-    write_json(profiles.split_counts(prep.rows), f"{out}/pool_counts")
+    write_document(fresh_dir(spark, "table_shapes"), table_shapes=shapes, pool_counts=profiles.split_counts(prep.rows))
     return shapes
 
 
@@ -93,7 +91,7 @@ def dataset_eda_report(spark: SparkSession, root: str) -> DataFrame:
     """Class counts, top combinations, split sizes and summary as one report."""
     prep = prepare(spark, root)
     report = profiles.dataset_report(prep.rows, prep.classes).cache()
-    write_json(report.coalesce(1), fresh_dir(spark, "dataset_eda_report"))
+    write_document(fresh_dir(spark, "dataset_eda_report"), report=report)
     return report
 
 

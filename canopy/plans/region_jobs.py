@@ -17,7 +17,7 @@ from canopy.operators import quality as Q
 from canopy.plans.prepare import CLASSES_SQL, PREPARED_CTE, prepare
 from canopy.session import fresh_dir
 from canopy.sources import tables
-from canopy.sources.stores import StateError, write_json
+from canopy.sources.stores import StateError, write_document
 
 MANIFEST_COLUMNS = ["lesion_id", "image", "split", "pool", "candidate_index", "num_candidates_from_image",
                     "x1", "y1", "x2", "y2", "box_area", "primary_label", "annotation_label",
@@ -91,7 +91,7 @@ def build_manifests(spark: SparkSession, root: str, out_dir: str | None = None,
                     annotate_eval=annotate_eval, allow_multilabel=allow_multilabel)
     write_manifests(m, f"{out_dir}/manifests")
     stored = read_manifests(spark, f"{out_dir}/manifests", prep.classes)
-    write_json(RP.region_summary(stored), f"{out_dir}/region_summary")
+    write_document(f"{out_dir}/region_summary", region_summary=RP.region_summary(stored))
     # Distinct detector images first: the partial aggregate collapses a hot
     # image map-side, so the anti join never receives its raw rows.
     detected = comps.select("image").distinct()
@@ -174,7 +174,7 @@ def region_eda_report(spark: SparkSession, root: str) -> DataFrame:
     """All region profiles as one report, also written as one JSON document."""
     stored, classes, out_dir = build_manifests(spark, root)
     report = RP.region_report(stored, classes).cache()
-    write_json(report, f"{out_dir}/region_eda_report")
+    write_document(f"{out_dir}/region_eda_report", report=report)
     return report
 
 

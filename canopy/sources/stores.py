@@ -149,6 +149,15 @@ class SnapshotStore:
         return df
 
 
+def write_document(path: str, **parts: DataFrame) -> None:
+    """Write small reports as one JSON document that lists each report's rows under its name."""
+    document = None
+    for name, rows in parts.items():
+        part = rows.agg(F.collect_list(F.struct("*")).alias(name))
+        document = part if document is None else document.crossJoin(part)
+    write_json(document, path)
+
+
 def write_json(df: DataFrame, path: str) -> None:
     """Write a small report as one JSON document (one file)."""
     df.coalesce(1).write.mode("overwrite").json(path)

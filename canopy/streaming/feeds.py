@@ -8,7 +8,9 @@ lost or doubled.  Readers take the newest change per key.
 
 - Catalog: a custom stateful operator (``applyInPandasWithState``) keeps
   each image's current row and emits the previous and the new row whenever
-  it changes; class counts are then updated by exact deltas.
+  it changes.  Changes are merged into a versioned table, so reading it costs
+  as much as there are images, however many batches came; class counts are
+  updated by exact deltas.
 - Scores and ingest lag: streaming aggregates in update mode.
 - Images: a narrow pixel pass appended to an exactly-once file sink.
 """
@@ -24,6 +26,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canopy.functions import labels as L
 from canopy.functions.shipping import ship_by_value
+from canopy.operators.current import current_catalog
+from canopy.sources.versions import VersionedTable
 
 ship_by_value(__name__)
 
@@ -70,17 +74,23 @@ def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def run_catalog_stream(spark: SparkSession, source: DataFrame, out_dir: str, classes: list[str]) -> None:
-    """Stream catalog rows into a current-row changelog and running class counts.
+    """Stream catalog rows into a table of current rows and running class counts.
 
     ``source`` is a streaming DataFrame with the catalog columns.
     """
+    table = VersionedTable(spark, f"{out_dir}/catalog", "image")
     changes = (source.groupBy("image")
                .applyInPandasWithState(_current_row, CHANGE_SCHEMA, STATE_SCHEMA, "update",
                                        GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        # A merge that stopped half-way is not visible, and merging a batch again changes nothing.
+        rows = batch.select("image", "labels", "captured_at", "ingested_at")
+        if table.latest() is None:
+            table.create(rows)
+        else:
+            table.update(rows, lambda old, new: current_catalog(old.unionByName(new)))
         new_y = L.target_from_list(L.tokens(F.col("labels")), classes)
         old_y = L.target_from_list(L.tokens(F.col("old_labels")), classes)
         delta = batch.agg(*[
@@ -108,7 +118,7 @@ def run_catalog_stream(spark: SparkSession, source: DataFrame, out_dir: str, cla
 
 def current_catalog_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The catalog table kept by :func:`run_catalog_stream`: one row per image."""
-    cur = _latest(spark.read.parquet(f"{out_dir}/changes"), ["image"])
+    cur = VersionedTable(spark, f"{out_dir}/catalog", "image").load()
     lst = L.tokens(F.col("labels"))
     return cur.select("image", "labels", "ingested_at", F.size(lst).cast("int").alias("num_labels"),
                       L.label_combo(lst).alias("label_combo"))
@@ -159,7 +169,12 @@ def run_lag_stream(spark: SparkSession, source: DataFrame, out_dir: str, late_ho
                 F.max(lag).alias("max_lag_hours")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
+        # A merge that stopped half-way is not visible, and merging a batch again changes nothing.
+        rows = batch.select("image", "labels", "captured_at", "ingested_at")
+        if table.latest() is None:
+            table.create(rows)
+        else:
+            table.update(rows, lambda old, new: current_catalog(old.unionByName(new)))
 
     q = (agg.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())

@@ -96,6 +96,16 @@ def test_crops_decode_to_patches(spark, small):
         assert np.array_equal(px.decode_png(png), np.frombuffer(r.patch, np.uint8).reshape(224, 224, 3))
 
 
+def test_every_crop_opens_at_its_path(spark, small):
+    crops = image_jobs.exported_crops(spark, small)
+    assert crops.where("crop_path IS NULL").count() == 0 and crops.where("split = 'train_pool'").count() > 0
+    paths = [r.crop_path for r in crops.select("crop_path").distinct().collect()]
+    # Files of one folder level keep their own names, so folders are not read as columns.
+    opened = spark.read.format("image").option("recursiveFileLookup", "true").load(paths)
+    assert {(r.height, r.width) for r in opened.select("image.height", "image.width").distinct().collect()} == {(224, 224)}
+    assert opened.count() == len(paths)
+
+
 def test_patch_bags_layout(spark, small):
     bags = image_jobs.image_patch_bags(spark, small).collect()
     assert bags

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import random
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -107,3 +108,13 @@ def test_draw_property_matches_brute_force(spark, sizes, frac):
            .filter("s").collect()}
     assert got == brute_force(rows, m, "test", check.stratified)
     assert len(got) == m
+
+
+def test_quotas_do_not_depend_on_how_remainders_are_ranked(spark):
+    rng = random.Random(8)
+    rows = [(f"{i}", f"s{rng.randrange(40)}") for i in range(700)]
+    df = spark.createDataFrame(rows + [(f"x{i}", f"s{i % 40}") for i in range(80)], "image string, label_combo string")
+    check = S.stratify_check(df, "label_combo", "test")
+    drawn = [{r.image for r in S.stratified_draw(df.repartition(3), "image", "label_combo", 123, check, strata_per_task=n).where("selected").collect()}
+             for n in (0, 1000)]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 123
