@@ -211,7 +211,12 @@ def language_of(model: LanguageModel) -> Column:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, text: str = "text", confident: float = CONFIDENT) -> DataFrame:
-    """``docs`` without texts that have no letters or no language at least ``confident``."""
+    """``docs`` without texts that have no letters or no language at least ``confident``.
+
+    A model that learnt no language rejects nothing.
+    """
+    if not model.languages:
+        return docs
     return docs.where(language_of(model)(F.col(text))["score"] >= confident)
 
 
