@@ -11,6 +11,10 @@ mixture of what the tree gives for spelling it there and of its share among
 all training words, which is also the base line that scores are compared with.
 Words that training never saw have one share together, which the tree deals out by
 their spelling.  The probabilities of all texts so add up to one at most.
+
+Longer contexts consist of whole words.  There are more of them the larger the corpus,
+so they are joined to the texts instead of being part of the automaton; where one is
+known, its distribution is smoothed with that mixture.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.shipping import ship_by_value
 from canopy.llm.common import fold_of, map_arrow, read_table, text_slices
+from canopy.llm.word_contexts import WordContexts, fit_word_contexts
 from canopy.session import materialize
 
 ship_by_value(__name__)
@@ -115,7 +120,7 @@ class SuffixTree:
         state = np.zeros(len(start), np.int64)
         for back in range(self.depth, 0, -1):
             before = start - back
-            state = step[state * width + np.where(before >= text_start, line[before], end_class)].astype(np.int64)
+            state = step[state * width + np.where(before >= text_start, line[np.maximum(before, 0)], end_class)].astype(np.int64)
         active = np.searchsorted(-length, -np.arange(SEGMENT), "left")
         for t in range(int(length.max(initial=0))):
             at = state[:active[t]] * width + line[start[:active[t]] + t]
@@ -190,7 +195,7 @@ def build_tree(rows: pd.DataFrame, total: int, depth: int, least_gain: float) ->
     return SuffixTree(classes, step.astype(np.int32), chance.astype(np.float32), depth)
 
 
-def _words(texts: list[str]) -> pa.Array:
+def split_words(texts: list[str]) -> pa.Array:
     """Lower-cased words of each text, then an empty one for its end."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.string())))
     flat = lists.flatten()
@@ -205,30 +210,32 @@ def word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``word, n`` over all texts; the empty word counts the texts' ends."""
     def count(batch: pa.RecordBatch):
         for _, texts in text_slices(batch, text):
-            found = _words(texts).flatten().value_counts()
+            found = split_words(texts).flatten().value_counts()
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
     return map_arrow(docs.select(text), count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def word_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree, key: str = "doc_id", text: str = "text",
-                frequent_share: float = FREQUENT_SHARE, tree_share: float = TREE_SHARE) -> DataFrame:
+                frequent_share: float = FREQUENT_SHARE, tree_share: float = TREE_SHARE, contexts: WordContexts | None = None) -> DataFrame:
     """Log10 probability of every text under the model and under the base line.
 
     Returns ``key, n_tokens, n_known, train_tokens, base_score, score``; a text's end
     counts as a token, and null texts as empty.  ``counts`` is what ``word_counts``
     returns for the training texts.  Words that make up at least ``frequent_share`` of
     these, at most ``1 / frequent_share`` of them, are looked up where the texts are
-    read; all others are joined.  Rows that repeat a key are added up.
+    read; all others are joined.  ``contexts`` adds what is known
+    of words after several others.  Rows that repeat a key are added up.
     """
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     everything = float(size.tokens + size.words + 1)
     frequent = counts.where(F.col("n") >= max(1.0, frequent_share * size.tokens)).toPandas()
+    marks = contexts.marks if contexts else None
     known, number = frequent["word"].tolist(), np.append(frequent["n"].to_numpy(np.int64), 0)
 
     def look_up(batch: pa.RecordBatch):
         names = pa.array(known, pa.string())
         for part, texts in text_slices(batch, text):
-            words = _words(texts)
+            words = split_words(texts)
             flat = words.flatten()
             spelled = tree.spell(words)
             place = pc.fill_null(pc.index_in(flat, names), len(names)).to_numpy()
@@ -240,23 +247,34 @@ def word_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree, key: str =
             for values in logs:
                 values[rare] = 0
             base, score = (np.bincount(row, values, len(texts)) for values in logs)
-            ids, none = part.column(key), np.zeros(len(rare), np.int64)
-            # One row per text, then one per rare word in it.
+            after, keys = marks.lookups(words) if marks else (rare[:0], rare[:0])
+            # One row per text, then one per rare word in it, then one per context to look up.
+            sizes, ids = (len(texts), len(rare), len(after)), part.column(key)
             yield pa.Table.from_arrays([
-                pa.concat_arrays([ids, ids.take(pa.array(row[rare]))]), pa.concat_arrays([pa.nulls(len(texts), pa.string()), flat.take(pa.array(rare))]),
-                pa.array(np.concatenate([tokens, none])), pa.array(np.concatenate([tokens - lost, none])),
-                pa.array(np.concatenate([base, none])), pa.array(np.concatenate([score, spelled[rare]]))],
-                ["id", "word", "tokens", "known", "base", "score"])
-
+                pa.concat_arrays([ids, ids.take(pa.array(row[np.concatenate([rare, after])]))]),
+                pa.concat_arrays([pa.nulls(sizes[0], pa.string()), flat.take(pa.array(rare)), pa.nulls(sizes[2], pa.string())]),
+                pa.concat_arrays([pa.nulls(sizes[0] + sizes[1], pa.int64()), pa.array(keys, pa.int64())]),
+                pa.array(np.concatenate([score, spelled[rare], spelled[after]])),
+                pa.concat_arrays([pa.StructArray.from_arrays([pa.array(tokens), pa.array(tokens - lost), pa.array(base)], ["tokens", "known", "base"]),
+                                  pa.nulls(sizes[1] + sizes[2], total)])],
+                ["id", "word", "key", "score", "total"])
+
+    total = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64())])
     kind = docs.schema[key].dataType.simpleString()
-    found = map_arrow(docs.select(key, text), look_up, f"id {kind}, word string, tokens bigint, known bigint, base double, score double")
-    joined = found.join(counts.withColumnsRenamed({"word": "counted", "n": "c"}), F.col("word") == F.col("counted"), "left")
+    found = map_arrow(docs.select(key, text), look_up,
+                      f"id {kind}, word string, key bigint, score double, total struct<tokens: bigint, known: bigint, base: double>")
+    learnt = counts.select(F.xxhash64("word").alias("entry"), F.col("word").alias("counted"), F.col("n").alias("c"), F.lit(None).cast("double").alias("factor"))
+    if contexts:
+        learnt = learnt.unionByName(contexts.table.withColumnRenamed("key", "entry"), allowMissingColumns=True)
     rare, share = F.col("word").isNotNull(), (F.coalesce("c", F.lit(0)) + 1) / everything
+    joined = (found.withColumn("key", F.when(rare, F.xxhash64("word")).otherwise(F.col("key")))
+              .join(learnt, (F.col("key") == F.col("entry")) & F.col("word").eqNullSafe(F.col("counted")), "left"))
+    chance = (1 - tree_share) * share + tree_share * F.pow(F.lit(10.0), F.col("score"))
     sums = joined.groupBy("id").agg(
-        F.sum("tokens").alias("n_tokens"), F.sum(F.when(rare & F.col("c").isNotNull(), 1).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(F.when(rare, F.log10(share)).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(~rare, F.col("score")).when(F.col("c").isNull(), F.col("score") + F.log10(tree_share + (1 - tree_share) * share))
-              .otherwise(F.log10((1 - tree_share) * share + tree_share * F.pow(F.lit(10.0), F.col("score"))))).alias("score"))
+        F.sum("total.tokens").alias("n_tokens"), F.sum(F.when(rare & F.col("c").isNotNull(), 1).otherwise(F.col("total.known"))).alias("n_known"),
+        F.sum(F.when(rare, F.log10(share)).otherwise(F.col("total.base"))).alias("base_score"),
+        F.sum(F.when(F.col("total").isNotNull(), F.col("score")).when(rare & F.col("c").isNull(), F.col("score") + F.log10(tree_share + (1 - tree_share) * share))
+              .when(rare, F.log10(chance)).when(F.col("c").isNull(), F.col("factor")).otherwise(F.log10(1 + F.col("factor") / chance))).alias("score"))
     return sums.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
@@ -264,6 +282,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Model and base-line score of every document, learnt from six sevenths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = fold_of("doc_id", 7) == 2
-    counts = materialize(word_counts(docs.where(~held_out)))
-    scores = word_scores(docs, counts, fit_suffix_tree(docs.where(~held_out)))
+    train = docs.where(~held_out)
+    counts = materialize(word_counts(train))
+    scores = word_scores(docs, counts, fit_suffix_tree(train), contexts=fit_word_contexts(train, counts, split_words))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
