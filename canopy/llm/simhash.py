@@ -6,14 +6,17 @@ by walking a binary trie of them against itself: two nodes are followed
 together, each branch that differs costs one bit, and a pair of nodes is
 dropped as soon as it has cost more than the allowed distance.
 
-To spread the walk over a cluster, the 64 bits are cut into one more block
-than bits may differ.  Close fingerprints agree in at least one whole block, so
-one trie per block, with that block's bits first, starts from the subtrees in
-which the block agrees; each such subtree is a bucket of its own.
+To spread the walk over a cluster, the 64 bits are cut into three more blocks
+than bits may differ.  Close fingerprints agree in at least three whole blocks, so
+one trie per choice of three, with their bits first, starts from the subtrees in
+which these agree; each such subtree is a bucket of its own.  Three of six blocks are about
+32 bits, so buckets stay small in very large corpora.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -104,20 +107,35 @@ def trie_links(values: np.ndarray, left: np.ndarray, right: np.ndarray, budget:
     return tuple(np.concatenate(v) for v in zip(*found))
 
 
+def rearranged(values: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each choice of three blocks: their bits of every fingerprint, and the fingerprint with these first."""
+    count = distance + 3
+    edges = [BITS * i // count for i in range(count + 1)]
+    widths = np.diff(edges).tolist()
+    parts = [values << np.uint64(a) >> np.uint64(BITS - w) for a, w in zip(edges, widths)]
+    found = []
+    for chosen in combinations(range(count), 3):
+        turned = np.zeros_like(values)
+        for i in [*chosen, *(i for i in range(count) if i not in chosen)]:
+            turned = turned << np.uint64(widths[i]) | parts[i]
+        found.append((turned >> np.uint64(BITS - sum(widths[i] for i in chosen)), turned))
+    return found
+
+
 def close_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links ``node, peer`` that connect all fingerprints within ``distance`` bits.
 
     ``prints`` has distinct ``fingerprint`` values and their ``node`` ids.  Of
     the close pairs in a task group only those needed to connect it are returned.
     """
-    edges = [BITS * i // (distance + 1) for i in range(distance + 2)]
-    blocks = []
-    for i, (a, b) in enumerate(zip(edges, edges[1:])):
-        turned = f"(shiftleft(fingerprint, {a}) | shiftrightunsigned(fingerprint, {BITS - a}))" if a else "fingerprint"
-        block = f"shiftrightunsigned({turned}, {BITS - b + a})" if b - a < BITS else turned
-        # The low bits name the block, so that differently turned fingerprints never meet.
-        blocks.append(F.expr(f"named_struct('bucket', (xxhash64({block}) & -64L) | {i}L, 'turned', {turned})"))
-    rows = prints.select("node", F.explode(F.array(*blocks)).alias("t")).select("node", "t.*")
+    def deal(batch: pa.RecordBatch):
+        for i, (shared, turned) in enumerate(rearranged(batch.column("fingerprint").to_numpy().view(np.uint64), distance)):
+            # The low bits name the choice, so that differently arranged fingerprints never meet.
+            bucket = (shared * np.uint64(0x9E3779B97F4A7C15)) & np.uint64(0xFFFFFFFFFFFF0000) | np.uint64(i)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(bucket.view(np.int64)), pa.array(turned.view(np.int64))],
+                                             ["node", "bucket", "turned"])
+    kind = prints.schema["node"].dataType.simpleString()
+    rows = map_arrow(prints.select("node", "fingerprint"), deal, f"node {kind}, bucket bigint, turned bigint")
 
     def links_of(table: pa.Table, starts: np.ndarray) -> pa.Table:
         values = table.column("turned").to_numpy().view(np.uint64)
@@ -136,7 +154,7 @@ def close_fingerprints(prints: DataFrame, distance: int = DISTANCE) -> DataFrame
 
     # Unsigned order: flip the sign bit for sorting.
     dealt = deal_buckets(rows.withColumn("place", F.expr("turned ^ shiftleft(1L, 63)")), "bucket", "node", ["place"])
-    return compare(dealt, "bucket", links_of, "node bigint, peer bigint")
+    return compare(dealt, "bucket", links_of, f"node {kind}, peer {kind}")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE,

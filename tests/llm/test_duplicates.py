@@ -105,6 +105,25 @@ def repeated(texts, near_words):
     return found
 
 
+def test_documents_with_text_keys(spark):
+    text = "one two three four five six seven eight nine ten eleven twelve"
+    docs = spark.createDataFrame([("b", text), ("a", text + " "), ("c", "something else entirely"), ("d", None)], "name string, text string")
+    groups = {r.name: r.component_id for r in simhash.near_duplicates(docs, key="name").collect()}
+    assert groups == {"a": "a", "b": "a", "c": "c", "d": "d"}
+
+
+def test_close_fingerprints_share_three_blocks():
+    rng = np.random.default_rng(11)
+    for distance in (0, 1, 3, 7):
+        values = rng.integers(0, 1 << 63, 300, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        others = values.copy()
+        for _ in range(distance):
+            others ^= np.uint64(1) << rng.integers(0, 64, 300, dtype=np.uint64)
+        pairs = list(zip(simhash.rearranged(values, distance), simhash.rearranged(others, distance)))
+        assert np.any([a[0] == b[0] for a, b in pairs], axis=0).all()
+        assert all((np.bitwise_count(a[1] ^ b[1]) == np.bitwise_count(values ^ others)).all() for a, b in pairs)
+
+
 def test_repeated_lines(spark):
     rng = random.Random(9)
     pool = [words(rng, n) for n in (1, 2, 7, 8, 8, 9, 12, 20)]
