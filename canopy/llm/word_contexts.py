@@ -28,6 +28,7 @@ ship_by_value(__name__)
 SIZE = 3
 LEAST_COUNT = 2
 LEAST_GAIN = 5.0
+FREQUENT_SHARE = 1e-5
 SLOT_BYTES = 8 << 20
 LEAST_SLOTS = 128
 MOST_MARK_BITS = 28
@@ -84,12 +85,11 @@ def _added_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None
 
 
 def repeated_followers(docs: DataFrame, text: str, split: Callable[[list[str]], pa.ListArray], size: int, slots: int,
-                       least_count: int = LEAST_COUNT) -> DataFrame:
-    """Words that follow a context at least ``least_count`` times.
+                       share_of: Callable[[np.ndarray], np.ndarray], least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """``key, word, factor`` of the kept contexts and of the words that follow them at least ``least_count`` times.
 
-    Returns ``context, pair`` (keys), ``word`` (hash), ``n``, ``every`` and ``open``: with
-    ``open`` times its probability in shorter contexts added to each word's ``n``,
-    probabilities are shares of ``every``.  Rarer words' counts are part of ``open``.
+    A context leaves a share to shorter ones that grows with the number of different words after it
+    and with those seen more rarely.  ``share_of`` gives the overall share of words by their hash.
     """
     def count(batch: pa.RecordBatch):
         for _, texts in text_slices(batch, text, 4_000_000):
@@ -111,16 +111,22 @@ def repeated_followers(docs: DataFrame, text: str, split: Callable[[list[str]],
                                                _from_low_bytes(group.column("counts"), 4).astype(np.int64))
                 first = np.flatnonzero(np.append(True, contexts[1:] != contexts[:-1]))
                 kinds = np.diff(np.append(first, len(n)))
-                every = np.repeat(np.add.reduceat(n, first) + kinds, kinds)
-                left = np.repeat(np.add.reduceat(np.where(n < least_count, n, 0), first) + kinds, kinds)
-                kept = n >= least_count
-                slot = np.full(kept.sum(), group.column("slot")[0].as_py(), np.uint64)
-                own, both = keys_of(slot, contexts[kept], words[kept])
-                yield pa.RecordBatch.from_arrays([pa.array(v) for v in (own.view(np.int64), both.view(np.int64), words[kept].view(np.int64), n[kept], every[kept], left[kept])],
-                                                 ["context", "pair", "word", "n", "every", "open"])
+                every = np.add.reduceat(n, first) + kinds
+                left = np.add.reduceat(np.where(n < least_count, n, 0), first) + kinds
+                repeated = n >= least_count
+                gain = np.where(repeated, n * np.log(n / np.repeat(every, kinds) / share_of(words)), 0)
+                kept = (np.add.reduceat(gain, first) >= least_gain) & np.logical_or.reduceat(repeated, first)
+                pair = np.flatnonzero(repeated & np.repeat(kept, kinds))
+                slot = group.column("slot")[0].as_py()
+                own, _ = keys_of(np.full(kept.sum(), slot, np.uint64), contexts[first[kept]], words[first[kept]])
+                _, both = keys_of(np.full(len(pair), slot, np.uint64), contexts[pair], words[pair])
+                # Contexts have no word; different negative numbers spread them over the join that follows.
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([own, both]).view(np.int64)), pa.array(np.concatenate([own | np.uint64(1 << 63), words[pair]]).view(np.int64)),
+                     pa.array(np.concatenate([np.log10(left[kept] / every[kept]), n[pair] / np.repeat(left, kinds)[pair]]))], ["key", "word", "factor"])
     sent = map_arrow(docs.select(text), count, "slot int, contexts binary, words binary, counts binary")
     return (sent.repartition("slot").sortWithinPartitions("slot")
-            .mapInArrow(add_up, "context bigint, pair bigint, word bigint, n bigint, every bigint, open bigint"))
+            .mapInArrow(add_up, "key bigint, word bigint, factor double"))
 
 
 @dataclass
@@ -158,27 +164,28 @@ class WordContexts:
 
 
 def fit_word_contexts(docs: DataFrame, counts: DataFrame, split: Callable[[list[str]], pa.ListArray], text: str = "text", size: int = SIZE,
-                      least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> WordContexts:
+                      least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN, frequent_share: float = FREQUENT_SHARE) -> WordContexts:
     """Learn which words follow ``size`` others, from every text.
 
     ``counts`` has ``word, n`` of the same texts.  A context is kept if coding what
     follows it by its own distribution instead of the words' overall shares saves
-    ``least_gain`` nats.  The marks take at most 32 MB; if more keys than these can tell apart are
+    ``least_gain`` nats; words rarer than ``frequent_share`` count as that frequent there.  The marks take at most 32 MB; if more keys than these can tell apart are
     kept, tasks send more words to the join, with the same result.
     """
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     slots = LEAST_SLOTS + total // SLOT_BYTES
-    pairs = repeated_followers(docs, text, split, size, slots, least_count)
-    tokens = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    shares = counts.groupBy(F.xxhash64("word").bitwiseAND(F.lit(WORD_MASK)).alias("word")).agg(F.max("n").alias("c"))
-    pairs = materialize(pairs.join(shares, "word"))
-    gain = F.sum(F.col("n") * F.log(F.col("n") / F.col("every") * tokens / F.col("c")))
-    kept = pairs.groupBy("context").agg(gain.alias("gain"), F.first("open").alias("open"), F.first("every").alias("every")).where(F.col("gain") >= least_gain)
-    kept = materialize(kept.select("context", F.log10(F.col("open") / F.col("every")).alias("factor")))
-    table = materialize(kept.select(F.col("context").alias("key"), F.lit(None).cast("bigint").alias("c"), "factor")
-                        .unionByName(pairs.join(kept.select("context"), "context", "left_semi")
-                                     .select(F.col("pair").alias("key"), "c", (F.col("n") / F.col("open")).alias("factor")))
-                        .dropDuplicates(["key"]))
+    tokens = max(1, counts.agg(F.sum("n")).first()[0] or 0)
+    hashed = F.xxhash64("word").bitwiseAND(F.lit(WORD_MASK)).alias("word")
+    frequent = counts.where(F.col("n") >= frequent_share * tokens).select(hashed, "n").orderBy("word").toArrow()
+    known = np.append(frequent.column("word").to_numpy().astype(np.uint64), np.uint64(1 << 63))
+    shares = np.append(frequent.column("n").to_numpy() / tokens, frequent_share)
+
+    def share_of(words: np.ndarray) -> np.ndarray:
+        place = np.searchsorted(known, words)
+        return np.where(known[place] == words, shares[place], frequent_share)
+    followers = repeated_followers(docs, text, split, size, slots, share_of, least_count, least_gain)
+    repeated = counts.where(F.col("n") >= least_count).groupBy(hashed).agg(F.max("n").alias("c"))
+    table = materialize(followers.join(repeated, "word", "left").select("key", "c", "factor"))
     bits = min(MOST_MARK_BITS, max(16, (16 * table.count()).bit_length()))
     marks = (table.groupBy(F.expr(f"shiftrightunsigned(key, {64 - bits + 6})").alias("at"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")).alias("bits")).toArrow())
