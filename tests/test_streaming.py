@@ -44,6 +44,20 @@ def test_capture_day_is_utc(spark):
     assert df.select(feeds.capture_day("ts").alias("d")).first().d == dt.date(2024, 5, 1)
 
 
+def test_lag_stream_counts_late_rows_and_ignores_repeats(spark, tmp_path):
+    land, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def run():
+        feeds.run_lag_stream(spark, spark.readStream.schema(CATALOG_SCHEMA).parquet(str(land) + "/*"), out)
+
+    spark.createDataFrame(ROWS[:5], CATALOG_SCHEMA).coalesce(1).write.parquet(str(land / "part1"))
+    run()
+    spark.createDataFrame(ROWS[3:], CATALOG_SCHEMA).coalesce(1).write.parquet(str(land / "part2"))   # repeats two rows
+    run()
+    got = {r.capture_day.day: (r.rows, r.late_rows, r.max_lag_hours) for r in feeds.lag_table(spark, out).collect()}
+    assert got == {1: (2, 1, 192.0), 2: (1, 0, 1.0), 3: (4, 2, 408.0)}
+
+
 def test_image_stream_handles_each_file_once(spark, tmp_path):
     import numpy as np
     from canopy.functions import pixels as px
