@@ -1,70 +1,43 @@
 """Structured Streaming over the catalog, score and image feeds.
 
 Every query keeps a checkpoint, so a stopped run resumes where it left off:
-Spark's offsets and state store remember what was read and the current value
-per key.  Each micro-batch writes its changes to a folder named by its batch
-id (overwrite), so a replayed batch rewrites the same folder and nothing is
-lost or doubled.  Readers take the newest change per key.
-
-- Catalog: a custom stateful operator (``applyInPandasWithState``) keeps
-  each image's current row and emits the previous and the new row whenever
-  it changes.  Changes are merged into a versioned table, so reading it costs
-  as much as there are images, however many batches came; class counts are
-  updated by exact deltas.
+Spark's offsets remember what was read, and every way of writing a batch gives
+the same result when the batch is replayed, so nothing is lost or doubled.
+
+- Catalog: each batch is merged into a versioned table of current
+  rows, so reading it costs as much as there are keys, however many batches
+  came.  Merging a batch again changes nothing.
 - Scores and ingest lag: streaming aggregates in update mode.
 - Images: a narrow pixel pass appended to an exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from canopy.functions import labels as L
-from canopy.functions.shipping import ship_by_value
 from canopy.operators.current import current_catalog
 from canopy.sources.versions import VersionedTable
 
-ship_by_value(__name__)
-
-CHANGE_SCHEMA = ("image string, labels string, captured_at timestamp, ingested_at timestamp, "
-                 "old_labels string, had_old boolean")
-STATE_SCHEMA = "ingested_us long, labels_null boolean, labels string, captured_us long"
-
-
-def _key(ingested_us: int, labels) -> tuple:
-    """Ordering key of a catalog version; the smallest is current."""
-    return (-int(ingested_us), labels is None, "" if labels is None else labels)
-
-
-def _current_row(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Keep the current row of one image; emit (new, old) when it changes."""
-    best = None
-    for pdf in batches:
-        ing = pdf["ingested_at"].astype("int64") // 1000
-        cap = pdf["captured_at"].astype("int64") // 1000
-        for i in range(len(pdf)):
-            labels = pdf["labels"].iloc[i]
-            labels = None if pd.isna(labels) else labels
-            cand = (_key(ing.iloc[i], labels), labels, int(cap.iloc[i]), int(ing.iloc[i]))
-            if best is None or cand[0] < best[0]:
-                best = cand
-    old = None
-    if state.exists:
-        s = state.get
-        old = (_key(s[0], s[2]), s[2], s[3], s[0])
-    if best is None or (old is not None and not best[0] < old[0]):
-        return
-    state.update((best[3], best[1] is None, best[1], best[2]))
-    yield pd.DataFrame({
-        "image": [key[0]], "labels": [best[1]],
-        "captured_at": [pd.Timestamp(best[2], unit="us", tz="UTC")],
-        "ingested_at": [pd.Timestamp(best[3], unit="us", tz="UTC")],
-        "old_labels": [old[1] if old is not None else None], "had_old": [old is not None]})
+
+def _upsert(table: VersionedTable, rows: DataFrame, current: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a batch into a table of current rows; ``current`` picks them out of old and new ones.
+
+    A merge that stopped half-way is not visible, and merging a batch again changes nothing.
+    """
+    if table.latest() is None:
+        table.create(current(rows))
+    else:
+        table.update(current(rows), lambda old, new: current(old.unionByName(new)))
+
+
+def _run(changes: DataFrame, write: Callable[[DataFrame, int], None], out_dir: str, mode: str = "append") -> None:
+    """Hand everything that has arrived to ``write``, batch by batch, and remember it in a checkpoint."""
+    (changes.writeStream.outputMode(mode).foreachBatch(write)
+     .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start().awaitTermination())
 
 
 def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -79,41 +52,17 @@ def run_catalog_stream(spark: SparkSession, source: DataFrame, out_dir: str, cla
     ``source`` is a streaming DataFrame with the catalog columns.
     """
     table = VersionedTable(spark, f"{out_dir}/catalog", "image")
-    changes = (source.groupBy("image")
-               .applyInPandasWithState(_current_row, CHANGE_SCHEMA, STATE_SCHEMA, "update",
-                                       GroupStateTimeout.NoTimeout))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        # A merge that stopped half-way is not visible, and merging a batch again changes nothing.
-        rows = batch.select("image", "labels", "captured_at", "ingested_at")
-        if table.latest() is None:
-            table.create(rows)
-        else:
-            table.update(rows, lambda old, new: current_catalog(old.unionByName(new)))
-        new_y = L.target_from_list(L.tokens(F.col("labels")), classes)
-        old_y = L.target_from_list(L.tokens(F.col("old_labels")), classes)
-        delta = batch.agg(*[
-            F.coalesce(F.sum(F.get(new_y, i) - F.when(F.col("had_old"), F.get(old_y, i)).otherwise(0.0)),
-                       F.lit(0.0)).alias(f"d{i}") for i in range(len(classes))]).collect()[0]
-        previous = [0] * len(classes)
-        try:
-            prior = spark.read.parquet(f"{out_dir}/counts").filter(F.col("batch_id") < batch_id)
-            last = prior.agg(F.max("batch_id")).collect()[0][0]
-            if last is not None:
-                got = {r.class_name: r.images for r in prior.filter(F.col("batch_id") == last).collect()}
-                previous = [got.get(c, 0) for c in classes]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
-        rows = [(c, int(previous[i] + round(delta[f"d{i}"]))) for i, c in enumerate(classes)]
-        (spark.createDataFrame(rows, "class_name string, images long").coalesce(1)
-         .write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}"))
-        batch.unpersist()
-
-    query = (changes.writeStream.outputMode("update").foreachBatch(write)
-             .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+        _upsert(table, batch, current_catalog)
+        targets = table.load().select(L.target_from_list(L.tokens(F.col("labels")), classes).alias("y"))
+        counts = targets.agg(*[F.coalesce(F.sum(F.get("y", F.lit(i))), F.lit(0)).cast("long").alias(f"n{i}")
+                               for i in range(len(classes))])
+        rows = F.array(*[F.struct(F.lit(c).alias("class_name"), F.col(f"n{i}").alias("images"))
+                         for i, c in enumerate(classes)])
+        counts.select(F.inline(rows)).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/counts/batch_id={batch_id}")
+
+    _run(source, write, out_dir)
 
 
 def current_catalog_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -171,9 +120,7 @@ def run_lag_stream(spark: SparkSession, source: DataFrame, out_dir: str, late_ho
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}")
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    _run(agg, write, out_dir, "update")
 
 
 def lag_table(spark: SparkSession, out_dir: str) -> DataFrame:
