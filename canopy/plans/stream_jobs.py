@@ -16,15 +16,21 @@ from canopy.session import fresh_dir
 from canopy.sources import tables
 from canopy.streaming import feeds
 
+BATCH_BYTES = 1 << 30
+
 
 def feed_path(root: str, name: str) -> str:
     """Path pattern of one table file usable as a file stream source."""
     return f"{root.rstrip('/')}/{name}[.]parquet"
 
 
-def stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """A table file read as a file stream source."""
-    return (spark.readStream.schema(tables.SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+def stream(spark: SparkSession, root: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A table file read as a file stream source.
+
+    Batches are cut by size, not by number of files: every batch costs a few
+    jobs, so many small files must not become as many batches.
+    """
+    return (spark.readStream.schema(tables.SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
             .parquet(feed_path(root, name)))
 
 

@@ -2,7 +2,8 @@ import datetime as dt
 
 
 from canopy.operators.current import current_catalog
-from canopy.sources.tables import CATALOG_SCHEMA
+from canopy.plans import stream_jobs
+from canopy.sources.tables import CATALOG_SCHEMA, VOCAB_SCHEMA
 from canopy.streaming import feeds
 
 CLASSES = ["complex", "frog_eye_leaf_spot", "healthy", "powdery_mildew", "rust", "scab"]
@@ -39,6 +40,14 @@ def test_catalog_stream_is_order_independent_and_restartable(spark, tmp_path):
     assert counts == {"complex": 1, "frog_eye_leaf_spot": 0, "healthy": 1, "powdery_mildew": 0, "rust": 1, "scab": 2}
 
 
+def test_many_small_files_become_one_batch(spark, tmp_path):
+    spark.createDataFrame(ROWS, CATALOG_SCHEMA).repartition(5).write.parquet(str(tmp_path / "leaf_catalog.parquet"))
+    spark.createDataFrame(list(enumerate(CLASSES)), VOCAB_SCHEMA).write.parquet(str(tmp_path / "label_vocab.parquet"))
+    out = str(tmp_path / "out")
+    assert stream_jobs.catalog_upsert_stream(spark, str(tmp_path), out).count() == 4
+    assert spark.read.parquet(f"{out}/counts").select("batch_id").distinct().count() == 1
+
+
 def test_capture_day_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 5, 1, 23, 30),)], "ts timestamp")
     assert df.select(feeds.capture_day("ts").alias("d")).first().d == dt.date(2024, 5, 1)
