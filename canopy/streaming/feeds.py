@@ -4,10 +4,10 @@ Every query keeps a checkpoint, so a stopped run resumes where it left off:
 Spark's offsets remember what was read, and every way of writing a batch gives
 the same result when the batch is replayed, so nothing is lost or doubled.
 
-- Catalog: each batch is merged into a versioned table of current
+- Catalog and scores: each batch is merged into a versioned table of current
   rows, so reading it costs as much as there are keys, however many batches
   came.  Merging a batch again changes nothing.
-- Scores and ingest lag: streaming aggregates in update mode.
+- Ingest lag: a streaming aggregate in update mode.
 - Images: a narrow pixel pass appended to an exactly-once file sink.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canopy.functions import labels as L
-from canopy.operators.current import current_catalog
+from canopy.operators.current import current_catalog, current_scores
 from canopy.sources.versions import VersionedTable
 
 
@@ -81,24 +81,13 @@ def running_class_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_score_stream(spark: SparkSession, source: DataFrame, out_dir: str) -> None:
     """Keep the current score per (image, round) from a streaming score feed."""
-    valid = F.col("query_score").isNotNull() & ~F.isnan("query_score")
-    best = F.max(F.struct("scored_at", valid.alias("valid"),
-                          F.when(valid, F.col("query_score")).alias("clean"),
-                          F.isnan("query_score").alias("is_nan"), "query_score")).alias("best")
-    agg = source.groupBy("image", "round_id").agg(best)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("image", "round_id", "best.query_score", "best.scored_at")
-         .write.mode("overwrite").parquet(f"{out_dir}/changes/batch_id={batch_id}"))
-
-    q = (agg.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    table = VersionedTable(spark, f"{out_dir}/scores", "image")
+    _run(source, lambda batch, _: _upsert(table, batch, current_scores), out_dir)
 
 
 def current_scores_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    cur = _latest(spark.read.parquet(f"{out_dir}/changes"), ["image", "round_id"])
-    return cur.select("image", "round_id", "query_score", "scored_at")
+    """The score table kept by :func:`run_score_stream`: one row per image and round."""
+    return VersionedTable(spark, f"{out_dir}/scores", "image").load().select("image", "round_id", "query_score", "scored_at")
 
 
 def capture_day(col: str = "captured_at"):

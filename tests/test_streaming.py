@@ -3,7 +3,8 @@ import datetime as dt
 
 from canopy.operators.current import current_catalog
 from canopy.plans import stream_jobs
-from canopy.sources.tables import CATALOG_SCHEMA, VOCAB_SCHEMA
+from canopy.sources.tables import CATALOG_SCHEMA, SCORES_SCHEMA, VOCAB_SCHEMA
+from canopy.sources.versions import VersionedTable
 from canopy.streaming import feeds
 
 CLASSES = ["complex", "frog_eye_leaf_spot", "healthy", "powdery_mildew", "rust", "scab"]
@@ -40,6 +41,27 @@ def test_catalog_stream_is_order_independent_and_restartable(spark, tmp_path):
     assert counts == {"complex": 1, "frog_eye_leaf_spot": 0, "healthy": 1, "powdery_mildew": 0, "rust": 1, "scab": 2}
 
 
+def test_score_stream_keeps_one_row_per_image_and_round(spark, tmp_path):
+    # Made-up scores: a rescoring that arrives first, a tie with NaN and null, an exact repeat, another round.
+    nan = float("nan")
+    rows = [("a.jpg", 1, 0.2, 0.5, 0.5, t(9)), ("b.jpg", 1, nan, 0.5, 0.5, t(2)), ("b.jpg", 1, None, 0.5, 0.5, t(2)),
+            ("a.jpg", 1, 0.9, 0.5, 0.5, t(1)), ("b.jpg", 1, 0.1, 0.5, 0.5, t(2)), ("b.jpg", 1, 0.1, 0.5, 0.5, t(2)),
+            ("a.jpg", 2, 0.7, 0.5, 0.5, t(3))]
+    land, out = tmp_path / "landing", str(tmp_path / "out")
+
+    def run():
+        feeds.run_score_stream(spark, spark.readStream.schema(SCORES_SCHEMA).parquet(str(land) + "/*"), out)
+
+    for i, part in enumerate((rows[:3], rows[3:], [])):
+        if part:
+            spark.createDataFrame(part, SCORES_SCHEMA).coalesce(1).write.parquet(str(land / f"part{i}"))
+        run()
+    got = sorted((r.image, r.round_id, r.query_score) for r in feeds.current_scores_table(spark, out).collect())
+    assert got == [("a.jpg", 1, 0.2), ("a.jpg", 2, 0.7), ("b.jpg", 1, 0.1)]
+    # The table is kept merged: it holds no superseded rows that readers would have to sort out.
+    assert VersionedTable(spark, f"{out}/scores", "image").load().count() == 3
+
+
 def test_many_small_files_become_one_batch(spark, tmp_path):
     spark.createDataFrame(ROWS, CATALOG_SCHEMA).repartition(5).write.parquet(str(tmp_path / "leaf_catalog.parquet"))
     spark.createDataFrame(list(enumerate(CLASSES)), VOCAB_SCHEMA).write.parquet(str(tmp_path / "label_vocab.parquet"))
