@@ -70,6 +70,12 @@ def test_many_small_files_become_one_batch(spark, tmp_path):
     assert spark.read.parquet(f"{out}/counts").select("batch_id").distinct().count() == 1
 
 
+def test_lag_job_reads_a_feed_of_several_files(spark, tmp_path):
+    spark.createDataFrame(ROWS, CATALOG_SCHEMA).repartition(3).write.parquet(str(tmp_path / "leaf_catalog.parquet"))
+    got = stream_jobs.ingest_lag_stream(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert sorted((r.capture_day.day, r.rows, r.late_rows) for r in got) == [(1, 2, 1), (2, 1, 0), (3, 4, 2)]
+
+
 def test_capture_day_is_utc(spark):
     df = spark.createDataFrame([(dt.datetime(2024, 5, 1, 23, 30),)], "ts timestamp")
     assert df.select(feeds.capture_day("ts").alias("d")).first().d == dt.date(2024, 5, 1)
