@@ -106,6 +106,21 @@ def test_every_crop_opens_at_its_path(spark, small):
     assert opened.count() == len(paths)
 
 
+def test_crops_are_stored_without_a_folder_for_each(spark, tmp_path):
+    rows = [("val", f"{name}_lesion_{i}", f"{name}.{ending}", f"{name}{ending}{i}".encode())
+            for name in ("a", "b c/%:é") for ending in ("jpg", "png") for i in range(300)]
+    crops = spark.createDataFrame(rows, "split string, lesion_id string, image string, png binary").repartition(3)
+    stored = IM.store_crops(crops, f"file:{tmp_path}/made up").collect()
+    assert len({r.crop_path for r in stored}) == len(rows) and len({r.crop_path.rpartition("/")[0] for r in stored}) <= 4
+    content = {}
+    for r in stored:
+        with open(r.crop_path.removeprefix("file:"), "rb") as f:
+            content[r.lesion_id, r.image] = f.read()
+        assert r.png_bytes == len(content[r.lesion_id, r.image])
+    assert content == {(lesion, image): png + b"\n" for _, lesion, image, png in rows}
+    assert sum(p.is_file() for p in tmp_path.rglob("*")) == len(rows)
+
+
 def test_patch_bags_layout(spark, small):
     bags = image_jobs.image_patch_bags(spark, small).collect()
     assert bags
