@@ -212,7 +212,8 @@ def phrase_counts(docs: DataFrame, parts: int, frequent: np.ndarray, min_count:
             for a, b in zip(starts.tolist(), [*starts[1:].tolist(), table.num_rows]):
                 yield merged_runs(table.slice(a, b - a), min_count, frequent)
     runs = docs.mapInArrow(count, "part int, " + ", ".join(f"{name} binary" for name in _RUN[1:]))
-    merged = runs.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "first bigint, second bigint, third bigint, a bigint")
+    # Runs are long rows, of which a task gets all at once; as many tasks as parts keep that little.
+    merged = runs.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(merge, "first bigint, second bigint, third bigint, a bigint")
     return merged.groupBy("first", "second", "third").agg(F.sum("a").alias("a")).where(F.col("a") >= min_count)
 
 

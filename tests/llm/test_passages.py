@@ -168,3 +168,9 @@ def test_trie_keeps_counts_when_it_bursts_and_spills(monkeypatch):
 @pytest.mark.parametrize("run", [repeated_windows.remove_repeated_windows, periodic_runs.run_digests, phrases.collocations])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_phrase_runs_are_merged_in_as_many_tasks_as_parts(spark, capsys):
+    docs = spark.createDataFrame([("en", "a few words")], "lang string, text string")
+    phrases.phrase_counts(docs, 70, np.zeros(0, np.uint64)).explain()
+    assert re.search(r"hashpartitioning\(part#\d+, 70\), REPARTITION_BY_NUM", capsys.readouterr().out)
