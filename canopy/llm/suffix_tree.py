@@ -19,19 +19,23 @@ known, its distribution is smoothed with that mixture.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canopy.functions.shipping import ship_by_value
 from canopy.llm.common import fold_of, map_arrow, read_table, text_slices
-from canopy.llm.word_contexts import WordContexts, fit_word_contexts
-from canopy.session import materialize
+from canopy.llm.word_contexts import WordContexts, fit_word_contexts, word_hashes
+from canopy.llm.word_lookups import FOUND_SCHEMA, TOTALS, asked_rows, text_totals, texts_row, word_slot, word_slots
+from canopy.session import brief_shuffles, materialize
 
 ship_by_value(__name__)
 
@@ -42,6 +46,9 @@ FREQUENT_SHARE = 1e-6
 END = b"\n"
 SEGMENT = 512
 TREE_SHARE = 0.85
+HOME_CHARS = 8_000_000
+LEAST_SLOTS = 64
+SLOT_WORDS = 200_000
 
 
 def symbols(words: list[str]) -> list[bytes]:
@@ -104,7 +111,7 @@ class SuffixTree:
         """
         coded = words.flatten().dictionary_encode()
         codes = coded.indices.to_numpy()
-        spelled = symbols(coded.dictionary.to_pylist())
+        spelled = symbols(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         size = np.fromiter(map(len, spelled), np.int64, len(spelled))
         letters, first = self.classes[np.frombuffer(b"".join(spelled), np.uint8)].astype(np.int16), np.cumsum(size) - size
         size, ends = size[codes], np.cumsum(size[codes])
@@ -223,59 +230,61 @@ def word_scores(docs: DataFrame, counts: DataFrame, tree: SuffixTree, key: str =
     counts as a token, and null texts as empty.  ``counts`` is what ``word_counts``
     returns for the training texts.  Words that make up at least ``frequent_share`` of
     these, at most ``1 / frequent_share`` of them, are looked up where the texts are
-    read; all others are joined.  ``contexts`` adds what is known
+    read; all others in the slots of a partitioned table.  ``contexts`` adds what is known
     of words after several others.  Rows that repeat a key are added up.
     """
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
     everything = float(size.tokens + size.words + 1)
-    frequent = counts.where(F.col("n") >= max(1.0, frequent_share * size.tokens)).toPandas()
+    slots = LEAST_SLOTS + size.words // SLOT_WORDS
+    is_frequent = F.col("n") >= max(1.0, frequent_share * size.tokens)
+    frequent = counts.where(is_frequent).toPandas()
     marks = contexts.marks if contexts else None
     known, number = frequent["word"].tolist(), np.append(frequent["n"].to_numpy(np.int64), 0)
-
-    def look_up(batch: pa.RecordBatch):
-        names = pa.array(known, pa.string())
-        for part, texts in text_slices(batch, text):
-            words = split_words(texts)
-            flat = words.flatten()
-            spelled = tree.spell(words)
-            place = pc.fill_null(pc.index_in(flat, names), len(names)).to_numpy()
-            rare = np.flatnonzero(place == len(names))
-            row = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
-            tokens, lost = np.bincount(row, minlength=len(texts)), np.bincount(row[rare], minlength=len(texts))
-            share = (number[place] + 1.0) / everything
-            logs = np.log10(share), np.log10((1 - tree_share) * share + tree_share * 10 ** spelled)
-            for values in logs:
-                values[rare] = 0
-            base, score = (np.bincount(row, values, len(texts)) for values in logs)
-            after, keys = marks.lookups(words) if marks else (rare[:0], rare[:0])
-            # One row per text, then one per rare word in it, then one per context to look up.
-            sizes, ids = (len(texts), len(rare), len(after)), part.column(key)
-            yield pa.Table.from_arrays([
-                pa.concat_arrays([ids, ids.take(pa.array(row[np.concatenate([rare, after])]))]),
-                pa.concat_arrays([pa.nulls(sizes[0], pa.string()), flat.take(pa.array(rare)), pa.nulls(sizes[2], pa.string())]),
-                pa.concat_arrays([pa.nulls(sizes[0] + sizes[1], pa.int64()), pa.array(keys, pa.int64())]),
-                pa.array(np.concatenate([score, spelled[rare], spelled[after]])),
-                pa.concat_arrays([pa.StructArray.from_arrays([pa.array(tokens), pa.array(tokens - lost), pa.array(base)], ["tokens", "known", "base"]),
-                                  pa.nulls(sizes[1] + sizes[2], total)])],
-                ["id", "word", "key", "score", "total"])
-
-    total = pa.struct([("tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64())])
     kind = docs.schema[key].dataType.simpleString()
-    found = map_arrow(docs.select(key, text), look_up,
-                      f"id {kind}, word string, key bigint, score double, total struct<tokens: bigint, known: bigint, base: double>")
-    learnt = counts.select(F.xxhash64("word").alias("entry"), F.col("word").alias("counted"), F.col("n").alias("c"), F.lit(None).cast("double").alias("factor"))
+
+    def score_texts(texts: list[str], names: pa.Array) -> tuple[list[np.ndarray], tuple, tuple]:
+        """Totals of texts over their frequent words, then all rare words and known contexts to look up."""
+        words = split_words(texts)
+        flat = words.flatten()
+        spelled = tree.spell(words).astype(np.float32).astype(float)  # as it is sent, so that all parts of a score agree
+        place = pc.fill_null(pc.index_in(flat, names), len(names)).to_numpy()
+        rare = np.flatnonzero(place == len(names))
+        row = np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
+        tokens, lost = np.bincount(row, minlength=len(texts)), np.bincount(row[rare], minlength=len(texts))
+        share = (number[place] + 1.0) / everything
+        logs = np.log10(share), np.log10((1 - tree_share) * share + tree_share * 10 ** spelled)
+        for values in logs:
+            values[rare] = 0
+        after, *hashes = marks.lookups(words) if marks else (rare[:0],) * 4
+        return ([tokens, tokens - lost, *(np.bincount(row, values, len(texts)) for values in logs)],
+                (row[rare], spelled[rare], flat.take(pa.array(rare))), (row[after], spelled[after], *hashes))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, homes = pa.array(known, pa.string()), count(TaskContext.get().partitionId() << 32)
+        for part in (part for batch in batches if batch.num_rows for part, _ in text_slices(batch, text, HOME_CHARS)):
+            home, start, totals, rare, after = next(homes), 0, [], [], []
+            for _, texts in text_slices(part, text):
+                own, (row, *words), (row_after, *found) = score_texts(texts, names)
+                totals.append(own)
+                rare.append((row + start, *words))
+                after.append((row_after + start, *found))
+                start += len(texts)
+            rows = [texts_row(home, home % slots, part.column(key), [np.concatenate(v) for v in zip(*totals)])]
+            docs, spelled = (np.concatenate(v) for v in list(zip(*rare))[:2])
+            words = pa.concat_arrays([v[2] for v in rare])
+            rows.append(asked_rows(home, word_slots(word_hashes(words), slots), docs, spelled, words))
+            docs, spelled, slot, before, words = (np.concatenate(v) for v in zip(*after))
+            rows.append(asked_rows(home, slot, docs, spelled, words, before))
+            yield from pa.concat_tables(rows, promote_options="default").to_batches()
+
+    found = docs.select(key, text).mapInArrow(look_up, FOUND_SCHEMA)
+    learnt = counts.where(~is_frequent).select(word_slot("word", slots).alias("slot"), F.col("word").cast("binary").alias("words"), F.lit(None).cast("bigint").alias("key"),
+                                               F.col("n").alias("c"), F.lit(None).cast("double").alias("factor"))
     if contexts:
-        learnt = learnt.unionByName(contexts.table.withColumnRenamed("key", "entry"), allowMissingColumns=True)
-    rare, share = F.col("word").isNotNull(), (F.coalesce("c", F.lit(0)) + 1) / everything
-    joined = (found.withColumn("key", F.when(rare, F.xxhash64("word")).otherwise(F.col("key")))
-              .join(learnt, (F.col("key") == F.col("entry")) & F.col("word").eqNullSafe(F.col("counted")), "left"))
-    chance = (1 - tree_share) * share + tree_share * F.pow(F.lit(10.0), F.col("score"))
-    sums = joined.groupBy("id").agg(
-        F.sum("total.tokens").alias("n_tokens"), F.sum(F.when(rare & F.col("c").isNotNull(), 1).otherwise(F.col("total.known"))).alias("n_known"),
-        F.sum(F.when(rare, F.log10(share)).otherwise(F.col("total.base"))).alias("base_score"),
-        F.sum(F.when(F.col("total").isNotNull(), F.col("score")).when(rare & F.col("c").isNull(), F.col("score") + F.log10(tree_share + (1 - tree_share) * share))
-              .when(rare, F.log10(chance)).when(F.col("c").isNull(), F.col("factor")).otherwise(F.log10(1 + F.col("factor") / chance))).alias("score"))
-    return sums.select(F.col("id").alias(key), "n_tokens", "n_known", F.lit(size.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+        learnt = learnt.unionByName(contexts.table, allowMissingColumns=True)
+    sums = text_totals(found, learnt, everything, tree_share, kind).groupBy("id").agg(*(F.sum(name).alias(name) for name in TOTALS))
+    return sums.select(F.col("id").alias(key), F.col("tokens").alias("n_tokens"), F.col("known").alias("n_known"),
+                       F.lit(size.tokens).cast("bigint").alias("train_tokens"), F.col("base").alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,6 +292,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     held_out = fold_of("doc_id", 7) == 2
     train = docs.where(~held_out)
-    counts = materialize(word_counts(train))
-    scores = word_scores(docs, counts, fit_suffix_tree(train), contexts=fit_word_contexts(train, counts, split_words))
+    with brief_shuffles(spark):
+        counts = materialize(word_counts(train))
+        tree, contexts = fit_suffix_tree(train), fit_word_contexts(train, counts, split_words)
+    scores = word_scores(docs, counts, tree, contexts=contexts)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

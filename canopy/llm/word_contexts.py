@@ -37,11 +37,16 @@ _CONTEXT_BYTES, _WORD_BYTES = 5, 6
 WORD_MASK = (1 << 8 * _WORD_BYTES) - 1
 
 
+def word_hashes(words: pa.Array) -> np.ndarray:
+    """XXH64 of each word, as Spark's ``xxhash64`` gives it."""
+    coded = words.dictionary_encode()
+    distinct = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64, len(coded.dictionary))
+    return distinct[coded.indices.to_numpy()]
+
+
 def followed(words: pa.ListArray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Position of every word with ``size`` words before it in its text, the hash of these and its own."""
-    coded = words.flatten().dictionary_encode()
-    distinct = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
-    values = distinct[coded.indices.to_numpy()]
+    values = word_hashes(words.flatten())
     row = np.repeat(np.arange(len(words)), np.diff(words.offsets.to_numpy()))
     if len(values) <= size:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
@@ -86,7 +91,7 @@ def _added_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray | None
 
 def repeated_followers(docs: DataFrame, text: str, split: Callable[[list[str]], pa.ListArray], size: int, slots: int,
                        share_of: Callable[[np.ndarray], np.ndarray], least_count: int = LEAST_COUNT, least_gain: float = LEAST_GAIN) -> DataFrame:
-    """``key, word, factor`` of the kept contexts and of the words that follow them at least ``least_count`` times.
+    """``slot, key, word, factor`` of the kept contexts and of the words that follow them at least ``least_count`` times.
 
     A context leaves a share to shorter ones that grows with the number of different words after it
     and with those seen more rarely.  ``share_of`` gives the overall share of words by their hash.
@@ -122,29 +127,27 @@ def repeated_followers(docs: DataFrame, text: str, split: Callable[[list[str]],
                 _, both = keys_of(np.full(len(pair), slot, np.uint64), contexts[pair], words[pair])
                 # Contexts have no word; different negative numbers spread them over the join that follows.
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([own, both]).view(np.int64)), pa.array(np.concatenate([own | np.uint64(1 << 63), words[pair]]).view(np.int64)),
-                     pa.array(np.concatenate([np.log10(left[kept] / every[kept]), n[pair] / np.repeat(left, kinds)[pair]]))], ["key", "word", "factor"])
+                    [pa.array(np.full(len(own) + len(both), slot, np.int32)), pa.array(np.concatenate([own, both]).view(np.int64)), pa.array(np.concatenate([own | np.uint64(1 << 63), words[pair]]).view(np.int64)),
+                     pa.array(np.concatenate([np.log10(left[kept] / every[kept]), n[pair] / np.repeat(left, kinds)[pair]]))], ["slot", "key", "word", "factor"])
     sent = map_arrow(docs.select(text), count, "slot int, contexts binary, words binary, counts binary")
     return (sent.repartition("slot").sortWithinPartitions("slot")
-            .mapInArrow(add_up, "key bigint, word bigint, factor double"))
+            .mapInArrow(add_up, "slot int, key bigint, word bigint, factor double"))
 
 
 @dataclass
 class ContextMarks:
-    """A bit for every known key, so that tasks send few words that the table of contexts lacks."""
+    """A bit for every known context, so that tasks ask little that the table of contexts lacks."""
 
     bits: np.ndarray
     size: int
     slots: int
 
-    def lookups(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of words and the keys to look up for them."""
+    def lookups(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Positions of words after known contexts, the slots of these, and the hashes to look up there."""
         at, contexts, after = followed(words, self.size)
-        own, both = keys_of(slot_of(contexts, self.slots), contexts, after)
-        known = self._marked(own)
-        at, own, both = at[known], own[known], both[known]
-        pair = self._marked(both)
-        return np.concatenate([at, at[pair]]), np.concatenate([own, both[pair]]).view(np.int64)
+        slot = slot_of(contexts, self.slots)
+        known = self._marked(keys_of(slot, contexts, after)[0])
+        return at[known], slot[known].astype(np.int64), contexts[known] & np.uint64((1 << 8 * _CONTEXT_BYTES) - 1), after[known]
 
     def _marked(self, keys: np.ndarray) -> np.ndarray:
         mark = keys >> np.uint64(64 - int(len(self.bits) * 64).bit_length() + 1)
@@ -153,7 +156,7 @@ class ContextMarks:
 
 @dataclass
 class WordContexts:
-    """Kept contexts: ``key, c, factor`` per context and per word that follows it.
+    """Kept contexts: ``slot, key, c, factor`` per context and per word that follows it.
 
     A context's ``factor`` is the log10 share that it leaves to shorter ones.  A pair's
     is its count for each word so left, and ``c`` how often its word occurs at all.
@@ -169,8 +172,8 @@ def fit_word_contexts(docs: DataFrame, counts: DataFrame, split: Callable[[list[
 
     ``counts`` has ``word, n`` of the same texts.  A context is kept if coding what
     follows it by its own distribution instead of the words' overall shares saves
-    ``least_gain`` nats; words rarer than ``frequent_share`` count as that frequent there.  The marks take at most 32 MB; if more keys than these can tell apart are
-    kept, tasks send more words to the join, with the same result.
+    ``least_gain`` nats; words rarer than ``frequent_share`` count as that frequent there.  The marks take at most 32 MB; if more contexts than these can tell apart are
+    kept, tasks look more words up, with the same result.
     """
     total = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
     slots = LEAST_SLOTS + total // SLOT_BYTES
@@ -185,9 +188,10 @@ def fit_word_contexts(docs: DataFrame, counts: DataFrame, split: Callable[[list[
         return np.where(known[place] == words, shares[place], frequent_share)
     followers = repeated_followers(docs, text, split, size, slots, share_of, least_count, least_gain)
     repeated = counts.where(F.col("n") >= least_count).groupBy(hashed).agg(F.max("n").alias("c"))
-    table = materialize(followers.join(repeated, "word", "left").select("key", "c", "factor"))
-    bits = min(MOST_MARK_BITS, max(16, (16 * table.count()).bit_length()))
-    marks = (table.groupBy(F.expr(f"shiftrightunsigned(key, {64 - bits + 6})").alias("at"))
+    table = materialize(followers.join(repeated, "word", "left").select("slot", "key", "c", "factor"))
+    own = table.where(F.col("key") % 2 == 0)
+    bits = min(MOST_MARK_BITS, max(16, (16 * own.count()).bit_length()))
+    marks = (own.groupBy(F.expr(f"shiftrightunsigned(key, {64 - bits + 6})").alias("at"))
              .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {64 - bits}) & 63 as int))")).alias("bits")).toArrow())
     held = np.zeros(1 << (bits - 6), np.int64)
     held[marks.column("at").to_numpy()] = marks.column("bits").to_numpy()

@@ -6,10 +6,13 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from canopy.llm import suffix_tree
 from canopy.llm.word_contexts import fit_word_contexts
+from canopy.llm.word_lookups import asked_rows, from_planes, planes, shortened
+from canopy.session import brief_shuffles, materialize
 
 
 def expected_scores(train, texts, tree, size, least_gain):
@@ -78,3 +81,27 @@ def test_no_texts(spark):
     asked = spark.createDataFrame([(1, "some words that follow others")], "doc_id long, text string")
     assert contexts.table.count() == 0
     assert suffix_tree.word_scores(asked, counts, suffix_tree.fit_suffix_tree(none), contexts=contexts).count() == 1
+
+
+def test_looking_up_a_context_sends_few_bytes():
+    rng = np.random.default_rng(1)
+    n = 100_000
+    contexts, words = (rng.integers(0, 1 << bits, n, np.uint64) for bits in (40, 48))
+    rows = asked_rows(0, rng.integers(0, 150, n), np.sort(rng.integers(0, 2500, n)), -rng.random(n) * 9, words, contexts)
+    sent = sum(len(pa.compress(value, "lz4", asbytes=True)) for name in ("docs", "spelled", "contexts", "words") for value in rows.column(name).to_pylist())
+    assert rows.num_rows == 150 and sent < 18 * n
+
+
+def test_packed_numbers_come_back():
+    values = np.array([0.0, -1.5, 1e-9, -123.456789])
+    assert (from_planes(planes(values), np.float64) == values).all()
+    assert np.allclose(shortened(values), values, rtol=1e-10, atol=0)
+
+
+def test_brief_shuffles_keep_results_and_restore_the_setting(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, counted = spark.conf.get(name, None), spark.range(1000).groupBy("id").count()
+    with brief_shuffles(spark):
+        assert spark.conf.get(name) == "true"
+        rows = materialize(counted)
+    assert rows.count() == counted.count() == 1000 and spark.conf.get(name, None) == before
